@@ -9,14 +9,11 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pushback.functions import ColumnOrName, as_column
+from pushback.functions import ColumnOrName
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_PLAIN_TEXT = r'[^",]*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_TEXT_BEFORE_COMMA = rf'\G"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'
+# A quoted field that reaches from one comma or end of the line to the next. Possessive quantifiers keep the
+# matching off the stack, however long the field is.
+_QUOTED_FIELD = r'"(?<![^,]")(?:[^"]++|"")*+"(?![^,])'
 
 # How a value of each type must be written, from the narrowest type to the widest.
 VALUE_FORMATS = {
@@ -26,12 +23,30 @@ VALUE_FORMATS = {
 }
 
 
-def split_record(line: ColumnOrName) -> Column:
-    """The unquoted fields of a line, or null if its quoting is not well-formed."""
-    line = as_column(line)
-    texts = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_TEXT_BEFORE_COMMA), 1)
-    unescaped = F.transform(texts, lambda text: F.replace(text, F.lit('""'), F.lit('"')))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), unescaped)
+def outline(line: ColumnOrName) -> Column:
+    """The line with its quoted fields emptied. It is well-formed if no double quote is left."""
+    return F.regexp_replace(line, _QUOTED_FIELD, "")
+
+
+def field_count(line_outline: str) -> Column:
+    """The number of fields, from the column that holds a line's `outline`; null if it is not well-formed."""
+    commas = f"octet_length({line_outline}) - octet_length(replace({line_outline}, ','))"
+    return F.expr(f"""if(contains({line_outline}, '"'), NULL, {commas} + 1)""")
+
+
+def split_record(line: ColumnOrName, fields: ColumnOrName) -> Column:
+    """The unquoted values of a well-formed line that has this many `fields`.
+
+    Cut at its double quotes, a line alternates between text outside and inside quotes. Outside, an empty piece
+    is a doubled quote, and commas are turned into line breaks, which no line contains, to be split at.
+    """
+
+    def unquoted(piece: Column, index: Column) -> Column:
+        outside = F.when(piece == "", '"').otherwise(F.replace(piece, F.lit(","), F.lit("\n")))
+        return F.when(index % 2 == 0, outside).otherwise(piece)
+
+    pieces = F.split(F.concat(F.lit(","), line, F.lit(",")), '"')
+    return F.slice(F.split(F.array_join(F.transform(pieces, unquoted), ""), "\n"), 2, fields)
 
 
 def without_byte_order_mark(line: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from pushback.errors import IncompleteDatasetError
 from pushback.incremental.id_parts import flight_id_part
 from pushback.operators.cleaning import attribute_cause, drop_incomplete, label_delayed
 from pushback.operators.feed import not_withdrawn, winning_messages
-from pushback.sources.lake import Dataset, Lake
+from pushback.sources.lake import CLEAN_FLIGHTS, Dataset, Lake
 
 CORRECTED_FLIGHTS = Dataset("clean", "flights_corrected")
 
@@ -48,3 +48,8 @@ def read(lake: Lake) -> DataFrame:
     """The merged layer: the clean layer's columns, and the `revision` of the rows that a message supplied."""
     rows = lake.table_set(CORRECTED_FLIGHTS).read(_ROWS)
     return drop_incomplete(not_withdrawn(rows)).drop("message_id", "withdrawn")
+
+
+def promote(lake: Lake) -> None:
+    """Replace the plain clean layer with the merged one, so that the monthly and model jobs see the corrections."""
+    lake.write(CLEAN_FLIGHTS, read(lake).drop("revision"))

@@ -28,7 +28,12 @@ def accept_messages(tables: TableSet, messages: DataFrame) -> DataFrame:
             .groupBy("flight_id")
             .agg(F.max("winner").alias("winner"), F.max("earlier").alias("earlier"))
             .withColumn("just_changed", F.expr("winner.message_id IS DISTINCT FROM earlier.message_id"))
-            .selectExpr("flight_id", "winner", "just_changed", "if(just_changed, earlier, NULL) AS superseded")
+            .selectExpr(
+                "flight_id",
+                "just_changed",
+                "if(just_changed, winner, earlier) AS winner",
+                "if(just_changed, earlier, NULL) AS superseded",
+            )
         )
 
     return tables.update(_WINNERS, flight_id_part(tables), offered, merge).where("just_changed")

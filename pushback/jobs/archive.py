@@ -4,12 +4,11 @@ The jobs take the files as lines; `sources.csv_files.read_lines` reads a folder
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pushback.operators.cleaning import clean
 from pushback.operators.csv_lines import CsvLines
 from pushback.operators.grouping import sum_by
-from pushback.operators.lookup import lookup
+from pushback.operators.lookup import not_matching
 from pushback.sources.lake import Dataset, Lake
 
 TYPED_FLIGHTS = Dataset("raw", "flights_typed")
@@ -54,8 +53,7 @@ def backfill(lake: Lake, lines: DataFrame) -> None:
     """
     tables = lake.table_set(ARCHIVE)
     if LEDGER in tables:
-        known = tables.read(LEDGER).select("file_id", F.lit(True).alias("is_known"))
-        lines = lookup(lines, known, ["file_id"]).where("is_known IS NULL").drop("is_known")
+        lines = not_matching(lines, tables.read(LEDGER).select("file_id"))
     parsed = CsvLines.split(lines)
     loaded = tables.append(FLIGHTS, clean(parsed.flights()))
     rejected = tables.append(REJECTED_LINES, parsed.rejected())

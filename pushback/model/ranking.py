@@ -38,7 +38,7 @@ def ranking_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     per_score = sum_by(rows, [*by, "score_micro"], {**_CLASS_COUNTS, "loss": "loss"}).selectExpr(
         "*", "0.5D * delayed * on_time AS wins", f"floor(score_micro / {_SCORES_PER_BAND}) AS band"
     )
-    per_band = merged(per_score, [*by, "band"], "score_micro")
+    per_band = merged(per_score, ["band", *by], "score_micro")
     return merged(per_band, list(by), "band").selectExpr(
         *by,
         "delayed + on_time AS flights",
@@ -80,7 +80,7 @@ def decile_lift(scored: DataFrame) -> DataFrame:
     overlap = f"least(running_count, {start_of('tenth + 1')}) - greatest(running_count - count, {start_of('tenth')})"
     shares = ranked.withColumn("tenth", F.expr(f"explode({tenths})")).withColumn("overlap", F.expr(overlap))
     measures = {"flights": "overlap", "delayed_flights": "overlap * is_delayed", "scores": "overlap * score"}
-    return sum_by(shares, ["tenth", "all_count"], measures).selectExpr(
+    return sum_by(shares.where("overlap > 0"), ["tenth", "all_count"], measures).selectExpr(
         "int(tenth + 1) AS decile",
         "flights",
         "delayed_flights",

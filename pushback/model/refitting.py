@@ -45,9 +45,8 @@ def _evaluate_periods(
     contribution = key_weight(F.col("prior_rate"), strength) - F.col("prior_lo")
     scored = models.attach(flights.join(priors, period), contribution, contribution_column("{}"))
     scored = scored.withColumn("score", summed_contributions("prior_lo", features))
-    return ranking_quality(scored, [period, "train_rows"]).selectExpr(
-        period, "train_rows", "flights AS held_out_rows", "auc", "log_loss"
-    )
+    quality = ranking_quality(scored, [period]).join(priors, period)
+    return quality.selectExpr(period, "train_rows", "flights AS held_out_rows", "auc", "log_loss")
 
 
 def cross_validate(

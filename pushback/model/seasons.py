@@ -47,10 +47,13 @@ def _with_distances(profiles: DataFrame, centres: Centres) -> DataFrame:
 
 
 def _k_means_centres(profiles: DataFrame, groups: int, seed: int) -> Centres:
-    if profiles.isEmpty():
-        return []
+    """MLlib fails if it finds fewer starting centres than groups, so it gets a seeding step for each."""
+    distinct = [profile for (profile,) in profiles.selectExpr(_PROFILE).distinct().take(groups + 1)]
+    if len(distinct) <= groups:
+        return distinct
     vectors = profiles.select(array_to_vector(F.expr(_PROFILE)).alias("features"))
-    return [centre.tolist() for centre in KMeans(k=groups, seed=seed, maxIter=100).fit(vectors).clusterCenters()]
+    k_means = KMeans(k=groups, seed=seed, initSteps=groups, maxIter=100)
+    return [centre.tolist() for centre in k_means.fit(vectors).clusterCenters()]
 
 
 def settle_groups(profiles: DataFrame, centres: Centres, groups: int) -> DataFrame:

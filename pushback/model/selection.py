@@ -1,13 +1,14 @@
 """Comparing variants of a fitted model on validation rows. No variant needs a refit."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pushback.functions.numeric import in_units, linear, log_loss
+from pushback.functions.numeric import in_units, log_loss
 from pushback.model.log_odds import DelayModel, contribution_column, key_weight
 from pushback.model.ranking import ranking_quality
+from pushback.model.regression import LinearFit, with_trial_value
 from pushback.sources.scratch import materialized
 from pushback.sources.tables import literal_table
 
@@ -61,26 +62,26 @@ def select_features(model: DelayModel, validation: DataFrame, least_gain: float
     Each step tries all remaining features in one pass. The search ends when the best of them gains no more
     than `least_gain`.
     """
-    loss_with = {None: F.avg(log_loss("score", "is_delayed"))}
-    for name in sorted(model.features):
-        loss_with[name] = F.avg(log_loss(f"score + {contribution_column(name)}", "is_delayed"))
-
-    def best_addition(inputs: DataFrame, chosen: list[str], options: Mapping[str | None, Column]) -> tuple:
-        score = linear(model.prior.log_odds, {contribution_column(name): 1 for name in chosen})
-        losses = inputs.withColumn("score", score).agg(*options.values()).first()
-        if losses[0] is None:
-            return None, None
-        return next((name, loss) for name, loss in zip(options, losses) if loss <= min(losses) + _SAME_LOSS)
-
-    steps, chosen = [], []
-    options = {None: loss_with.pop(None)}
-    columns = ["is_delayed", *map(contribution_column, model.features)]
-    with materialized(contribution_inputs(model, validation).select(*columns)) as inputs:
-        while options:
-            feature, loss = best_addition(inputs, chosen, options)
-            if loss is None or (steps and steps[-1][-1] - loss <= least_gain):
-                break
-            steps.append((len(steps), feature, loss))
-            chosen += [feature] if feature else []
-            options = {name: option for name, option in loss_with.items() if name not in chosen}
-    return literal_table(validation.sparkSession, steps, "step int, feature string, log_loss double")
+    prior = model.prior.log_odds
+    inputs = {name: contribution_column(name) for name in sorted(model.features)}
+    mean_losses = [F.avg(log_loss(f"score + {added}", "is_delayed")) for added in ("0", *inputs.values())]
+
+    def losses(rows: DataFrame, chosen: list[str]) -> tuple[float | None, dict[str, float]]:
+        """The loss of the chosen features, and the loss with each of the others added."""
+        trial = LinearFit(prior, {column: name in chosen for name, column in inputs.items()})
+        present, *extended = with_trial_value(rows, "score", trial).agg(*mean_losses).first()
+        return present, {name: loss for name, loss in zip(inputs, extended) if name not in chosen}
+
+    def search(rows: DataFrame) -> Iterator[tuple]:
+        chosen = []
+        loss, options = losses(rows, chosen)
+        if loss is None:
+            return
+        yield 0, None, loss
+        while options and loss - (lowest := min(options.values())) > least_gain:
+            chosen.append(next(name for name, option in options.items() if option <= lowest + _SAME_LOSS))
+            loss, options = losses(rows, chosen)
+            yield len(chosen), chosen[-1], loss
+
+    with materialized(contribution_inputs(model, validation).select("is_delayed", *inputs.values())) as stored:
+        return literal_table(validation.sparkSession, search(stored), "step int, feature string, log_loss double")

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pushback.functions.flight import is_complete
-from pushback.operators.lookup import lookup
+from pushback.operators.grouping import sum_by
+from pushback.operators.lookup import matching, not_matching
 from pushback.operators.ordering import cut_into_ranges
 from pushback.sources.scratch import materialize
 
@@ -76,18 +77,25 @@ def knock_on_chains(flights: DataFrame, crowded_rows: int = 50_000) -> DataFrame
     """One row per chain of clean flights: the flight that started it, and the flights and minutes after.
 
     A flight continues the aircraft's previous flight of the day if it blames a late aircraft and that flight
-    arrived late at its origin. A placeholder tail number can put any number of flights into one aircraft's
-    day; days with more than `crowded_rows` rows are spread over many tasks, with the same result.
+    arrived late at its origin. A first pass finds the days on which any flight did blame one, and only those
+    are put in order. A placeholder tail number can put any number of flights into one aircraft's day; days with
+    more than `crowded_rows` rows are spread over many tasks, with the same result.
     """
     flights = flights.where(is_complete([*_AIRCRAFT_DAY, "crs_dep_time"]))
-    crowded_days = materialize(flights.groupBy(*_AIRCRAFT_DAY).count().where(f"count > {crowded_rows}"))
+    per_day = {"flights": "1", "waiting": "int(delay_due_late_aircraft > 0)"}
+    days = materialize(
+        sum_by(flights, _AIRCRAFT_DAY, per_day).where(f"(waiting > 0 AND flights > 1) OR flights > {crowded_rows}")
+    )
+
+    def runs_of_ordinary_days(candidates: DataFrame) -> DataFrame:
+        return _join_runs(_single_flight_runs(matching(candidates, days.select(*_AIRCRAFT_DAY))), _AIRCRAFT_DAY)
+
+    crowded_days = days.where(f"flights > {crowded_rows}").select(*_AIRCRAFT_DAY)
     if crowded_days.isEmpty():
-        runs = _join_runs(_single_flight_runs(flights), _AIRCRAFT_DAY)
+        runs = runs_of_ordinary_days(flights)
     else:
-        flights = lookup(flights, crowded_days, _AIRCRAFT_DAY)
-        ordinary = _join_runs(_single_flight_runs(flights.where("count IS NULL")), _AIRCRAFT_DAY)
-        crowded = _join_runs_of_crowded_days(_single_flight_runs(flights.where("count IS NOT NULL")))
-        runs = ordinary.unionByName(crowded)
+        crowded = _join_runs_of_crowded_days(_single_flight_runs(matching(flights, crowded_days)))
+        runs = runs_of_ordinary_days(not_matching(flights, crowded_days)).unionByName(crowded)
     return runs.where("later_flights > 0").selectExpr(
         "flight_id AS root_flight_id", "airline_code", "delay_cause AS root_cause", "later_flights", "knock_on_minutes"
     )

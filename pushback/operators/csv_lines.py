@@ -13,6 +13,8 @@ from pushback.functions import computed_once
 from pushback.functions.csv_text import (
     VALUE_FORMATS,
     ascii_lower,
+    field_count,
+    outline,
     split_record,
     typed_value,
     without_byte_order_mark,
@@ -27,22 +29,26 @@ _REASON = """
         WHEN header IS NULL THEN 'no_header'
         WHEN trim(line) = '' THEN 'blank'
         WHEN line = header THEN 'repeated_header'
-        WHEN fields IS NULL THEN 'bad_quoting'
-        WHEN size(fields) != size(names) THEN 'field_count'
+        WHEN field_count IS NULL THEN 'bad_quoting'
+        WHEN field_count != size(names) THEN 'field_count'
     END
 """
 
 
+def _with_field_count(lines: DataFrame, column: str) -> DataFrame:
+    return lines.withColumn("outline", computed_once(outline(column))).withColumn("field_count", field_count("outline"))
+
+
 def _usable_headers(lines: DataFrame) -> DataFrame:
-    """Per file, its `header` line, the column `names`, and the `positions` of the flight columns or -1."""
+    """Per file, its `header` line, the column `names`, and where the flight columns (or -1) and the others are."""
     positions = ", ".join(f"int(array_position(lower_names, {name!r})) - 1" for name in FLIGHT_COLUMNS)
     return (
-        lines.where("line_no = 1")
-        .withColumn("text", without_byte_order_mark("line"))
-        .withColumn("names", computed_once(split_record("text")))
-        .where("text != '' AND names IS NOT NULL")
+        _with_field_count(lines.where("line_no = 1").withColumn("text", without_byte_order_mark("line")), "text")
+        .where("text != '' AND field_count IS NOT NULL")
+        .withColumn("names", split_record("text", "field_count"))
         .withColumn("lower_names", F.transform("names", ascii_lower))
         .selectExpr("file_id", "line AS header", "names", f"array({positions}) AS positions")
+        .withColumn("extra_positions", F.expr("array_except(sequence(0, size(names) - 1), positions)"))
     )
 
 
@@ -56,12 +62,11 @@ class CsvLines:
     @classmethod
     def split(cls, lines: DataFrame) -> "CsvLines":
         headers = materialize(_usable_headers(lines))
-        data_lines = (
-            lookup(lines.where("line_no != 1"), headers, ["file_id"])
-            .withColumn("fields", computed_once(split_record("line")))
-            .withColumn("reason", F.expr(_REASON))
-        )
-        return cls(headers, data_lines)
+        data_lines = _with_field_count(lookup(lines.where("line_no != 1"), headers, ["file_id"]), "line")
+        return cls(headers, data_lines.withColumn("reason", F.expr(_REASON)))
+
+    def _records(self) -> DataFrame:
+        return self.data_lines.where("reason IS NULL").withColumn("fields", split_record("line", F.size("names")))
 
     def rejected(self) -> DataFrame:
         """The lines that can't be read as a record, with the `reason`. A mistyped value is no reason."""
@@ -73,21 +78,15 @@ class CsvLines:
             typed_value(f"get(fields, positions[{index}])", kind).alias(name)
             for index, (name, kind) in enumerate(FLIGHT_COLUMNS.items())
         ]
-        extras = F.expr(
-            """
-            transform(
-                array_except(sequence(0, size(names) - 1), positions),
-                at -> named_struct('name', names[at], 'value', if(fields[at] = '', NULL, fields[at]))
-            ) AS extras
-            """
-        )
-        return self.data_lines.where("reason IS NULL").select("file_id", "line_no", *typed, extras)
+        extra = "named_struct('name', names[at], 'value', if(fields[at] = '', NULL, fields[at]))"
+        extras = F.expr(f"transform(extra_positions, at -> {extra}) AS extras")
+        return self._records().select("file_id", "line_no", *typed, extras)
 
     def column_types(self) -> DataFrame:
         """Per file and column, the number of `filled` values and the narrowest type that fits them all."""
         fitting = (F.count(typed_value("value", kind)).alias(f"{kind}_values") for kind in VALUE_FORMATS)
         counts = (
-            self.data_lines.where("reason IS NULL")
+            self._records()
             .selectExpr("file_id", "posexplode(fields) AS (position, value)")
             .where("value != ''")
             .groupBy("file_id", "position")

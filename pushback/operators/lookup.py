@@ -18,9 +18,14 @@ def _row_bytes(table: DataFrame) -> str:
     return f"{8 * len(table.columns)} + 2L * {content}"
 
 
-def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], is_small: bool) -> DataFrame:
+def _fits_broadcast(table: DataFrame) -> bool:
+    size = table.selectExpr(f"sum({_row_bytes(table)})").first()[0] or 0
+    return size <= BROADCAST_BYTES.get(table.sparkSession)
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, is_small: bool) -> DataFrame:
     """A small table is broadcast. For a large one, adaptive execution splits the partitions of hot keys."""
-    return rows.join(F.broadcast(table) if is_small else table.hint("merge"), list(keys), "left")
+    return rows.join(F.broadcast(table) if is_small else table.hint("merge"), list(keys), how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,8 +33,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The table is read once to measure it, so it should be a stored one.
     """
-    size = table.selectExpr(f"sum({_row_bytes(table)})").first()[0] or 0
-    return _left_join(rows, table, keys, size <= BROADCAST_BYTES.get(rows.sparkSession))
+    return _join(rows, table, keys, "left", _fits_broadcast(table))
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of `keys`, a stored table, in all its columns."""
+    return _join(rows, keys, keys.columns, "semi", _fits_broadcast(keys))
+
+
+def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `matching` leaves out."""
+    return _join(rows, keys, keys.columns, "anti", _fits_broadcast(keys))
 
 
 @dataclass(frozen=True)
@@ -67,5 +81,5 @@ class KeyTotals:
         for name, keys in self.groupings.items():
             keys = [*self.by, *keys]
             table = valued.where(f"feature = {name!r}").selectExpr(*keys, f"value AS {column.format(name)}")
-            rows = _left_join(rows, table, keys, self.sizes[name] <= limit)
+            rows = _join(rows, table, keys, "left", self.sizes[name] <= limit)
         return rows

@@ -43,13 +43,21 @@ def running_totals(
     ranges_so_far = group.orderBy("range_no")
     offsets = sum_by(ranged, range_key, measures).select(
         *range_key,
-        *((F.sum(name).over(ranges_so_far) - F.col(name)).alias(f"running_{name}") for name in measures),
+        *((F.sum(name).over(ranges_so_far) - F.col(name)).alias(f"offset_{name}") for name in measures),
         *(F.sum(name).over(group).alias(f"all_{name}") for name in measures),
     )
 
+    # The join reuses the window's partitioning, and the hint keeps the few offsets on its build side.
     rows_so_far = Window.partitionBy(*range_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(rows_so_far) for name in measures}
-    return ranged.join(offsets, range_key).withColumns(running).drop("range_no")
+    return (
+        ranged.withColumns({f"in_range_{name}": F.sum(name).over(rows_so_far) for name in measures})
+        .join(offsets.hint("shuffle_hash"), range_key)
+        .selectExpr(
+            *rows.columns,
+            *(f"offset_{name} + in_range_{name} AS running_{name}" for name in measures),
+            *(f"all_{name}" for name in measures),
+        )
+    )
 
 
 def sliding_sum(column: str, ordered: WindowSpec, first: int, last: int) -> Column:

@@ -27,7 +27,9 @@ _ABLATED = " UNION ALL ".join(
 )
 FEATURE_ABLATION_SQL = f"""
 WITH {sql.MODEL}, ablated AS ({_ABLATED})
-SELECT left_out, auc, log_loss FROM ({sql.ranking_quality("ablated", "left_out")})"""
+SELECT left_out, auc, log_loss
+FROM unnest({["none", *FEATURES]}) t(left_out)
+LEFT JOIN ({sql.ranking_quality("ablated", "left_out")}) USING (left_out)"""
 
 
 def smoothing_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ SMOOTHING_SEARCH_SQL = f"""
 WITH {sql.MODEL}, held AS (FROM examples WHERE split = 'validation'),
 {_WEIGHTS_PER_STRENGTH}, rescored AS ({_SCORES_PER_STRENGTH})
 SELECT strength, auc, log_loss, row_number() OVER (ORDER BY round(auc, 9) DESC NULLS LAST, strength) = 1 AS is_best
-FROM ({sql.ranking_quality("rescored", "strength")})"""
+FROM unnest({list(selection.STRENGTHS)}) t(strength)
+LEFT JOIN ({sql.ranking_quality("rescored", "strength")}) USING (strength)"""
 
 
 def airline_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

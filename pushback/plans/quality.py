@@ -51,9 +51,11 @@ UNION SELECT flight_id, 'bad_distance' FROM checked WHERE distance <= 0
 UNION SELECT flight_id, 'same_airport' FROM checked WHERE origin = dest
 UNION SELECT flight_id, 'negative_cause' FROM checked WHERE list_min(causes) < 0
 UNION SELECT flight_id, 'cause_sum' FROM checked WHERE arr_delay >= 15 AND coalesce(list_sum(causes), 0) != arr_delay
-UNION SELECT flight_id, 'unknown_airline' FROM checked WHERE airline_code NOT IN (SELECT airline_code FROM airlines)
-UNION SELECT flight_id, 'unknown_airport' FROM checked
-WHERE origin NOT IN (SELECT airport_code FROM airports) OR dest NOT IN (SELECT airport_code FROM airports)"""
+UNION SELECT flight_id, 'unknown_airline' FROM checked ANTI JOIN airlines USING (airline_code)
+WHERE airline_code IS NOT NULL
+UNION SELECT flight_id, 'unknown_airport'
+FROM (SELECT flight_id, unnest([origin, dest]) AS airport_code FROM checked) ANTI JOIN airports USING (airport_code)
+WHERE airport_code IS NOT NULL"""
 
 
 def repeated_flight_audit(spark: SparkSession, data_dir: str) -> DataFrame:

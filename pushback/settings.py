@@ -15,7 +15,7 @@ class Setting:
 
 
 # Lookup tables measured above this many bytes are joined by shuffle instead of broadcast.
-BROADCAST_BYTES = Setting("spark.pushback.broadcastBytes", 64 * 1024 * 1024)
+BROADCAST_BYTES = Setting("spark.pushback.broadcastBytes", 128 * 1024 * 1024)
 
 # Consecutive flight ids stored together in an updatable table; fixed when the table is created.
 # About as many as one delivery brings is a good choice.

@@ -35,7 +35,7 @@ CLEAN_FLIGHTS = Dataset("clean", "flights_clean")
 class Lake:
     """Reads and replaces datasets under `root`, on any file system that the session can reach.
 
-    Every write ends by saving a marker that holds the schema. Readers take their types from it instead of
+    Every write ends by saving a marker with the format and schema. Readers take their types from it instead of
     inferring them, and refuse a dataset without one, so a half-written dataset is never read.
     """
 
@@ -58,7 +58,7 @@ class Lake:
 
     def declare(self, dataset: Dataset, schema: StructType) -> None:
         """Save the marker that makes a dataset readable."""
-        marker = {"version": uuid4().hex, "schema": schema.jsonValue()}
+        marker = {"version": uuid4().hex, "options": self._options(dataset), "schema": schema.jsonValue()}
         files.write_json(self.spark, self.path(dataset, _MARKER), marker)
 
     def write(self, dataset: Dataset, rows: DataFrame) -> None:
@@ -77,16 +77,18 @@ class Lake:
             writer.save(self.path(dataset), mode="overwrite", **self._options(dataset))
 
     def read(self, dataset: Dataset) -> DataFrame:
-        """All files of the dataset, with the schema that it was saved with."""
-        return self.spark.read.load(self.path(dataset), schema=self._schema(dataset), **self._options(dataset))
+        """All files of the dataset, in the format and with the schema that it was saved with."""
+        schema, options = self._saved_as(dataset)
+        return self.spark.read.load(self.path(dataset), schema=schema, **options)
 
     def read_partition(self, dataset: Dataset, column: str, value: int) -> DataFrame:
         """One folder of a partitioned dataset, without listing the others; empty if there is none."""
-        schema = StructType([field for field in self._schema(dataset) if field.name != column])
+        schema, options = self._saved_as(dataset)
+        schema = StructType([field for field in schema if field.name != column])
         folder = self.path(dataset, f"{column}={value}")
         if not files.exists(self.spark, folder):
             return literal_table(self.spark, [], schema)
-        return self.spark.read.load(folder, schema=schema, **self._options(dataset))
+        return self.spark.read.load(folder, schema=schema, **options)
 
     def table_set(self, dataset: Dataset) -> TableSet:
         """Open a dataset that is updated in place rather than replaced."""
@@ -96,11 +98,11 @@ class Lake:
         file_format = dataset.format or self.detail_format
         return {"format": file_format, **(CSV_OPTIONS if file_format == "csv" else {})}
 
-    def _schema(self, dataset: Dataset) -> StructType:
+    def _saved_as(self, dataset: Dataset) -> tuple[StructType, dict[str, str]]:
         marker = files.read_json(self.spark, self.path(dataset, _MARKER))
         if not marker:
             raise IncompleteDatasetError(f"{self.path(dataset)} is missing or was not written to the end")
-        return StructType.fromJson(marker["schema"])
+        return StructType.fromJson(marker["schema"]), marker["options"]
 
     @contextmanager
     def _replacing(self, dataset: Dataset, rows: DataFrame) -> Iterator[None]:

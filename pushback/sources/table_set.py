@@ -81,7 +81,7 @@ class TableSet:
         `merge` gets the saved rows of those parts (for a new table, an empty frame like `arriving`) and returns
         the rows to replace them. It must leave no such part empty and put no row into another.
         """
-        parts = arriving.agg(F.collect_set(part)).first()[0]
+        parts = [number for (number,) in arriving.select(part).distinct().collect()]
         rows = merge(self.read(name, parts) if name in self else arriving.limit(0))
         turns = {number: self._spare_turn(name, number) for number in parts}
         if parts:

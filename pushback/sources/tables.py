@@ -11,9 +11,14 @@ from pushback.schema import TABLES, ddl
 from pushback.sources import files
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(files.join(data_dir, f"{name}.parquet"))
+def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a Parquet file or folder with the declared schema of an input table."""
+    return spark.read.schema(ddl(TABLES[table])).parquet(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read the input table `<data_dir>/<table>.parquet`."""
+    return read_as(spark, files.join(data_dir, f"{table}.parquet"), table)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -37,7 +37,7 @@ class AlertRule:
     """
 
     step_minutes: int = 60
-    lookback_steps: int = 6
+    lookback_steps: int = 3
     wait_minutes: int = 15
     report_age_minutes: int = 12 * 60
     least_delayed: int = 2
