@@ -40,8 +40,9 @@ def _ledger_entries(lines: DataFrame, rejected: DataFrame, loaded: DataFrame) ->
         )
         .fillna(0)
     )
+    incomplete = "data_lines - quarantined - loaded AS incomplete"
     return sum_by(counted, ["file_id"], counted.columns[1:]).selectExpr(
-        "file_id", "data_lines", "quarantined", "data_lines - quarantined - loaded AS incomplete", "loaded", "delayed_flights"
+        "file_id", "data_lines", "quarantined", incomplete, "loaded", "delayed_flights"
     )
 
 
@@ -54,6 +55,8 @@ def backfill(lake: Lake, lines: DataFrame) -> None:
     tables = lake.table_set(ARCHIVE)
     if LEDGER in tables:
         lines = not_matching(lines, tables.read(LEDGER).select("file_id"))
+        if lines.isEmpty():
+            return
     parsed = CsvLines.split(lines)
     loaded = tables.append(FLIGHTS, clean(parsed.flights()))
     rejected = tables.append(REJECTED_LINES, parsed.rejected())

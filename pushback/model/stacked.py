@@ -83,7 +83,8 @@ class MinutesForecaster:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "MinutesForecaster":
-        totals = KeyTotals.compute(in_split(examples, TRAIN), STACKED_FEATURES, {"flights": "1", "minutes": "dep_delay"})
+        measures = {"flights": "1", "minutes": "dep_delay"}
+        totals = KeyTotals.compute(in_split(examples, TRAIN), STACKED_FEATURES, measures)
         if not totals.grand_totals["flights"]:
             raise UntrainableError("Training needs at least one flight")
         rows = _with_mean_minutes(totals, _distinct_validation_flights(examples))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pushback.functions.flight import is_complete
 from pushback.operators.grouping import sum_by
 from pushback.operators.lookup import matching, not_matching
-from pushback.operators.ordering import cut_into_ranges
+from pushback.operators.ordering import cut_into_ranges, one_task_per_range
 from pushback.sources.scratch import materialize
 
 _AIRCRAFT_DAY = ["tail_num", "fl_date"]
@@ -66,7 +66,7 @@ def _join_runs(runs: DataFrame, group: Sequence[str], keep_ends: bool = False) -
 
 def _join_runs_of_crowded_days(runs: DataFrame) -> DataFrame:
     """Join runs within ranges of each day, then join the at most two runs per range that touch its ends."""
-    ranged = cut_into_ranges(runs, [*_AIRCRAFT_DAY, *_ORDER])
+    ranged = one_task_per_range(cut_into_ranges(runs, [*_AIRCRAFT_DAY, *_ORDER]))
     pieces = materialize(_join_runs(ranged, [*_AIRCRAFT_DAY, "range_no"], keep_ends=True))
     # Only a range's first run can still continue another.
     open_pieces = pieces.where("at_end").withColumn("waits_at", F.expr("if(run_no = 1, waits_at, NULL)"))

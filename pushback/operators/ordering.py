@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pushback.functions import ColumnOrName
 from pushback.operators.grouping import sum_by
+from pushback.operators.lookup import lookup
 from pushback.sources.scratch import materialize
 
 
@@ -28,6 +29,12 @@ def cut_into_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame
     return materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
 
 
+def one_task_per_range(ranged: DataFrame) -> DataFrame:
+    """Partition a result of `cut_into_ranges` for a window over its ranges. Hashing would pile some of them up."""
+    ranges = int(ranged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranged.repartitionById(ranges, "range_no")
+
+
 def running_totals(
     rows: DataFrame, order: Sequence[ColumnOrName], measures: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -47,16 +54,14 @@ def running_totals(
         *(F.sum(name).over(group).alias(f"all_{name}") for name in measures),
     )
 
-    # The join reuses the window's partitioning, and the hint keeps the few offsets on its build side.
+    # Without groups there is one row of offsets per range, so no more than there are shuffle partitions.
+    raised = lookup(ranged, materialize(offsets), range_key) if by else ranged.join(F.broadcast(offsets), range_key)
+
     rows_so_far = Window.partitionBy(*range_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ranged.withColumns({f"in_range_{name}": F.sum(name).over(rows_so_far) for name in measures})
-        .join(offsets.hint("shuffle_hash"), range_key)
-        .selectExpr(
-            *rows.columns,
-            *(f"offset_{name} + in_range_{name} AS running_{name}" for name in measures),
-            *(f"all_{name}" for name in measures),
-        )
+    return one_task_per_range(raised).select(
+        *rows.columns,
+        *((F.sum(name).over(rows_so_far) + F.col(f"offset_{name}")).alias(f"running_{name}") for name in measures),
+        *(f"all_{name}" for name in measures),
     )
 
 

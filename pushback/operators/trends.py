@@ -1,7 +1,7 @@
 """How delays develop over time. All take clean flights.
 
-Flights are summed per day or minute before any window runs, so the calendar bounds the size of a window's
-partition, however busy the route or airport is.
+No window partition grows with the traffic of a route or airport: busy ones are summed per day or per minute
+first, which leaves a number of rows that the calendar bounds.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,8 +11,10 @@ from pushback.functions.flight import MINUTES_PER_DAY
 from pushback.functions.numeric import exact_product, percentage
 from pushback.operators.cleaning import dated, with_scheduled_minute
 from pushback.operators.grouping import DELAY_COUNTS, sum_by
+from pushback.operators.lookup import lookup, matching, not_matching
 from pushback.operators.ordering import sliding_sum
 from pushback.schema import ROUTE
+from pushback.sources.scratch import materialize
 
 _DEPARTURE_TOTALS = {**DELAY_COUNTS, "dep_minutes": "dep_delay"}
 
@@ -36,37 +38,51 @@ def route_trailing_rates(flights: DataFrame, days: int = 28) -> DataFrame:
     )
 
 
-def recent_delays_at_origin(flights: DataFrame, minutes: int = 120) -> DataFrame:
+def recent_delays_at_origin(flights: DataFrame, minutes: int = 120, crowded_rows: int = 50_000) -> DataFrame:
     """For each flight with a real schedule, the departures from its airport 1 to `minutes` minutes earlier.
 
-    An airport's timeline is cut into stretches of a week that are handled apart. The last `minutes` of a
-    stretch are lent to the next one, so that flights at its start see their predecessors too.
+    Each day of an airport is handled apart, and borrows the last `minutes` before its start. A day with more
+    than `crowded_rows` rows is summed per minute first, and its flights look their minute up where they are.
     """
-    stretch = max(7 * MINUTES_PER_DAY, minutes)
-    departures = with_scheduled_minute(flights)
-    by_minute = Window.partitionBy("origin", "stretch").orderBy("minute")
-    recent = (
-        sum_by(departures, ["origin", "minute"], _DEPARTURE_TOTALS)
-        .withColumn("own_stretch", F.expr(f"floor(minute / {stretch})"))
-        .withColumn("stretch", F.expr(f"explode(sequence(own_stretch, floor((minute + {minutes}) / {stretch})))"))
-        .withColumns({name: sliding_sum(name, by_minute, -minutes, -1) for name in _DEPARTURE_TOTALS})
-        .where("stretch = own_stretch")
+    airport_day = ["day", "origin"]
+    by_minute = Window.partitionBy(*airport_day).orderBy("minute")
+    own_day = f"floor(minute / {MINUTES_PER_DAY})"
+
+    def preceding_totals(rows: DataFrame) -> DataFrame:
+        sums = {name: sliding_sum(name, by_minute, -minutes, -1) for name in _DEPARTURE_TOTALS}
+        return rows.withColumns(sums).where(f"day = {own_day}")
+
+    departures = with_scheduled_minute(flights).selectExpr(
+        "flight_id",
+        "origin",
+        "minute",
+        f"explode(sequence({own_day}, floor((minute + {minutes}) / {MINUTES_PER_DAY}))) AS day",
+        *(f"{value} AS {name}" for name, value in _DEPARTURE_TOTALS.items()),
     )
-    return (
-        departures.select("flight_id", "origin", "minute")
-        .join(recent, ["origin", "minute"], "left")
-        .selectExpr(
-            "flight_id",
-            "flights AS recent_flights",
-            "delayed_flights AS recent_delayed",
-            "try_divide(dep_minutes, flights) AS recent_avg_delay",
-        )
+    crowded_days = materialize(departures.groupBy(*airport_day).count().where(f"count > {crowded_rows}").drop("count"))
+    if crowded_days.isEmpty():
+        recent = preceding_totals(departures)
+    else:
+        crowd = matching(departures, crowded_days)
+        minute_key = [*airport_day, "minute"]
+        per_minute = materialize(preceding_totals(sum_by(crowd, minute_key, list(_DEPARTURE_TOTALS))))
+        looked_up = lookup(crowd.where(f"day = {own_day}").drop(*_DEPARTURE_TOTALS), per_minute, minute_key)
+        recent = preceding_totals(not_matching(departures, crowded_days)).unionByName(looked_up)
+    return recent.selectExpr(
+        "flight_id",
+        "flights AS recent_flights",
+        "delayed_flights AS recent_delayed",
+        "try_divide(dep_minutes, flights) AS recent_avg_delay",
     )
 
 
 def disruption_spells(flights: DataFrame, times_usual: int = 2) -> DataFrame:
     """Runs of consecutive days on which an airport's delay rate was at least `times_usual` its overall rate."""
-    measures = {"total_flights": "1", "delayed_flights": "is_delayed", "weather_flights": "if(delay_due_weather > 0, 1, 0)"}
+    measures = {
+        "total_flights": "1",
+        "delayed_flights": "is_delayed",
+        "weather_flights": "if(delay_due_weather > 0, 1, 0)",
+    }
     airport = Window.partitionBy("origin")
     far_above_usual = exact_product("delayed_flights", "all_flights") >= exact_product(
         f"{times_usual} * all_delayed", "total_flights"

@@ -16,7 +16,8 @@ from pushback.sources.tables import read_table
 def merge_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the clean layer, merge new, corrected and withdrawn flights into it, and read it back."""
     lake = Lake.scratch(spark)
-    clean_layer.start(lake, read_clean(spark, data_dir).select("flight_id", *FLIGHT_COLUMNS, "is_delayed", "delay_cause"))
+    columns = ["flight_id", *FLIGHT_COLUMNS, "is_delayed", "delay_cause"]
+    clean_layer.start(lake, read_clean(spark, data_dir).select(*columns))
     clean_layer.apply(lake, read_table(spark, data_dir, "flight_feed"))
     return clean_layer.read(lake)
 

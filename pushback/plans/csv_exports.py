@@ -19,7 +19,7 @@ _TYPED_COLUMNS = ", ".join(
     for column, kind in FLIGHT_COLUMNS.items()
 )
 
-# Common table expressions: the usable `headers`, the `judged` data lines and the `typed` records.
+# Common table expressions: the usable `headers`, the `checked` data lines and the `typed` records.
 PARSED_LINES = rf"""
 split_lines AS (
     SELECT *, if(line_no = 1 AND starts_with(line, chr(65279)), line[2:], line) AS body,
@@ -30,12 +30,12 @@ split_lines AS (
 headers AS (
     SELECT file_id, line AS header, fields AS names FROM split_lines
     WHERE line_no = 1 AND body != '' AND fields IS NOT NULL),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN header IS NULL THEN 'no_header' WHEN trim(line, ' ') = '' THEN 'blank'
                    WHEN line = header THEN 'repeated_header' WHEN fields IS NULL THEN 'bad_quoting'
                    WHEN len(fields) != len(names) THEN 'field_count' END AS reason
     FROM split_lines LEFT JOIN headers USING (file_id) WHERE line_no != 1),
-typed AS (SELECT file_id, line_no, {_TYPED_COLUMNS} FROM judged WHERE reason IS NULL)"""
+typed AS (SELECT file_id, line_no, {_TYPED_COLUMNS} FROM checked WHERE reason IS NULL)"""
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CSV_QUARANTINE_SQL = f"""
 WITH {PARSED_LINES}
-SELECT file_id, line_no, file_name, reason, line FROM judged WHERE reason IS NOT NULL"""
+SELECT file_id, line_no, file_name, reason, line FROM checked WHERE reason IS NOT NULL"""
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ file_columns AS (
     SELECT file_id, generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS column_name FROM headers),
 cells AS (
     SELECT file_id, generate_subscripts(fields, 1) AS column_no, nullif(unnest(fields), '') AS cell
-    FROM judged WHERE reason IS NULL)
+    FROM checked WHERE reason IS NULL)
 SELECT file_id, file_columns.column_no, column_name, count(cell) AS filled,
        CASE count(cell) WHEN 0 THEN 'string' WHEN count({_VALUE_AS["int"].format("cell")}) THEN 'int'
             WHEN count({_VALUE_AS["double"].format("cell")}) THEN 'double'

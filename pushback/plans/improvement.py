@@ -61,7 +61,8 @@ def airline_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 AIRLINE_THRESHOLDS_SQL = f"""
 WITH {sql.MODEL},
 candidates AS (
-    SELECT DISTINCT airline_code, unnest([ascending[(i * len(ascending) + 39) // 40] FOR i IN range(1, 40)]) AS threshold
+    SELECT DISTINCT airline_code,
+           unnest([ascending[(i * len(ascending) + 39) // 40] FOR i IN range(1, 40)]) AS threshold
     FROM (SELECT airline_code, list_sort(list(score)) AS ascending FROM validation GROUP BY 1)),
 best AS (
     SELECT airline_code, if(merit > 0, threshold, 0) AS threshold

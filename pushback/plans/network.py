@@ -24,7 +24,8 @@ months AS (
     FROM clean LEFT JOIN airlines USING (airline_code) WHERE fl_date IS NOT NULL GROUP BY 1, 2, 3)
 SELECT m.*, rank() OVER (PARTITION BY m.month_start ORDER BY m.delay_rate)::INT AS place,
        e.delay_rate AS prior_year_rate
-FROM months m LEFT JOIN months e ON e.airline_code = m.airline_code AND e.month_start + INTERVAL 1 YEAR = m.month_start"""
+FROM months m
+LEFT JOIN months e ON e.airline_code = m.airline_code AND e.month_start + INTERVAL 1 YEAR = m.month_start"""
 
 
 def delay_rollup_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,8 @@ def origin_recent_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 ORIGIN_RECENT_DELAYS_SQL = f"""
 WITH {sql.CLEAN}
 SELECT flight_id, count(*) OVER recent AS recent_flights,
-       coalesce(sum(is_delayed) OVER recent, 0)::BIGINT AS recent_delayed, avg(dep_delay) OVER recent AS recent_avg_delay
+       coalesce(sum(is_delayed) OVER recent, 0)::BIGINT AS recent_delayed,
+       avg(dep_delay) OVER recent AS recent_avg_delay
 FROM clean WHERE {sql.HAS_SCHEDULE}
 WINDOW recent AS (PARTITION BY origin ORDER BY {sql.SCHEDULED_AT}
                   RANGE BETWEEN INTERVAL 120 MINUTES PRECEDING AND INTERVAL 1 MINUTE PRECEDING)"""
@@ -154,7 +156,8 @@ followers AS (
                OVER (PARTITION BY tail_num, fl_date ORDER BY crs_dep_time, flight_id) AS root_flight_id,
            delay_due_late_aircraft AS waited
     FROM legs QUALIFY continued_id IS NOT NULL)
-SELECT root_flight_id, airline_code, delay_cause AS root_cause, count(*) AS later_flights, sum(waited) AS knock_on_minutes
+SELECT root_flight_id, airline_code, delay_cause AS root_cause, count(*) AS later_flights,
+       sum(waited) AS knock_on_minutes
 FROM followers JOIN legs ON flight_id = root_flight_id GROUP BY 1, 2, 3"""
 
 

@@ -6,12 +6,12 @@ from pushback.jobs import delay_model
 from pushback.model import metrics, thresholds
 from pushback.model.features import add_features
 from pushback.model.log_odds import Prior, fit
-from pushback.model.training import predict_test_rows
+from pushback.model.training import predict_test_rows, score_held_out
 from pushback.operators import splits
 from pushback.operators.grouping import DELAY_COUNTS
 from pushback.operators.splits import TEST, VALIDATION
 from pushback.plans import shared_sql as sql
-from pushback.plans.inputs import read_clean, read_examples, read_scored, read_train
+from pushback.plans.inputs import model_and_rows, read_clean, read_examples, read_scored, read_train
 from pushback.sources.lake import CLEAN_FLIGHTS, Lake
 from pushback.sources.tables import literal_table
 
@@ -78,6 +78,12 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 THRESHOLD_SWEEP_SQL = f"WITH {sql.TUNED} FROM sweep"
 
 
+def sketched_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same sweep at the sketched candidates, which needs no sorting of the scores."""
+    validation, _ = score_held_out(*model_and_rows(spark, data_dir, VALIDATION))
+    return thresholds.sweep_sketched_quantiles(validation)
+
+
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate threshold with the best balanced accuracy on the validation flights."""
     return thresholds.best_candidate(threshold_sweep(spark, data_dir))

@@ -45,7 +45,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 class OwnFolder:
-    """A folder created by this application, and removed when the application ends at the latest."""
+    """A folder that this application creates, and removes at the end of a `with` block or else when it ends."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -55,6 +55,9 @@ class OwnFolder:
         self._file_system.mkdirs(self._hadoop_path)
         self._file_system.deleteOnExit(self._hadoop_path)
 
-    def remove(self) -> None:
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *error) -> None:
         self._file_system.delete(self._hadoop_path, True)
         self._file_system.cancelDeleteOnExit(self._hadoop_path)

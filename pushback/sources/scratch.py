@@ -24,25 +24,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> files.OwnFolder:
-    """An empty shared folder that lasts as long as the application."""
+    """An empty shared folder that lasts no longer than the application."""
     return files.OwnFolder(spark, files.join(shared_folder(spark), f"pushback-{uuid4().hex}"))
 
 
-def _store(rows: DataFrame, folder: files.OwnFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return them as a stored table, free of their lineage."""
-    return _store(rows, new_folder(rows.sparkSession))
+    return _store(rows, new_folder(rows.sparkSession).path)
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for a table that is not needed after the block."""
-    folder = new_folder(rows.sparkSession)
-    try:
+    with new_folder(rows.sparkSession) as folder:
         yield _store(rows, folder)
-    finally:
-        folder.remove()

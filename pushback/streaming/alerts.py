@@ -1,10 +1,11 @@
 """Airport alerts: raised while recent flights are delayed far more often than the model expects.
 
-At the end of every step, each airport is judged on the flights reported during the lookback. A flight counts
+At the end of every step, each airport is assessed on the flights reported during the lookback. A flight counts
 once, with its winning message of that time. Under the model, delays are independent draws with known
 probabilities, which gives the expected number of delayed flights and its standard deviation.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from pushback.operators.feed import PRECEDENCE
 from pushback.sources.lake import Dataset, Lake
 from pushback.streaming.arrivals import Arrivals
 
+logger = logging.getLogger(__name__)
+
 ALERTS = Dataset("live", "airport_alerts", "parquet")
 
 
@@ -27,9 +30,9 @@ ALERTS = Dataset("live", "airport_alerts", "parquet")
 class AlertRule:
     """When an airport is on alert, and how long reports are waited for.
 
-    step_minutes: how often airports are judged.
+    step_minutes: how often airports are assessed.
     lookback_steps: for how many steps a report counts.
-    wait_minutes: how long a judgement waits for messages that are delivered out of order.
+    wait_minutes: how long an assessment waits for messages that are delivered out of order.
     report_age_minutes: a message received longer than this after the flight left is history and doesn't count.
     least_delayed: fewer delayed flights than this never raise an alert.
     least_deviations: how many standard deviations the delayed flights must be above expectation.
@@ -45,6 +48,9 @@ class AlertRule:
     time_zone: str = "UTC"
 
 
+DEFAULT_RULE = AlertRule()
+
+
 def _reports(messages: DataFrame, model: DelayModel, rule: AlertRule) -> DataFrame:
     """Each message as a `report`. One that says nothing about a recent departure has no airport."""
     local_time = f"unix_seconds(from_utc_timestamp(received_at, {rule.time_zone!r})) / 60"
@@ -60,11 +66,11 @@ def _reports(messages: DataFrame, model: DelayModel, rule: AlertRule) -> DataFra
     return scored.select("flight_id", "received_at", report.alias("report"))
 
 
-def airport_alerts(messages: DataFrame, model: DelayModel, rule: AlertRule = AlertRule()) -> DataFrame:
+def airport_alerts(messages: DataFrame, model: DelayModel, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """One row per airport and step at which its alert is 'raised', 'ongoing' or 'cleared'.
 
     Works on a stream or on a table. A window spans one step more than the lookback, so it holds the evidence
-    of both this judgement and the one before, and a change is seen without further state. An alert holds for
+    of both this assessment and the one before, and a change is seen without further state. An alert holds for
     one step unless the next row renews it.
     """
     step = f"INTERVAL {rule.step_minutes} MINUTES"
@@ -106,7 +112,7 @@ def airport_alerts(messages: DataFrame, model: DelayModel, rule: AlertRule = Ale
         .where("is_on_alert OR was_on_alert")
         .selectExpr(
             "origin",
-            "window.end AS judged_at",
+            "window.end AS assessed_at",
             "CASE WHEN NOT is_on_alert THEN 'cleared' WHEN was_on_alert THEN 'ongoing' ELSE 'raised' END AS status",
             "flights",
             "delayed_flights",
@@ -116,7 +122,10 @@ def airport_alerts(messages: DataFrame, model: DelayModel, rule: AlertRule = Ale
     )
 
 
-def start_alerts(lake: Lake, arrivals: Arrivals, rule: AlertRule = AlertRule()) -> list[StreamingQuery]:
+def start_alerts(lake: Lake, arrivals: Arrivals, rule: AlertRule = DEFAULT_RULE) -> list[StreamingQuery]:
     """Append the alerts of the status feed as their waiting time ends. State covers one lookback only."""
-    alerts = airport_alerts(arrivals.read(lake.spark, "flight_feed"), load_fixed_model(lake), rule)
+    model = load_fixed_model(lake)
+    if model.calibration is None:
+        logger.warning("The saved model is not calibrated, so its expectations will be overconfident")
+    alerts = airport_alerts(arrivals.read(lake.spark, "flight_feed"), model, rule)
     return [arrivals.append_to(lake, ALERTS, alerts)]

@@ -20,7 +20,7 @@ from tests.rows import csv_lines, values
 HEADER = ",".join(FLIGHT_COLUMNS).upper()
 
 
-def test_every_short_line_is_judged_and_split_like_a_strict_reader_would(spark):
+def test_every_short_line_is_checked_and_split_like_a_strict_reader_would(spark):
     lines = ["".join(letters) for length in range(1, 8) for letters in product('é,"', repeat=length)]
     lines += ['a\\,"b\\"', ' "a"', '"' + 'x"",' * 50_000 + '",y']
     field = r'("([^"]|"")*"|[^",]*)'

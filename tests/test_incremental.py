@@ -67,7 +67,8 @@ def test_a_withdrawal_outranks_a_late_message_and_a_higher_one_undoes_it(spark,
     clean_layer.start(lake, clean(flights(spark, {"flight_id": 1}, {"flight_id": 1})))
     revisions_seen = []
     for message_id, revision, withdrawn in [(2, 2, True), (9, 1, False), (3, 2, None)]:
-        clean_layer.apply(lake, messages(spark, {"message_id": message_id, "revision": revision, "withdrawn": withdrawn}))
+        message = {"message_id": message_id, "revision": revision, "withdrawn": withdrawn}
+        clean_layer.apply(lake, messages(spark, message))
         revisions_seen.append(values(clean_layer.read(lake), "revision", "tail_num"))
     assert revisions_seen == [[], [], [(2, None)]]
 

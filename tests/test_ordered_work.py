@@ -28,7 +28,8 @@ def test_running_totals_carry_across_ranges_but_not_across_groups(spark):
     assert sorted(values(running_totals(frame, ["position"], ["amount"], by=["kind"]))) == expected
 
 
-def test_recent_departures_reach_across_midnight_and_across_stretches(spark):
+@pytest.mark.parametrize("crowded_rows", [20, 10_000])
+def test_recent_departures_reach_across_midnight_on_quiet_and_crowded_days(spark, crowded_rows):
     draw = random.Random(3)
     rows = [
         {
@@ -52,13 +53,13 @@ def test_recent_departures_reach_across_midnight_and_across_stretches(spark):
         return row["flight_id"], len(delays), sum(delay > 15 for delay in delays), mean
 
     unscheduled = [{"crs_dep_time": 975}, {"crs_dep_time": None}, {"fl_date": None}]
-    recent = trends.recent_delays_at_origin(clean(flights(spark, *rows, *unscheduled)))
+    recent = trends.recent_delays_at_origin(clean(flights(spark, *rows, *unscheduled)), crowded_rows=crowded_rows)
     assert sorted(values(recent)) == sorted(map(expected, rows))
 
 
 def test_a_trailing_period_is_counted_in_calendar_days(spark):
-    start = date(2024, 2, 1)
-    rows = [{"fl_date": start + timedelta(day), "dep_delay": delay} for day, delay in [(0, 30), (0, 0), (27, 0), (28, 20)]]
+    delays = [(0, 30), (0, 0), (27, 0), (28, 20)]
+    rows = [{"fl_date": date(2024, 2, 1) + timedelta(day), "dep_delay": delay} for day, delay in delays]
     trailing = trends.route_trailing_rates(clean(flights(spark, *rows))).orderBy("fl_date")
     assert values(trailing, "day_flights", "period_flights", "period_avg_delay") == [(2, 2, 15), (1, 3, 10), (1, 2, 10)]
 

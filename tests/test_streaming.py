@@ -103,7 +103,8 @@ def test_weights_wait_for_both_classes_and_then_equal_a_batch_fit(spark, lake, r
 
 
 def test_the_board_counts_each_flight_once_in_three_periods(spark, lake, run_with_crash):
-    rows = FLIGHTS + [{"flight_id": 900 + time, "fl_date": date(2023, 12, 31), "crs_dep_time": time} for time in (0, 2400)]
+    midnights = [{"flight_id": 900 + time, "fl_date": date(2023, 12, 31), "crs_dep_time": time} for time in (0, 2400)]
+    rows = FLIGHTS + midnights
     periods = defaultdict(list)
     for flight in set(clean(flights(spark, *rows)).collect()):
         if flight.fl_date and flight.crs_dep_time not in (None, -1, 975):
