@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from pushback.incremental import clean_layer, route_report, weights
+from pushback.incremental.history import History
 from pushback.jobs import (
     archive,
     challenger,
@@ -123,13 +124,13 @@ def _merge(lake: Lake, args: Namespace):
 def _update_routes(lake: Lake, args: Namespace):
     """Apply a load of the status feed to the report of all routes."""
     if args.start:
-        route_report.start(lake, lake.read(CLEAN_FLIGHTS))
-    route_report.apply(lake, read_as(lake.spark, args.load, "flight_feed"), lake.read(CLEAN_FLIGHTS))
+        route_report.start(lake, History.of(lake))
+    route_report.apply(lake, read_as(lake.spark, args.load, "flight_feed"), History.of(lake))
 
 
 def _update_model(lake: Lake, args: Namespace):
     """Apply a load of the status feed to the saved model."""
-    weights.apply(lake, read_as(lake.spark, args.load, "flight_feed"), lake.read(CLEAN_FLIGHTS))
+    weights.apply(lake, read_as(lake.spark, args.load, "flight_feed"), History.of(lake))
 
 
 def _stream(lake: Lake, args: Namespace):

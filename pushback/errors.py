@@ -11,3 +11,7 @@ class UntrainableError(ValueError):
 
 class IncompleteDatasetError(RuntimeError):
     """A dataset is missing, or the job that writes it did not finish."""
+
+
+class ChangedHistoryError(RuntimeError):
+    """The flights that an incremental result started from have been replaced since."""

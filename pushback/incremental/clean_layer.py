@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 
 from pushback.errors import IncompleteDatasetError
-from pushback.incremental.id_parts import flight_id_part
+from pushback.incremental.id_parts import update_by_flight_id
 from pushback.operators.cleaning import attribute_cause, drop_incomplete, label_delayed
 from pushback.operators.feed import not_withdrawn, winning_messages
+from pushback.operators.lookup import not_matching
 from pushback.sources.lake import CLEAN_FLIGHTS, Dataset, Lake
+from pushback.sources.scratch import materialized
 
 CORRECTED_FLIGHTS = Dataset("clean", "flights_corrected")
 
@@ -20,7 +22,7 @@ def start(lake: Lake, clean_flights: DataFrame) -> None:
     rows = clean_flights.selectExpr(
         "*", "int(NULL) AS revision", "bigint(NULL) AS message_id", "boolean(NULL) AS withdrawn"
     )
-    tables.update(_ROWS, flight_id_part(tables), rows, merge=lambda nothing_saved: rows)
+    update_by_flight_id(tables, _ROWS, rows, merge=lambda nothing_saved: rows)
     tables.commit()
 
 
@@ -35,12 +37,14 @@ def apply(lake: Lake, messages: DataFrame) -> None:
         raise IncompleteDatasetError(f"There is no layer to merge into under {tables.root}")
     offered = attribute_cause(label_delayed(messages.drop("received_at")))
 
-    def merge(saved: DataFrame) -> DataFrame:
-        untouched = saved.where("message_id IS NULL").join(offered.select("flight_id").distinct(), "flight_id", "anti")
-        contenders = saved.where("message_id IS NOT NULL").unionByName(offered, allowMissingColumns=True)
-        return untouched.unionByName(winning_messages(contenders))
+    with materialized(messages.select("flight_id").distinct()) as mentioned:
 
-    tables.update(_ROWS, flight_id_part(tables), offered, merge)
+        def merge(saved: DataFrame) -> DataFrame:
+            untouched = not_matching(saved.where("message_id IS NULL"), mentioned)
+            contenders = saved.where("message_id IS NOT NULL").unionByName(offered, allowMissingColumns=True)
+            return winning_messages(contenders).unionByName(untouched)
+
+        update_by_flight_id(tables, _ROWS, mentioned, merge)
     tables.commit()
 
 

@@ -1,17 +1,28 @@
-"""Storing rows by blocks of flight ids."""
+"""Storing rows by blocks of flight ids.
 
-from pyspark.sql import Column
+Ids are stamped as records land and corrections concern recent flights, so a load touches few blocks. Unlike a
+date, the id also stays the same when a flight is corrected.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pushback.settings import IDS_PER_PART
+from pushback.settings import MIN_IDS_PER_PART
 from pushback.sources.table_set import TableSet, part_number
 
+# The first rows of a table are cut into at most this many blocks, which fixes the width of all later ones.
+_FIRST_BLOCKS = 32
 
-def flight_id_part(tables: TableSet) -> Column:
-    """The part of a table that holds a `flight_id`.
 
-    Ids are stamped as records land and corrections concern recent flights, so a load touches few blocks of
-    ids. Unlike a date, the id also stays the same when a flight is corrected.
-    """
-    ids_per_part = tables.facts.setdefault("ids_per_part", IDS_PER_PART.get(tables.spark))
-    return part_number(F.expr(f"flight_id div {ids_per_part}"))
+def update_by_flight_id(
+    tables: TableSet, name: str, arriving: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`TableSet.update` for a table whose parts are blocks of `flight_id`."""
+    if "ids_per_part" not in tables.facts:
+        lowest, highest = arriving.agg(F.min("flight_id"), F.max("flight_id")).first()
+        span = 0 if lowest is None else highest - lowest
+        tables.facts["ids_per_part"] = max(span // _FIRST_BLOCKS, MIN_IDS_PER_PART.get(tables.spark))
+    block = F.expr(f"flight_id div {tables.facts['ids_per_part']}")
+    return tables.update(name, part_number(block), arriving, merge)

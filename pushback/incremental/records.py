@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pushback.incremental.id_parts import flight_id_part
+from pushback.incremental.history import History
+from pushback.incremental.id_parts import update_by_flight_id
 from pushback.operators.cleaning import clean
 from pushback.operators.feed import PRECEDENCE, not_withdrawn
 from pushback.schema import FLIGHT_COLUMNS
@@ -36,7 +37,7 @@ def accept_messages(tables: TableSet, messages: DataFrame) -> DataFrame:
             )
         )
 
-    return tables.update(_WINNERS, flight_id_part(tables), offered, merge).where("just_changed")
+    return update_by_flight_id(tables, _WINNERS, offered, merge).where("just_changed")
 
 
 def read_current_records(tables: TableSet) -> DataFrame:
@@ -44,18 +45,15 @@ def read_current_records(tables: TableSet) -> DataFrame:
     return not_withdrawn(tables.read(_WINNERS).select("flight_id", "winner.*"))
 
 
-def signed_changes(accepted: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def signed_changes(accepted: DataFrame, history: History | None = None) -> DataFrame:
     """The clean flights that accepted messages add (`sign` 1) and take away (`sign` -1).
 
-    A flight's first message takes away all its rows in `history`, the flights known before the feed began.
+    A flight's first message takes away all its rows in the `history`.
     """
     records = accepted.selectExpr("flight_id", "stack(2, 1, winner, -1, superseded) AS (sign, record)")
     changes = not_withdrawn(records.select("flight_id", "sign", "record.*"))
     if history is not None:
         first_heard = accepted.where("superseded.message_id IS NULL").select("flight_id")
-        lowest, highest = first_heard.selectExpr("min(flight_id)", "max(flight_id)").first()
-        # The range lets the scan skip the files of older flights.
-        corrected = history.where(F.col("flight_id").between(lowest, highest)).join(first_heard, "flight_id", "semi")
-        taken_away = corrected.selectExpr("flight_id", "-1 AS sign", *FLIGHT_COLUMNS)
+        taken_away = history.rows_of(first_heard).selectExpr("flight_id", "-1 AS sign", *FLIGHT_COLUMNS)
         changes = changes.unionByName(taken_away, allowMissingColumns=True)
     return clean(changes)

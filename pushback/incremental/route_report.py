@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from pushback.incremental.history import History
 from pushback.incremental.totals import CorrectedTotals
 from pushback.operators.reports import BY_ROUTE
 from pushback.sources.lake import Dataset, Lake
@@ -11,11 +12,11 @@ ROUTE_REPORT = Dataset("curated", "corrected_route_report", "csv")
 _TOTALS = CorrectedTotals(Dataset("state", "corrected_route_report"), BY_ROUTE.keys, BY_ROUTE.measures)
 
 
-def start(lake: Lake, history: DataFrame) -> None:
+def start(lake: Lake, history: History) -> None:
     """Save the report of the clean flights known before the feed."""
     lake.write(ROUTE_REPORT, BY_ROUTE.from_totals(_TOTALS.start(lake, history)))
 
 
-def apply(lake: Lake, messages: DataFrame, history: DataFrame) -> None:
+def apply(lake: Lake, messages: DataFrame, history: History) -> None:
     """Update the saved report. `history` is only searched for the flights that this load corrects."""
     lake.write(ROUTE_REPORT, BY_ROUTE.from_totals(_TOTALS.apply(lake, messages, history)))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from pushback.incremental.history import History
 from pushback.incremental.records import accept_messages, signed_changes
 from pushback.operators.grouping import Measures, sum_by
 from pushback.sources.lake import Dataset, Lake
@@ -31,21 +32,22 @@ class CorrectedTotals:
     keys: Sequence[str]
     measures: Measures
 
-    def start(self, lake: Lake, history: DataFrame) -> DataFrame:
-        """Begin anew from clean flights that the feed may correct, and return their totals."""
+    def start(self, lake: Lake, history: History) -> DataFrame:
+        """Begin anew from flights that the feed may correct, and return their totals."""
         tables = lake.table_set(self.state)
-        tables.start_over()
-        tables.write(_TOTALS, sum_by(history, self.keys, self.measures))
+        tables.start_over(history.version)
+        tables.write(_TOTALS, sum_by(history.flights, self.keys, self.measures))
         tables.commit()
         return tables.read(_TOTALS)
 
-    def apply(self, lake: Lake, messages: DataFrame, history: DataFrame | None = None) -> DataFrame:
-        """Apply a load and return the new totals. Pass the `history` that `start` got, if it was called."""
+    def apply(self, lake: Lake, messages: DataFrame, history: History | None = None) -> DataFrame:
+        """Apply a load and return the new totals. Without the `history` that `start` got, they begin empty."""
         tables = lake.table_set(self.state)
+        earlier = tables.read(_TOTALS) if history or _TOTALS in tables else None
+        if history:
+            history.require_source_of(tables)
         changes = signed_changes(accept_messages(tables, messages), history)
         differences = sum_by(changes, self.keys, signed(self.measures))
-        starts_empty = history is None and _TOTALS not in tables
-        earlier = differences.limit(0) if starts_empty else tables.read(_TOTALS)
-        tables.write(_TOTALS, add_totals(earlier, differences, self.measures))
+        tables.write(_TOTALS, differences if earlier is None else add_totals(earlier, differences, self.measures))
         tables.commit()
         return tables.read(_TOTALS)

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from pushback.incremental.history import History
 from pushback.incremental.records import accept_messages, signed_changes
 from pushback.incremental.totals import add_totals, signed
 from pushback.model.store import DELAY_MODEL, read_model, write_model
@@ -15,7 +16,7 @@ from pushback.sources.lake import Lake
 from pushback.sources.scratch import materialized
 
 
-def apply(lake: Lake, messages: DataFrame, history: DataFrame) -> None:
+def apply(lake: Lake, messages: DataFrame, history: History) -> None:
     """Replace the saved model with one that has learned from a load; only training flights count.
 
     `history` holds the clean flights that the model was fitted on, and is only searched for the flights that
@@ -23,6 +24,7 @@ def apply(lake: Lake, messages: DataFrame, history: DataFrame) -> None:
     """
     tables = lake.table_set(DELAY_MODEL)
     model = read_model(tables)
+    history.require_source_of(tables)
     changes = in_split(make_examples(signed_changes(accept_messages(tables, messages), history)), TRAIN)
     differences = totals_by(changes, model.features, signed(DELAY_COUNTS))
     with materialized(add_totals(model.counts.table, differences, DELAY_COUNTS)) as counts:

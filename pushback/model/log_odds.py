@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pushback.errors import UntrainableError
 from pushback.functions.numeric import linear, logit, sigmoid, smoothed_mean
 from pushback.model.features import FEATURES
-from pushback.operators.grouping import DELAY_COUNTS, Groupings, key_columns
+from pushback.operators.grouping import DELAY_COUNTS, Groupings, key_columns, sum_by
 from pushback.operators.lookup import KeyTotals
 
 # A key's delay rate is smoothed as if it had this many more flights at the overall rate.
@@ -30,8 +30,10 @@ class Prior:
     delayed_flights: int
 
     @classmethod
-    def of(cls, train: DataFrame) -> "Prior":
-        return cls(*train.selectExpr("count(*)", "count_if(is_delayed = 1)").first())
+    def of(cls, train: DataFrame, flights: str = "1") -> "Prior":
+        """The prior of labelled rows, each of which stands for `flights` flights."""
+        counts = train.selectExpr(f"sum({flights})", f"sum({flights} * is_delayed)").first()
+        return cls(*(count or 0 for count in counts))
 
     @property
     def has_both_classes(self) -> bool:
@@ -111,6 +113,10 @@ class DelayModel:
         contribution = key_weight(self.prior.rate, self.strength) - self.prior.log_odds
         return self.counts.attach(flights, contribution, contribution_column("{}"))
 
+    def regression_inputs(self, flights: DataFrame) -> DataFrame:
+        """Like `contributions`, with 0 instead of null."""
+        return self.contributions(flights).fillna(0.0, [contribution_column(name) for name in self.features])
+
     def score(self, flights: DataFrame) -> DataFrame:
         """Add the contributions and the `score`, which is never null: an unknown key adds nothing."""
         score = summed_contributions(f"{self.prior.log_odds!r}D", self.features)
@@ -120,6 +126,14 @@ class DelayModel:
         """Add the contributions, the `score` and `predicted_delay`."""
         return predict(self.score(flights), self.threshold)
 
+    def count_alike(self, flights: DataFrame) -> DataFrame:
+        """One row per label and combination of keys, with its number of `flights`.
+
+        The model can't tell such flights apart. Searches that visit every row many times work on these, and so
+        grow with the route network instead of with the history.
+        """
+        return sum_by(flights, [*key_columns(self.features), "is_delayed"], {"flights": "1"})
+
     def unknown_features(self) -> Column:
         """How many features of a scored flight had no weight."""
         return F.expr(" + ".join(f"int({contribution_column(name)} IS NULL)" for name in self.features))

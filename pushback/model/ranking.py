@@ -9,33 +9,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pushback.functions.numeric import in_units, log_loss, ratio_or_zero
-from pushback.operators.grouping import sum_by
+from pushback.operators.grouping import Measures, sum_by
 from pushback.operators.ordering import running_totals
 
 SCORE_DECIMALS = 6
 
 _SCORES_PER_BAND = 16_384
-_CLASS_COUNTS = {"delayed": "is_delayed", "on_time": "1 - is_delayed"}
+
+
+def _class_counts(flights: str = "1") -> Measures:
+    return {"delayed": f"{flights} * is_delayed", "on_time": f"{flights} * (1 - is_delayed)"}
 
 
 def _with_score_micro(scored: DataFrame) -> DataFrame:
     return scored.withColumn("score_micro", in_units("score", SCORE_DECIMALS))
 
 
-def ranking_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def ranking_quality(scored: DataFrame, by: Sequence[str], flights: str = "1") -> DataFrame:
     """Per group: `flights`, `delayed_flights`, the exact `auc` (null without both classes) and `log_loss`.
 
     The AUC is the share of delayed/on-time pairs that the delayed flight wins, ties counting half. No pair is
     formed: wins are counted per score, then within bands of a fixed number of scores, then between bands.
+    If a row stands for several flights, `flights` names the column that counts them.
     """
 
     def merged(counts: DataFrame, group: list[str], order: str) -> DataFrame:
         on_time_below = F.sum("on_time").over(Window.partitionBy(*group).orderBy(order)) - F.col("on_time")
         with_wins = counts.withColumn("wins", F.col("wins") + F.col("delayed").cast("double") * on_time_below)
-        return sum_by(with_wins, group, [*_CLASS_COUNTS, "loss", "wins"])
+        return sum_by(with_wins, group, ["delayed", "on_time", "loss", "wins"])
 
     rows = _with_score_micro(scored).withColumn("loss", log_loss("score", "is_delayed"))
-    per_score = sum_by(rows, [*by, "score_micro"], {**_CLASS_COUNTS, "loss": "loss"}).selectExpr(
+    per_score = sum_by(rows, [*by, "score_micro"], {**_class_counts(flights), "loss": f"{flights} * loss"}).selectExpr(
         "*", "0.5D * delayed * on_time AS wins", f"floor(score_micro / {_SCORES_PER_BAND}) AS band"
     )
     per_band = merged(per_score, ["band", *by], "score_micro")
@@ -50,9 +54,9 @@ def ranking_quality(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def roc_points(scored: DataFrame) -> DataFrame:
     """Hits and false alarms among the flights that score strictly higher, for every distinct score."""
-    counts = sum_by(_with_score_micro(scored), ["score_micro"], _CLASS_COUNTS)
+    counts = sum_by(_with_score_micro(scored), ["score_micro"], _class_counts())
     return (
-        running_totals(counts, ["score_micro"], list(_CLASS_COUNTS))
+        running_totals(counts, ["score_micro"], ["delayed", "on_time"])
         .selectExpr("*", "all_delayed - running_delayed AS tp", "all_on_time - running_on_time AS fp")
         .select(
             "score_micro",

@@ -18,15 +18,10 @@ STRENGTHS = (1, 10, 25, 50, 100, 250, 1000)
 _SAME_LOSS = 1e-12
 
 
-def contribution_inputs(model: DelayModel, flights: DataFrame) -> DataFrame:
-    """The flights with each feature's contribution, 0 where the key is unknown."""
-    return model.contributions(flights).fillna(0.0, [contribution_column(name) for name in model.features])
-
-
 def _quality_of_variants(scored: DataFrame, variants: Sequence, column: str) -> DataFrame:
     """`auc` and `log_loss` of every variant, null without rows. `scored` numbers them from 0 in `variant`."""
     names = literal_table(scored.sparkSession, enumerate(variants), f"variant int, {column}")
-    quality = ranking_quality(scored, ["variant"]).select("variant", "auc", "log_loss")
+    quality = ranking_quality(scored, ["variant"], flights="flights").select("variant", "auc", "log_loss")
     return names.join(quality, "variant", "left").drop("variant")
 
 
@@ -34,8 +29,8 @@ def ablate_features(model: DelayModel, validation: DataFrame) -> DataFrame:
     """The quality of the full model (`left_out` is 'none') and of the model without each feature."""
     removed = ", ".join(["0D", *(f"coalesce({contribution_column(name)}, 0D)" for name in model.features)])
     scored = (
-        model.score(validation)
-        .selectExpr("is_delayed", "score", f"posexplode(array({removed})) AS (variant, removed)")
+        model.score(model.count_alike(validation))
+        .selectExpr("flights", "is_delayed", "score", f"posexplode(array({removed})) AS (variant, removed)")
         .withColumn("score", F.expr("score - removed"))
     )
     return _quality_of_variants(scored, ["none", *model.features], "left_out string")
@@ -47,7 +42,7 @@ def search_strengths(model: DelayModel, validation: DataFrame, strengths: Sequen
     contributions = F.array(*(key_weight(prior.rate, strength) - prior.log_odds for strength in strengths))
     terms = [f"coalesce({contribution_column(name)}[variant], 0D)" for name in model.features]
     scored = (
-        model.counts.attach(validation, contributions, contribution_column("{}"))
+        model.counts.attach(model.count_alike(validation), contributions, contribution_column("{}"))
         .withColumn("variant", F.expr(f"explode(sequence(0, {len(strengths) - 1}))"))
         .withColumn("score", F.expr(" + ".join([f"{prior.log_odds!r}D", *terms])))
     )
@@ -64,7 +59,10 @@ def select_features(model: DelayModel, validation: DataFrame, least_gain: float
     """
     prior = model.prior.log_odds
     inputs = {name: contribution_column(name) for name in sorted(model.features)}
-    mean_losses = [F.avg(log_loss(f"score + {added}", "is_delayed")) for added in ("0", *inputs.values())]
+    flights, all_flights = F.col("flights"), F.sum("flights")
+    mean_losses = [
+        F.sum(flights * log_loss(f"score + {added}", "is_delayed")) / all_flights for added in ("0", *inputs.values())
+    ]
 
     def losses(rows: DataFrame, chosen: list[str]) -> tuple[float | None, dict[str, float]]:
         """The loss of the chosen features, and the loss with each of the others added."""
@@ -83,5 +81,6 @@ def select_features(model: DelayModel, validation: DataFrame, least_gain: float
             loss, options = losses(rows, chosen)
             yield len(chosen), chosen[-1], loss
 
-    with materialized(contribution_inputs(model, validation).select("is_delayed", *inputs.values())) as stored:
+    counted = model.regression_inputs(model.count_alike(validation))
+    with materialized(counted.select("flights", "is_delayed", *inputs.values())) as stored:
         return literal_table(validation.sparkSession, search(stored), "step int, feature string, log_loss double")

@@ -17,7 +17,6 @@ from pushback.model.features import FEATURES
 from pushback.model.log_odds import DelayModel, contribution_column, fit, summed_contributions
 from pushback.model.ranking import ranking_quality
 from pushback.model.regression import LinearFit, fit_ridge
-from pushback.model.selection import contribution_inputs
 from pushback.operators.grouping import key_columns
 from pushback.operators.lookup import KeyTotals
 from pushback.operators.splits import TRAIN, VALIDATION, in_split
@@ -62,7 +61,7 @@ class StackedClassifier:
         log_odds = F.greatest(F.least(self.combination.value(), F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
         score = summed_contributions(f"{self.encoder.prior.log_odds!r}D", FEATURES)
         return (
-            contribution_inputs(self.encoder, flights)
+            self.encoder.regression_inputs(flights)
             .withColumns({"score": score, "log_odds": log_odds})
             .withColumn("probability", sigmoid("log_odds"))
         )

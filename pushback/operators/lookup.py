@@ -10,12 +10,15 @@ from pushback.operators.grouping import Groupings, Measures, sum_by, totals_by
 from pushback.settings import BROADCAST_BYTES
 from pushback.sources.scratch import materialize
 
+# What a row costs in a broadcast hash table beyond its own values.
+_ROW_OVERHEAD_BYTES = 48
+
 
 def _row_bytes(table: DataFrame) -> str:
     """A SQL estimate of a row's size in memory: a slot per column, plus the content of text and arrays."""
     varying = [f"string({name})" for name, kind in table.dtypes if kind == "string" or "<" in kind]
     content = f"octet_length(concat_ws('', {', '.join(varying)}))" if varying else "0"
-    return f"{8 * len(table.columns)} + 2L * {content}"
+    return f"{_ROW_OVERHEAD_BYTES + 8 * len(table.columns)} + 2L * {content}"
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

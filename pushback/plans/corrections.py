@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pushback.incremental import clean_layer, route_report, weights
+from pushback.incremental.history import History
 from pushback.model.log_odds import fit
 from pushback.model.store import load_model, save_model
 from pushback.operators.feed import loads_of_whole_days
@@ -28,7 +29,7 @@ MERGE_FLIGHT_CORRECTIONS_SQL = f"WITH {sql.MERGED} FROM merged"
 def incremental_route_report(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
     """Save the history's route report, and update it with the feed in loads of whole days."""
     lake = Lake.scratch(spark)
-    history = read_clean(spark, data_dir)
+    history = History(read_clean(spark, data_dir))
     route_report.start(lake, history)
     for load in loads_of_whole_days(read_table(spark, data_dir, "flight_feed"), loads):
         route_report.apply(lake, load, history)
@@ -42,7 +43,7 @@ def incremental_weight_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the history's model, update it with the feed, and return its counts and weights."""
     lake = Lake.scratch(spark)
     save_model(lake, fit(read_train(spark, data_dir)))
-    weights.apply(lake, read_table(spark, data_dir, "flight_feed"), read_clean(spark, data_dir))
+    weights.apply(lake, read_table(spark, data_dir, "flight_feed"), History(read_clean(spark, data_dir)))
     return load_model(lake).weights()
 
 

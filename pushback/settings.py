@@ -17,6 +17,9 @@ class Setting:
 # Lookup tables measured above this many bytes are joined by shuffle instead of broadcast.
 BROADCAST_BYTES = Setting("spark.pushback.broadcastBytes", 128 * 1024 * 1024)
 
-# Consecutive flight ids stored together in an updatable table; fixed when the table is created.
-# About as many as one delivery brings is a good choice.
-IDS_PER_PART = Setting("spark.pushback.idsPerPart", 1_000_000)
+# The partitions of a new stream's state, which its checkpoint then keeps. 0 means one per core of the cluster.
+STATE_PARTITIONS = Setting("spark.pushback.statePartitions", 0)
+
+# The fewest consecutive flight ids that a new updatable table stores together. Raise it to about the size of a
+# usual delivery if the first one is much smaller.
+MIN_IDS_PER_PART = Setting("spark.pushback.minIdsPerPart", 1_000_000)

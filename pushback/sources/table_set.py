@@ -93,9 +93,13 @@ class TableSet:
             writer.mode("overwrite").parquet(files.join(self.root, name))
         return self._note_written(name, rows.schema, turns)
 
-    def start_over(self) -> None:
-        """Leave every table and fact so far out of the next commit."""
-        self._tables, self.facts = {}, {}
+    def start_over(self, source_version: str | None = None) -> None:
+        """Leave every table and fact so far out of the next commit, and note what the new ones are made from."""
+        self._tables, self.facts = {}, {"source_version": source_version}
+
+    @property
+    def source_version(self) -> str | None:
+        return self.facts.get("source_version")
 
     def commit(self) -> None:
         """Make everything written so far visible at once."""

@@ -19,7 +19,7 @@ from pushback.model.store import load_fixed_model
 from pushback.operators.cleaning import label_delayed
 from pushback.operators.feed import PRECEDENCE
 from pushback.sources.lake import Dataset, Lake
-from pushback.streaming.arrivals import Arrivals
+from pushback.streaming.arrivals import Arrivals, sized_state
 
 logger = logging.getLogger(__name__)
 
@@ -128,4 +128,5 @@ def start_alerts(lake: Lake, arrivals: Arrivals, rule: AlertRule = DEFAULT_RULE)
     if model.calibration is None:
         logger.warning("The saved model is not calibrated, so its expectations will be overconfident")
     alerts = airport_alerts(arrivals.read(lake.spark, "flight_feed"), model, rule)
-    return [arrivals.append_to(lake, ALERTS, alerts)]
+    with sized_state(lake.spark):
+        return [arrivals.append_to(lake, ALERTS, alerts)]

@@ -1,17 +1,22 @@
 """Where a stream's files arrive, and how a stream is started and awaited."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pushback.schema import TABLES, ddl
+from pushback.settings import STATE_PARTITIONS
 from pushback.sources.lake import Dataset, Lake
 
 # By default Spark ignores a file that is a week older than the newest one, and a moved file keeps its age.
 _NEVER_TOO_OLD = "36500d"
 _FAILURE_CHECK_SECONDS = 5
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# A cluster that is still starting reports fewer cores than it will have.
+_FEWEST_CORES = 8
 
 
 @dataclass(frozen=True)
@@ -53,6 +58,22 @@ class Arrivals:
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
+@contextmanager
+def sized_state(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Start stateful queries in this block to give their state a fitting number of partitions.
+
+    Spark takes that number from the shuffle setting, which is chosen for large batch jobs, and never merges
+    state partitions: each costs a task and a file in every batch, even if it is empty.
+    """
+    cores = max(spark.sparkContext.defaultParallelism, _FEWEST_CORES)
+    batch_partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or STATE_PARTITIONS.get(spark) or cores)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, batch_partitions)
+
+
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:

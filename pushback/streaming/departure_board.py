@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pushback.incremental.id_parts import flight_id_part
+from pushback.incremental.id_parts import update_by_flight_id
 from pushback.operators.cleaning import clean, label_delayed, with_scheduled_minute
 from pushback.operators.grouping import sum_by
 from pushback.sources.lake import Dataset, Lake
@@ -31,7 +31,7 @@ def _note_new_departures(tables: TableSet, departures: DataFrame) -> DataFrame:
         both = saved.withColumn("is_new", F.lit(False)).unionByName(departures.withColumn("is_new", F.lit(True)))
         return both.groupBy(*departures.columns).agg(F.bool_and("is_new").alias("is_new"))
 
-    return tables.update(_DEPARTURES, flight_id_part(tables), departures, merge).where("is_new")
+    return update_by_flight_id(tables, _DEPARTURES, departures, merge).where("is_new")
 
 
 def _add_to_periods(tables: TableSet, departures: DataFrame) -> None:

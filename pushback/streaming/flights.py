@@ -17,7 +17,7 @@ from pushback.operators.ordering import placed_top
 from pushback.operators.reports import BY_ROUTE, MONTHLY_SUMMARY, TOP_COUNT
 from pushback.sources.lake import Dataset, Lake
 from pushback.sources.scratch import materialized
-from pushback.streaming.arrivals import Arrivals
+from pushback.streaming.arrivals import Arrivals, sized_state
 
 MONTH_FOLDERS = Dataset("live", "flights_by_month", "parquet")
 SUMMARY = Dataset("live", "monthly_summary", "csv")
@@ -38,11 +38,12 @@ def start_monthly_summary(lake: Lake, arrivals: Arrivals) -> list[StreamingQuery
     """Replace the saved summary of each month's delays after every batch."""
 
     def save(totals: DataFrame) -> None:
-        # Twelve rows at most. In one partition they are sorted without a sampling pass over the batch.
-        lake.write(SUMMARY, MONTHLY_SUMMARY.from_totals(totals.repartition(1)))
+        lake.write(SUMMARY, MONTHLY_SUMMARY.from_totals(totals))
 
     totals = MONTHLY_SUMMARY.totals(with_month(_clean_flights(lake, arrivals)))
-    return [arrivals.for_each_batch(lake, SUMMARY, totals, save, mode="complete")]
+    # Each task passes on at most twelve sums, so one partition of state is plenty.
+    with sized_state(lake.spark, partitions=1):
+        return [arrivals.for_each_batch(lake, SUMMARY, totals, save, mode="complete")]
 
 
 def start_monthly_job(lake: Lake, arrivals: Arrivals) -> list[StreamingQuery]:
@@ -57,7 +58,8 @@ def start_top_routes(lake: Lake, arrivals: Arrivals) -> list[StreamingQuery]:
         lake.write(TOP_ROUTES, placed_top(BY_ROUTE.from_totals(totals), BY_ROUTE.order, TOP_COUNT))
 
     totals = BY_ROUTE.totals(_clean_flights(lake, arrivals))
-    return [arrivals.for_each_batch(lake, TOP_ROUTES, totals, save, mode="complete")]
+    with sized_state(lake.spark):
+        return [arrivals.for_each_batch(lake, TOP_ROUTES, totals, save, mode="complete")]
 
 
 def start_weight_refresh(lake: Lake, arrivals: Arrivals) -> list[StreamingQuery]:
@@ -68,4 +70,5 @@ def start_weight_refresh(lake: Lake, arrivals: Arrivals) -> list[StreamingQuery]
             save_model(lake, DelayModel(KeyTotals.measure(counts, FEATURES, list(DELAY_COUNTS))), LIVE_MODEL)
 
     finest = finest_totals(add_features(_clean_flights(lake, arrivals)), FEATURES, DELAY_COUNTS)
-    return [arrivals.for_each_batch(lake, LIVE_MODEL, finest, save, mode="complete")]
+    with sized_state(lake.spark):
+        return [arrivals.for_each_batch(lake, LIVE_MODEL, finest, save, mode="complete")]

@@ -9,6 +9,7 @@ from pushback.model.features import add_features
 from pushback.model.log_odds import Calibration, fit
 from pushback.model.store import save_model
 from pushback.operators.cleaning import clean
+from pushback.settings import STATE_PARTITIONS
 from pushback.streaming.alerts import ALERTS, airport_alerts, start_alerts
 from pushback.streaming.arrivals import Arrivals, wait_for
 from tests.rows import deliver, flights, messages, values
@@ -32,7 +33,7 @@ def report(flight_id, hour, **changes):
 
 
 def timeline(alerts):
-    hour = F.expr("unix_seconds(judged_at) div 3600 % 24")
+    hour = F.expr("unix_seconds(assessed_at) div 3600 % 24")
     return sorted(values(alerts.select(hour, "origin", "status", "delayed_flights")))
 
 
@@ -60,7 +61,7 @@ def test_repeats_and_reports_about_the_past_raise_nothing(spark, model):
 
 
 def test_the_stream_waits_for_stragglers_only_so_long(spark, lake, model, tmp_path, configure):
-    configure("spark.sql.shuffle.partitions", 2)
+    configure(STATE_PARTITIONS.key, 2)
     save_model(lake, model)
 
     def alerts_after(*reports):

@@ -4,8 +4,9 @@ from datetime import datetime, timezone
 
 import pytest
 
-from pushback.errors import IncompleteDatasetError, UntrainableError
+from pushback.errors import ChangedHistoryError, IncompleteDatasetError, UntrainableError
 from pushback.incremental import clean_layer, route_report, weights
+from pushback.incremental.history import History
 from pushback.model.log_odds import fit
 from pushback.model.store import load_model, save_model
 from pushback.model.training import make_examples
@@ -14,7 +15,8 @@ from pushback.operators.feed import loads_of_whole_days
 from pushback.operators.reports import BY_ROUTE
 from pushback.operators.splits import TRAIN, in_split
 from pushback.schema import FLIGHT_COLUMNS
-from pushback.settings import IDS_PER_PART
+from pushback.settings import MIN_IDS_PER_PART
+from pushback.sources.lake import CLEAN_FLIGHTS
 from pushback.sources.table_set import TableSet
 from tests.comparison import assert_same_rows
 from tests.rows import Stop, corrected, flights, messages, random_flights, random_messages, stop, values
@@ -25,12 +27,12 @@ FEED = random_messages(300, flight_ids=range(200, 400))
 
 @pytest.fixture(autouse=True)
 def several_parts(configure):
-    configure(IDS_PER_PART.key, 100)
+    configure(MIN_IDS_PER_PART.key, 100)
 
 
 @pytest.fixture
 def history(spark):
-    return clean(flights(spark, *HISTORY))
+    return History(clean(flights(spark, *HISTORY)))
 
 
 @pytest.fixture
@@ -57,7 +59,7 @@ def fit_on(clean_flights):
 
 
 def test_the_merged_layer_equals_cleaning_the_corrected_flights(lake, history, expected_flights, apply_feed):
-    clean_layer.start(lake, history)
+    clean_layer.start(lake, history.flights)
     apply_feed(lambda load: clean_layer.apply(lake, load))
     columns = ["flight_id", *FLIGHT_COLUMNS, "is_delayed", "delay_cause"]
     assert_same_rows(clean_layer.read(lake).select(columns), expected_flights.select(columns))
@@ -80,7 +82,7 @@ def test_the_updated_route_report_equals_a_fresh_one(lake, history, expected_fli
 
 
 def test_a_route_without_flights_leaves_the_report(spark, lake):
-    history = clean(flights(spark, {"flight_id": 1}, {"flight_id": 1}))
+    history = History(clean(flights(spark, {"flight_id": 1}, {"flight_id": 1})))
     route_report.start(lake, history)
     route_report.apply(lake, messages(spark, {"dest": "CCC", "dep_delay": 7}), history)
     route_report.apply(lake, messages(spark), history)
@@ -88,13 +90,13 @@ def test_a_route_without_flights_leaves_the_report(spark, lake):
 
 
 def test_the_updated_model_equals_a_fresh_fit(lake, history, expected_flights, apply_feed):
-    save_model(lake, fit_on(history))
+    save_model(lake, fit_on(history.flights))
     apply_feed(lambda load: weights.apply(lake, load, history))
     assert_same_rows(load_model(lake).weights(), fit_on(expected_flights).weights())
 
 
 def test_an_update_that_leaves_nothing_to_train_on_keeps_the_saved_model(spark, lake, history):
-    model = fit_on(history)
+    model = fit_on(history.flights)
     save_model(lake, model)
     with pytest.raises(UntrainableError):
         weights.apply(lake, messages(spark, *[{"withdrawn": True}] * 300), history)
@@ -108,6 +110,16 @@ def test_nothing_can_be_corrected_before_it_was_started(spark, lake, history):
         route_report.apply(lake, messages(spark, {}), history)
 
 
+def test_corrections_are_refused_once_the_clean_layer_has_been_replaced(spark, lake, history):
+    lake.write(CLEAN_FLIGHTS, history.flights)
+    route_report.start(lake, History.of(lake))
+    save_model(lake, fit_on(history.flights), fitted_on=lake.version(CLEAN_FLIGHTS))
+    lake.write(CLEAN_FLIGHTS, clean(flights(spark, {})))
+    for apply in (route_report.apply, weights.apply):
+        with pytest.raises(ChangedHistoryError):
+            apply(lake, messages(spark, {}), History.of(lake))
+
+
 def test_loads_are_whole_utc_days_in_any_session_time_zone(spark, configure):
     configure("spark.sql.session.timeZone", "Asia/Kolkata")
     moments = [(1, 0, 0), (1, 23, 59), (2, 0, 0), (3, 23, 59)]

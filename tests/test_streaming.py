@@ -1,5 +1,6 @@
 """Each stream ends where its batch counterpart does, also after a crash between saving and checkpointing."""
 
+import os
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -13,7 +14,7 @@ from pushback.model.metrics import confusion_matrix
 from pushback.model.store import load_model, save_model
 from pushback.operators import reports
 from pushback.operators.cleaning import clean, with_month
-from pushback.settings import IDS_PER_PART
+from pushback.settings import MIN_IDS_PER_PART, STATE_PARTITIONS
 from pushback.sources.lake import Lake
 from pushback.streaming import departure_board, feed, timetable
 from pushback.streaming import flights as flight_streams
@@ -27,8 +28,8 @@ FEED = random_messages(300, flight_ids=range(150))
 
 @pytest.fixture(autouse=True)
 def small_layout(configure):
-    configure(IDS_PER_PART.key, 100)
-    configure("spark.sql.shuffle.partitions", 2)
+    configure(MIN_IDS_PER_PART.key, 100)
+    configure(STATE_PARTITIONS.key, 2)
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +75,21 @@ def test_monthly_folders_and_summary(spark, lake, run_with_crash):
     assert_same_rows(lake.read(flight_streams.SUMMARY), reports.MONTHLY_SUMMARY.compute(expected))
 
 
+def test_state_is_sized_apart_from_the_sessions_shuffles(spark, lake, run_on, configure):
+    configure("spark.sql.shuffle.partitions", 5000)
+    run_on(flight_streams.start_top_routes, "flights", [{}])
+    assert len(list(Path(lake.root, "checkpoints").glob("*/state/0/[0-9]*"))) == STATE_PARTITIONS.get(spark)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
+def test_a_file_counts_however_old_it_is_when_it_arrives(spark, lake, run_on, tmp_path):
+    run_on(flight_streams.start_monthly_summary, "flights", [{}])
+    deliver(flights(spark, {}), tmp_path / "arrivals" / "restored")
+    os.utime(tmp_path / "arrivals" / "restored" / "delivery-0.parquet", (1e9, 1e9))
+    run_on(flight_streams.start_monthly_summary, "flights", [{}])
+    assert values(lake.read(flight_streams.SUMMARY), "total_flights") == [3]
+
+
 def test_a_failing_query_takes_its_partner_down(spark, lake, tmp_path, monkeypatch):
     deliver(flights(spark, {}), tmp_path / "arrivals")
     monkeypatch.setattr(Lake, "write", stop)
