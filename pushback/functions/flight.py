@@ -57,3 +57,12 @@ def has_clock_time() -> Column:
 def scheduled_minute() -> Column:
     """The scheduled departure in minutes since 1970-01-01 00:00, on the timetable's own clock."""
     return F.expr(f"unix_date(fl_date) * {MINUTES_PER_DAY}L + crs_dep_time div 100 * 60 + crs_dep_time % 100")
+
+
+def report_age(time_zone: str) -> Column:
+    """Whole minutes from a flight's actual departure to `received_at`; null without a real departure time.
+
+    `time_zone` is the zone of the timetable's dates and clock times.
+    """
+    received = f"floor(unix_seconds(from_utc_timestamp(received_at, {time_zone!r})) / 60)"
+    return F.when(has_clock_time(), F.expr(f"{received} - dep_delay") - scheduled_minute())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pushback.errors import ChangedHistoryError
+from pushback.operators.lookup import matching
 from pushback.sources.lake import CLEAN_FLIGHTS, Lake
 from pushback.sources.table_set import TableSet
 
@@ -30,4 +31,4 @@ class History:
     def rows_of(self, flight_ids: DataFrame) -> DataFrame:
         """All rows of the given flights. Their range of ids lets the scan skip the files of older flights."""
         lowest, highest = flight_ids.agg(F.min("flight_id"), F.max("flight_id")).first()
-        return self.flights.where(F.col("flight_id").between(lowest, highest)).join(flight_ids, "flight_id", "semi")
+        return matching(self.flights.where(F.col("flight_id").between(lowest, highest)), flight_ids)

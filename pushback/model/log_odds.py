@@ -126,6 +126,10 @@ class DelayModel:
         """Add the contributions, the `score` and `predicted_delay`."""
         return predict(self.score(flights), self.threshold)
 
+    def probability(self) -> Column:
+        """The chance that a scored flight is delayed; overconfident unless the model has been calibrated."""
+        return (self.calibration or Calibration()).probability()
+
     def count_alike(self, flights: DataFrame) -> DataFrame:
         """One row per label and combination of keys, with its number of `flights`.
 

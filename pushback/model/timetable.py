@@ -8,10 +8,13 @@ from pushback.functions.numeric import in_units
 from pushback.model.features import add_features
 from pushback.model.log_odds import DelayModel, contribution_column
 from pushback.model.ranking import SCORE_DECIMALS
+from pushback.operators.grouping import sum_by
 
 # Contributions are compared in steps of this size, and the first step counts as nothing.
 _NEGLIGIBLE = 1e-9
 
+_AIRPORT_DAY = ("origin", "fl_date")
+
 
 def predict_timetable(model: DelayModel, planned: DataFrame) -> DataFrame:
     """A score and a prediction for every entry, with the number of features that the model doesn't know."""
@@ -41,11 +44,17 @@ def watch_list(model: DelayModel, planned: DataFrame, count: int = 3) -> DataFra
 
     Spark applies the limit in each task before the shuffle, so a hub's day is never gathered whole.
     """
-    airport_day = ["origin", "fl_date"]
-    riskiest_first = Window.partitionBy(*airport_day).orderBy(in_units("score", SCORE_DECIMALS).desc(), "plan_id")
+    riskiest_first = Window.partitionBy(*_AIRPORT_DAY).orderBy(in_units("score", SCORE_DECIMALS).desc(), "plan_id")
     return (
-        model.score(add_features(planned.where(is_complete(airport_day))))
+        model.score(add_features(planned.where(is_complete(_AIRPORT_DAY))))
         .withColumn("place", F.row_number().over(riskiest_first))
         .where(f"place <= {count}")
-        .select(*airport_day, "place", "plan_id", "airline_code", "dest", "crs_dep_time", "score")
+        .select(*_AIRPORT_DAY, "place", "plan_id", "airline_code", "dest", "crs_dep_time", "score")
     )
+
+
+def expected_delays(model: DelayModel, planned: DataFrame) -> DataFrame:
+    """Per airport and day, the planned departures and how many of them a calibrated model expects to leave late."""
+    scored = model.score(add_features(planned.where(is_complete(_AIRPORT_DAY))))
+    measures = {"planned_flights": "1", "expected_delays": "chance"}
+    return sum_by(scored.withColumn("chance", model.probability()), _AIRPORT_DAY, measures)

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from pushback.model.calibration import fit_calibration
 from pushback.model.features import add_features
 from pushback.model.log_odds import DelayModel, fit, predict
 from pushback.model.thresholds import best_candidate, sweep_quantiles
@@ -30,6 +31,12 @@ def fit_and_tune(examples: DataFrame) -> DelayModel:
     return tune(model, sweep_quantiles(model.score(in_split(examples, VALIDATION))))
 
 
+def fit_and_calibrate(examples: DataFrame) -> DelayModel:
+    """A model for uses that need probabilities rather than decisions."""
+    model = fit(in_split(examples, TRAIN))
+    return replace(model, calibration=fit_calibration(model.score(in_split(examples, VALIDATION))))
+
+
 def score_held_out(model: DelayModel, examples: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The validation rows and the test rows with label, score and the `keep` columns, from one stored pass."""
     scored = model.score(in_split(examples, VALIDATION, TEST))

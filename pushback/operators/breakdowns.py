@@ -7,6 +7,7 @@ from pushback.functions.flight import largest_cause
 from pushback.functions.numeric import in_units, percentage, smoothed_mean
 from pushback.operators.cleaning import dated
 from pushback.operators.grouping import DELAY_COUNTS, sum_by, totals_by
+from pushback.operators.ordering import counted_percentiles
 from pushback.operators.reports import DELAY_TOTALS
 from pushback.schema import CAUSE_COLUMNS, NO_CAUSE, ROUTE
 
@@ -95,24 +96,8 @@ def rank_airlines_on_routes(flights: DataFrame, strength: float = 50) -> DataFra
     )
 
 
-def delay_percentiles(flights: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
-    """Nearest-rank percentiles of the departure delay per route and per departure airport.
-
-    Delays are whole minutes, so even the busiest airport shrinks to a few thousand counted values before
-    anything is sorted. That is cheaper than a sketch per route, and exact.
-    """
+def delay_percentiles(flights: DataFrame) -> DataFrame:
+    """The median, 90th and 99th percentile of the departure delay per route and per departure airport."""
     levels = {"route": ROUTE, "origin": ["origin"]}
-    histogram = totals_by(flights, levels, {"flights": "1"}, by=["dep_delay"]).withColumnRenamed("feature", "level")
-    group = Window.partitionBy("level", *ROUTE).orderBy("dep_delay")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    percentiles = (
-        F.expr(f"min(dep_delay) FILTER (WHERE 100 * so_far >= {percent} * total_flights) AS p{percent}")
-        for percent in percents
-    )
-    return (
-        histogram.withColumns(
-            {"so_far": F.sum("flights").over(group), "total_flights": F.sum("flights").over(whole_group)}
-        )
-        .groupBy("level", *ROUTE, "total_flights")
-        .agg(*percentiles)
-    )
+    counts = totals_by(flights, levels, {"flights": "1"}, by=["dep_delay"]).withColumnRenamed("feature", "level")
+    return counted_percentiles(counts, ["level", *ROUTE], "dep_delay", "flights")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pushback.functions.flight import is_complete
 from pushback.operators.grouping import sum_by
-from pushback.operators.lookup import matching, not_matching
+from pushback.operators.lookup import matching
 from pushback.operators.ordering import cut_into_ranges, one_task_per_range
 from pushback.sources.scratch import materialize
 
@@ -83,19 +83,13 @@ def knock_on_chains(flights: DataFrame, crowded_rows: int = 50_000) -> DataFrame
     """
     flights = flights.where(is_complete([*_AIRCRAFT_DAY, "crs_dep_time"]))
     per_day = {"flights": "1", "waiting": "int(delay_due_late_aircraft > 0)"}
-    days = materialize(
-        sum_by(flights, _AIRCRAFT_DAY, per_day).where(f"(waiting > 0 AND flights > 1) OR flights > {crowded_rows}")
-    )
-
-    def runs_of_ordinary_days(candidates: DataFrame) -> DataFrame:
-        return _join_runs(_single_flight_runs(matching(candidates, days.select(*_AIRCRAFT_DAY))), _AIRCRAFT_DAY)
-
+    days = materialize(sum_by(flights, _AIRCRAFT_DAY, per_day).where("waiting > 0 AND flights > 1"))
+    ordinary_days = days.where(f"flights <= {crowded_rows}").select(*_AIRCRAFT_DAY)
     crowded_days = days.where(f"flights > {crowded_rows}").select(*_AIRCRAFT_DAY)
-    if crowded_days.isEmpty():
-        runs = runs_of_ordinary_days(flights)
-    else:
-        crowded = _join_runs_of_crowded_days(_single_flight_runs(matching(flights, crowded_days)))
-        runs = runs_of_ordinary_days(not_matching(flights, crowded_days)).unionByName(crowded)
+
+    runs = _join_runs(_single_flight_runs(matching(flights, ordinary_days)), _AIRCRAFT_DAY)
+    if not crowded_days.isEmpty():
+        runs = runs.unionByName(_join_runs_of_crowded_days(_single_flight_runs(matching(flights, crowded_days))))
     return runs.where("later_flights > 0").selectExpr(
         "flight_id AS root_flight_id", "airline_code", "delay_cause AS root_cause", "later_flights", "knock_on_minutes"
     )

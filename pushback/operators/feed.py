@@ -5,6 +5,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pushback.functions.flight import report_age
+from pushback.operators.grouping import sum_by
+from pushback.operators.ordering import counted_percentiles
+
 # Of two messages about a flight, the one that is higher in these columns wins.
 PRECEDENCE = ("revision", "message_id")
 
@@ -29,6 +33,22 @@ def current_records(messages: DataFrame) -> DataFrame:
     return not_withdrawn(winning_messages(messages))
 
 
+def report_latency(messages: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """Per airline, how many minutes after a flight really left the feed first said so.
+
+    A flight counts once, with its quickest report. One that was moved to another airline counts for both.
+    """
+    first_reports = (
+        not_withdrawn(messages)
+        .withColumn("minutes", report_age(time_zone))
+        .where("minutes IS NOT NULL")
+        .groupBy("flight_id", "airline_code")
+        .agg(F.min("minutes").alias("minutes"))
+    )
+    counts = sum_by(first_reports, ["airline_code", "minutes"], {"flights": "1"})
+    return counted_percentiles(counts, ["airline_code"], "minutes", "flights")
+
+
 def loads_of_whole_days(messages: DataFrame, loads: int) -> Iterator[DataFrame]:
     """Cut a backlog into at most `loads` loads of whole UTC days of `received_at`, oldest first."""
     day = f"floor(unix_seconds(received_at) / {_SECONDS_PER_DAY})"

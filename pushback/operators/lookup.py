@@ -12,6 +12,7 @@ from pushback.sources.scratch import materialize
 
 # What a row costs in a broadcast hash table beyond its own values.
 _ROW_OVERHEAD_BYTES = 48
+_SALTS = 8
 
 
 def _row_bytes(table: DataFrame) -> str:
@@ -27,8 +28,17 @@ def _fits_broadcast(table: DataFrame) -> bool:
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, is_small: bool) -> DataFrame:
-    """A small table is broadcast. For a large one, adaptive execution splits the partitions of hot keys."""
-    return rows.join(F.broadcast(table) if is_small else table.hint("merge"), list(keys), how)
+    """A small table is broadcast. A large one is copied once per salt, so that no task gets all rows of a hot key.
+
+    The salt also keeps later steps from building on the join's partitioning, which would stop adaptive execution
+    from splitting what is still too large. It comes from the row's partition, so it spreads exact copies too, and
+    a retried task gives its rows the same salt again.
+    """
+    if is_small:
+        return rows.join(F.broadcast(table), list(keys), how)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -65,6 +65,24 @@ def running_totals(
     )
 
 
+def counted_percentiles(
+    counts: DataFrame, by: Sequence[str], value: str, count: str, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
+    """Per group, `total_<count>` and the nearest-rank percentiles `p<percent>`, from a `count` per distinct `value`.
+
+    For whole minutes, even the busiest group has only thousands of distinct values. Counting them is then cheaper
+    than a sketch per group, and exact.
+    """
+    ascending = Window.partitionBy(*by).orderBy(value)
+    whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = f"total_{count}"
+    percentiles = (
+        F.expr(f"min({value}) FILTER (WHERE 100 * so_far >= {percent} * {total}) AS p{percent}") for percent in percents
+    )
+    with_totals = counts.withColumns({"so_far": F.sum(count).over(ascending), total: F.sum(count).over(whole_group)})
+    return with_totals.groupBy(*by, total).agg(*percentiles)
+
+
 def sliding_sum(column: str, ordered: WindowSpec, first: int, last: int) -> Column:
     """The sum over rows whose order value is `first` to `last` away from this row's; 0 if there are none.
 

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pushback.functions.flight import has_clock_time, is_complete
+from pushback.functions.numeric import percentage
+from pushback.operators.cleaning import label_delayed
+from pushback.operators.grouping import sum_by
 from pushback.operators.lookup import lookup, matching
 from pushback.operators.splits import SPLITS, keyed_split
 from pushback.schema import CAUSE_COLUMNS, FLIGHT_COLUMNS, REQUIRED_COLUMNS
@@ -43,6 +46,26 @@ def dropped_flights(flights: DataFrame) -> DataFrame:
     )
 
 
+def disruption_rates(flights: DataFrame) -> DataFrame:
+    """Each airline's delay rate among clean flights, beside its rate of delayed, cancelled or diverted ones among all.
+
+    Cleaning drops cancellations, so an airline that cancels instead of leaving late looks punctual in the reports.
+    """
+    measures = {
+        "scheduled_flights": "1",
+        "clean_flights": "int(is_clean)",
+        "delayed_flights": "if(is_clean, is_delayed, 0)",
+        "disrupted_flights": "if(is_delayed = 1 OR cancelled OR diverted, 1, 0)",
+    }
+    marked = label_delayed(flights.where("airline_code IS NOT NULL")).withColumn("is_clean", is_complete())
+    return sum_by(marked, ["airline_code"], measures).withColumns(
+        {
+            "delay_rate": percentage("delayed_flights", "clean_flights"),
+            "disruption_rate": percentage("disrupted_flights", "scheduled_flights"),
+        }
+    )
+
+
 def rule_violations(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """Each `flight_id` once per `rule` that it breaks. A missing value breaks no rule by itself."""
     registers = {

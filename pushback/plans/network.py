@@ -85,10 +85,9 @@ def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROUTE_DELAY_PERCENTILES_SQL = f"""
 WITH {sql.CLEAN}
-SELECT if(dest IS NULL, 'origin', 'route') AS level, origin, dest, n AS total_flights,
-       delays[(50 * n + 99) // 100] AS p50, delays[(90 * n + 99) // 100] AS p90, delays[(99 * n + 99) // 100] AS p99
-FROM (SELECT origin, dest, count(*) AS n, list_sort(list(dep_delay)) AS delays
-      FROM clean GROUP BY GROUPING SETS ((origin, dest), (origin)))"""
+SELECT if(dest IS NULL, 'origin', 'route') AS level, origin, dest, count(*) AS total_flights,
+       {sql.percentiles("dep_delay")}
+FROM clean GROUP BY GROUPING SETS ((origin, dest), (origin))"""
 
 
 def route_trailing_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Audits of the raw flights."""
+"""Audits of the raw flights and of the status feed."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pushback.operators import quality
+from pushback.operators import feed, quality
 from pushback.plans import shared_sql as sql
 from pushback.schema import FLIGHT_COLUMNS
 from pushback.sources.tables import read_table
@@ -38,6 +38,22 @@ SELECT airline_code,
 FROM flights WHERE missing != '' GROUP BY 1, 2"""
 
 
+def airline_disruption_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's delay rate, and what it becomes when cancelled and diverted flights count against it too."""
+    return quality.disruption_rates(read_table(spark, data_dir, "flights"))
+
+
+AIRLINE_DISRUPTION_RATES_SQL = f"""
+WITH {sql.CLEAN}
+SELECT airline_code, scheduled_flights, coalesce(n, 0) AS clean_flights, coalesce(d, 0) AS delayed_flights,
+       disrupted_flights, 100 * d / n AS delay_rate, 100 * disrupted_flights / scheduled_flights AS disruption_rate
+FROM (SELECT airline_code, count(*) AS scheduled_flights,
+             count(*) FILTER (dep_delay > 15 OR cancelled OR diverted) AS disrupted_flights
+      FROM flights WHERE airline_code IS NOT NULL GROUP BY 1)
+LEFT JOIN (SELECT airline_code, count(*) AS n, sum(is_delayed)::BIGINT AS d FROM clean GROUP BY 1)
+USING (airline_code)"""
+
+
 def flight_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights with impossible values or unknown codes, which cleaning lets through."""
     return quality.rule_violations(*(read_table(spark, data_dir, name) for name in ("flights", "airlines", "airports")))
@@ -84,3 +100,16 @@ RAW_COLUMN_PROFILE_SQL = " UNION ALL ".join(
     FROM flights GROUP BY 1"""
     for name, kind in FLIGHT_COLUMNS.items()
 )
+
+
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each airline takes to report a departure, which tells how long the live alerts should wait."""
+    return feed.report_latency(read_table(spark, data_dir, "flight_feed"))
+
+
+FEED_LATENCY_SQL = f"""
+WITH first_reports AS (
+    SELECT airline_code, min(floor(epoch(received_at) / 60) - epoch({sql.SCHEDULED_AT}) / 60 - dep_delay) AS minutes
+    FROM flight_feed WHERE withdrawn IS NOT TRUE AND dep_delay IS NOT NULL AND {sql.HAS_SCHEDULE}
+    GROUP BY flight_id, airline_code)
+SELECT airline_code, count(*) AS total_flights, {sql.percentiles("minutes")} FROM first_reports GROUP BY 1"""

@@ -26,6 +26,10 @@ def ratio(numerator: str, denominator: str) -> str:
     return f"coalesce(({numerator}) / nullif({denominator}, 0), 0)"
 
 
+def percentiles(value: str) -> str:
+    return ", ".join(f"list_sort(list({value}))[({p} * count(*) + 99) // 100] AS p{p}" for p in (50, 90, 99))
+
+
 MEAN_DEP = two_decimals("avg(dep_delay)")
 MEAN_ARR = two_decimals("avg(arr_delay)")
 DELAY_RATE = two_decimals("sum(is_delayed) / count(*) * 100")

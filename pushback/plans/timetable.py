@@ -8,7 +8,7 @@ from pushback.model.features import FEATURES, add_features
 from pushback.model.key_statistics import key_coverage
 from pushback.model.log_odds import fit
 from pushback.model.store import save_model
-from pushback.model.training import fit_and_tune
+from pushback.model.training import fit_and_calibrate, fit_and_tune
 from pushback.plans import shared_sql as sql
 from pushback.plans.inputs import read_examples, read_train
 from pushback.sources.lake import Lake
@@ -55,6 +55,12 @@ SELECT origin, fl_date,
 FROM planned WHERE origin IS NOT NULL AND fl_date IS NOT NULL QUALIFY place <= 3"""
 
 
+def expected_daily_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many late departures each airport should plan for on each day of the timetable."""
+    model = fit_and_calibrate(read_examples(spark, data_dir))
+    return timetable.expected_delays(model, read_table(spark, data_dir, "planned_flights"))
+
+
 def unseen_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, how much of the timetable the model has never or barely seen."""
     return key_coverage(read_train(spark, data_dir), add_features(read_table(spark, data_dir, "planned_flights")))

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pushback.functions.flight import has_clock_time, scheduled_minute
+from pushback.functions.flight import report_age
 from pushback.model.features import add_features
-from pushback.model.log_odds import Calibration, DelayModel
+from pushback.model.log_odds import DelayModel
 from pushback.model.store import load_fixed_model
 from pushback.operators.cleaning import label_delayed
 from pushback.operators.feed import PRECEDENCE
@@ -53,14 +53,12 @@ DEFAULT_RULE = AlertRule()
 
 def _reports(messages: DataFrame, model: DelayModel, rule: AlertRule) -> DataFrame:
     """Each message as a `report`. One that says nothing about a recent departure has no airport."""
-    local_time = f"unix_seconds(from_utc_timestamp(received_at, {rule.time_zone!r})) / 60"
-    age = F.expr(f"{local_time} - dep_delay") - scheduled_minute()
-    is_live = F.expr("withdrawn IS NOT TRUE") & has_clock_time() & (F.abs(age) <= rule.report_age_minutes)
+    is_live = F.expr("withdrawn IS NOT TRUE") & (F.abs(report_age(rule.time_zone)) <= rule.report_age_minutes)
     report = F.struct(
         *PRECEDENCE,
         F.when(is_live, F.col("origin")).alias("origin"),
         "is_delayed",
-        (model.calibration or Calibration()).probability().alias("chance"),
+        model.probability().alias("chance"),
     )
     scored = model.score(add_features(label_delayed(messages)))
     return scored.select("flight_id", "received_at", report.alias("report"))

@@ -1,6 +1,8 @@
+import math
+import random
 from dataclasses import replace
 from datetime import date, datetime, timezone
-from itertools import count
+from itertools import count, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pushback.operators.cleaning import clean
 from pushback.settings import STATE_PARTITIONS
 from pushback.streaming.alerts import ALERTS, airport_alerts, start_alerts
 from pushback.streaming.arrivals import Arrivals, wait_for
-from tests.rows import deliver, flights, messages, values
+from tests.rows import corrected, deliver, flights, messages, values
 
 _message_ids = count(1)
 
@@ -60,6 +62,36 @@ def test_repeats_and_reports_about_the_past_raise_nothing(spark, model):
     assert airport_alerts(messages(spark, *one_flight, *history), model).isEmpty()
 
 
+def test_a_busy_feed_gives_the_alerts_of_an_hour_by_hour_loop(spark, model):
+    draw = random.Random(7)
+    feed = [
+        report(
+            draw.randrange(150),
+            draw.randrange(18),
+            revision=draw.randint(1, 3),
+            origin=draw.choice(["AAA", "AAA", "SLOW", "NEW", None]),
+            dep_delay=draw.choice([0, 0, 15, 25, None]),
+            withdrawn=draw.random() < 0.1,
+        )
+        for _ in range(400)
+    ]
+    chances = {"AAA": 10.5 / 101, "SLOW": 90.5 / 101, "NEW": 0.5}
+    expected, on_alert = [], set()
+    for hour, (origin, chance) in product(range(24), chances.items()):
+        records = corrected([], [message for message in feed if hour - 3 <= message["received_at"].hour < hour])
+        delays = [row["dep_delay"] > 15 for row in records if row["origin"] == origin and row["dep_delay"] is not None]
+        excess, spread = sum(delays) - chance * len(delays), math.sqrt(chance * (1 - chance) * len(delays))
+        if sum(delays) >= 2 and excess >= 2.5 * spread:
+            expected.append((hour, origin, "ongoing" if origin in on_alert else "raised", sum(delays)))
+            on_alert.add(origin)
+        elif origin in on_alert:
+            expected.append((hour, origin, "cleared", sum(delays)))
+            on_alert.remove(origin)
+
+    assert {status for _, _, status, _ in expected} == {"raised", "ongoing", "cleared"}
+    assert timeline(airport_alerts(messages(spark, *feed, *feed[:30]), model)) == sorted(expected)
+
+
 def test_the_stream_waits_for_stragglers_only_so_long(spark, lake, model, tmp_path, configure):
     configure(STATE_PARTITIONS.key, 2)
     save_model(lake, model)

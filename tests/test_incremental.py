@@ -11,7 +11,7 @@ from pushback.model.log_odds import fit
 from pushback.model.store import load_model, save_model
 from pushback.model.training import make_examples
 from pushback.operators.cleaning import clean
-from pushback.operators.feed import loads_of_whole_days
+from pushback.operators.feed import loads_of_whole_days, report_latency
 from pushback.operators.reports import BY_ROUTE
 from pushback.operators.splits import TRAIN, in_split
 from pushback.schema import FLIGHT_COLUMNS
@@ -120,6 +120,12 @@ def test_corrections_are_refused_once_the_clean_layer_has_been_replaced(spark, l
             apply(lake, messages(spark, {}), History.of(lake))
 
 
+def test_latency_is_measured_on_the_timetables_clock_from_each_flights_quickest_report(spark):
+    evening = datetime(2024, 3, 1, 20, tzinfo=timezone.utc)
+    feed = messages(spark, {"dep_delay": 10}, {"flight_id": 1, "received_at": evening}, {"crs_dep_time": 975})
+    assert values(report_latency(feed, "Europe/Berlin")) == [("A1", 1, 230.0, 230.0, 230.0)]
+
+
 def test_loads_are_whole_utc_days_in_any_session_time_zone(spark, configure):
     configure("spark.sql.session.timeZone", "Asia/Kolkata")
     moments = [(1, 0, 0), (1, 23, 59), (2, 0, 0), (3, 23, 59)]

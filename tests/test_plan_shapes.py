@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from pushback.plans import reports, timetable, training
 from pushback.settings import BROADCAST_BYTES
 from pushback.sources.scratch import materialize
 from pushback.sources.tables import read_table
+from tests.rows import values
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -40,15 +42,26 @@ def test_top_rows_per_group_are_cut_down_before_the_shuffle(spark, data_dir):
         assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan_of(frame))
 
 
-def test_a_large_lookup_table_is_not_broadcast_and_hot_keys_are_split(spark, configure):
+@pytest.fixture
+def hot_key_join(spark, configure) -> DataFrame:
+    """A lookup in a table too large to broadcast, by rows of which a third have one key."""
     configure(BROADCAST_BYTES.key, 1000)
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    configure("spark.sql.shuffle.partitions", 50)
+    configure("spark.sql.shuffle.partitions", 400)
     table = materialize(spark.range(1000).selectExpr("id AS key", "2 * id AS twice"))
-    rows = spark.range(0, 60_000, 1, 8).withColumn("key", F.expr("if(id % 3 = 0, 7, id % 1000)"))
+    rows = spark.range(0, 600_000, 1, 32).withColumn("key", F.expr("if(id % 3 = 0, 7, id % 1000)"))
+    return lookup(rows, table, ["key"])
+
 
-    joined = lookup(rows, table, ["key"])
+def test_a_large_lookup_table_is_not_broadcast_and_hot_keys_are_salted(hot_key_join, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    per_task = values(hot_key_join.where("twice = 2 * key").groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 600_000 and max(per_task) < 60_000
+    assert "Broadcast" not in plan_of(hot_key_join)
 
-    assert [row.twice == 2 * row.key for row in joined.collect()] == [True] * 60_000
-    assert "SortMergeJoin(skew=true)" in plan_of(joined) and "Broadcast" not in plan_of(joined)
+
+def test_hot_keys_are_split_further_even_if_the_next_step_groups_by_them(hot_key_join, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    grouped = hot_key_join.groupBy("key", "twice").max("id")
+    assert [row.twice == 2 * row.key for row in grouped.collect()] == [True] * 1000
+    assert "SortMergeJoin(skew=true)" in plan_of(grouped)
