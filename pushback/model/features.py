@@ -1,9 +1,12 @@
 """The model's features, all known as soon as a flight is in the timetable."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pushback.functions.flight import departure_hour, distance_bucket
+from pushback.operators.grouping import Groupings, key_columns, sum_by
 
 # The twelve features and the columns that make up their keys, in the order that a score adds them.
 FEATURES = {
@@ -32,3 +35,12 @@ def add_features(flights: DataFrame) -> DataFrame:
             "dist_bucket": distance_bucket("distance"),
         }
     )
+
+
+def count_alike(flights: DataFrame, features: Groupings = FEATURES, by: Sequence[str] = ()) -> DataFrame:
+    """One row per label and combination of keys, with its number of `flights`.
+
+    A model can't tell such flights apart. Evaluations work on these rows, and so grow with the route network
+    instead of with the history.
+    """
+    return sum_by(flights, [*by, *key_columns(features), "is_delayed"], {"flights": "1"})

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pushback.functions.numeric import logit
-from pushback.model.features import FEATURES
+from pushback.model.features import FEATURES, count_alike
 from pushback.model.log_odds import STRENGTH, contribution_column, key_weight, summed_contributions
 from pushback.model.ranking import ranking_quality
 from pushback.operators.cleaning import dated
@@ -43,9 +43,10 @@ def _evaluate_periods(
     )
     models = KeyTotals.measure(training_counts.join(priors, period), features, by=[period])
     contribution = key_weight(F.col("prior_rate"), strength) - F.col("prior_lo")
-    scored = models.attach(flights.join(priors, period), contribution, contribution_column("{}"))
+    held_out = count_alike(flights, features, by=[period]).join(priors, period)
+    scored = models.attach(held_out, contribution, contribution_column("{}"))
     scored = scored.withColumn("score", summed_contributions("prior_lo", features))
-    quality = ranking_quality(scored, [period]).join(priors, period)
+    quality = ranking_quality(scored, [period], flights="flights").join(priors, period)
     return quality.selectExpr(period, "train_rows", "flights AS held_out_rows", "auc", "log_loss")
 
 

@@ -1,10 +1,13 @@
 """Groups of routes whose delay risk has a similar shape over the year."""
 
+import json
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pushback.functions.numeric import smoothed_mean
 from pushback.model.log_odds import STRENGTH
 from pushback.operators.cleaning import with_month
 from pushback.operators.grouping import DELAY_COUNTS, sum_by
@@ -13,9 +16,6 @@ from pushback.sources.scratch import materialize, materialized
 
 Centres = list[list[float]]
 
-_RATES = [f"rate_{month}" for month in range(1, 13)]
-_PROFILE = f"array({', '.join(_RATES)})"
-
 # The grouping is settled when at most this share of the routes would still change groups.
 _STRAY_SHARE = 0.005
 # A mean of equal profiles can differ from them in the last bits, but by far less than this.
@@ -23,35 +23,35 @@ _SAME_PROFILE = 1e-12
 
 
 def route_profiles(flights: DataFrame, strength: float = STRENGTH) -> DataFrame:
-    """Each route's `total_flights` and its smoothed delay rate in each month, as a stored table."""
+    """Each route's `total_flights` and its `profile` of twelve smoothed monthly delay rates, as a stored table."""
     with materialized(sum_by(with_month(flights), [*ROUTE, "month"], DELAY_COUNTS)) as months:
         overall = months.selectExpr("coalesce(sum(delayed_flights) / sum(flights), 0D)").first()[0]
-        smoothed = f"(delayed_flights + {strength * overall!r}D) / (flights + {float(strength)!r}D)"
-        rates = (
-            F.expr(f"coalesce(max({smoothed}) FILTER (WHERE month = {month}), {overall!r}D) AS {rate}")
-            for month, rate in enumerate(_RATES, start=1)
+        rates = ", ".join(f"coalesce(max(rate) FILTER (WHERE month = {month}), {overall!r}D)" for month in range(1, 13))
+        return materialize(
+            months.withColumn("rate", smoothed_mean("delayed_flights", "flights", overall, strength))
+            .groupBy(*ROUTE)
+            .agg(F.sum("flights").alias("total_flights"), F.expr(f"array({rates}) AS profile"))
         )
-        return materialize(months.groupBy(*ROUTE).agg(F.sum("flights").alias("total_flights"), *rates))
 
 
 def _with_distances(profiles: DataFrame, centres: Centres) -> DataFrame:
     """Add `distances` to all centres and the position, from 1, of the `nearest`."""
+    all_centres = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
 
-    def distance(centre: list[float]) -> str:
-        gaps = (f"({rate} - {value!r}D)" for rate, value in zip(_RATES, centre))
-        return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
+    def distance(centre: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda rate, mean: (rate - mean) ** 2)
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
-    distances = F.expr(f"array({', '.join(map(distance, centres))})::array<double>")
     nearest = F.expr("int(array_position(distances, array_min(distances)))")
-    return profiles.withColumn("distances", distances).withColumn("nearest", nearest)
+    return profiles.withColumn("distances", F.transform(all_centres, distance)).withColumn("nearest", nearest)
 
 
 def _k_means_centres(profiles: DataFrame, groups: int, seed: int) -> Centres:
     """MLlib fails if it finds fewer starting centres than groups, so it gets a seeding step for each."""
-    distinct = [profile for (profile,) in profiles.selectExpr(_PROFILE).distinct().take(groups + 1)]
+    distinct = [profile for (profile,) in profiles.select("profile").distinct().take(groups + 1)]
     if len(distinct) <= groups:
         return distinct
-    vectors = profiles.select(array_to_vector(F.expr(_PROFILE)).alias("features"))
+    vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
     k_means = KMeans(k=groups, seed=seed, initSteps=groups, maxIter=100)
     return [centre.tolist() for centre in k_means.fit(vectors).clusterCenters()]
 
@@ -62,7 +62,7 @@ def settle_groups(profiles: DataFrame, centres: Centres, groups: int) -> DataFra
     It holds when nearly every route is nearest to the mean of its own group, and there are `groups` groups
     or no group has two different profiles. Groups are numbered from the lowest to the highest risk.
     """
-    mean_profile = F.expr(f"array({', '.join(f'avg({rate})' for rate in _RATES)})")
+    mean_profile = F.array(*(F.expr(f"avg(profile[{month}])") for month in range(12)))
     while True:
         grouped = _with_distances(profiles, centres).withColumnRenamed("nearest", "centre")
         means = sorted(grouped.groupBy("centre").agg(mean_profile).collect(), key=lambda row: (sum(row[1]), row[1]))
@@ -76,7 +76,7 @@ def settle_groups(profiles: DataFrame, centres: Centres, groups: int) -> DataFra
         unsettled, has_mixed_group, farthest = measured.selectExpr(
             f"count_if(nearest != cluster) > {_STRAY_SHARE} * count(*)",
             f"max(centre_distance) > {_SAME_PROFILE}",
-            f"max_by({_PROFILE}, centre_distance)",
+            "max_by(profile, centre_distance)",
         ).first()
         if has_mixed_group and len(centres) < groups:
             centres.append(farthest)

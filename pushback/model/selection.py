@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pushback.functions.numeric import in_units, log_loss
+from pushback.model.features import count_alike
 from pushback.model.log_odds import DelayModel, contribution_column, key_weight
 from pushback.model.ranking import ranking_quality
 from pushback.model.regression import LinearFit, with_trial_value
@@ -29,7 +30,7 @@ def ablate_features(model: DelayModel, validation: DataFrame) -> DataFrame:
     """The quality of the full model (`left_out` is 'none') and of the model without each feature."""
     removed = ", ".join(["0D", *(f"coalesce({contribution_column(name)}, 0D)" for name in model.features)])
     scored = (
-        model.score(model.count_alike(validation))
+        model.score(count_alike(validation, model.features))
         .selectExpr("flights", "is_delayed", "score", f"posexplode(array({removed})) AS (variant, removed)")
         .withColumn("score", F.expr("score - removed"))
     )
@@ -42,7 +43,7 @@ def search_strengths(model: DelayModel, validation: DataFrame, strengths: Sequen
     contributions = F.array(*(key_weight(prior.rate, strength) - prior.log_odds for strength in strengths))
     terms = [f"coalesce({contribution_column(name)}[variant], 0D)" for name in model.features]
     scored = (
-        model.counts.attach(model.count_alike(validation), contributions, contribution_column("{}"))
+        model.counts.attach(count_alike(validation, model.features), contributions, contribution_column("{}"))
         .withColumn("variant", F.expr(f"explode(sequence(0, {len(strengths) - 1}))"))
         .withColumn("score", F.expr(" + ".join([f"{prior.log_odds!r}D", *terms])))
     )
@@ -81,6 +82,6 @@ def select_features(model: DelayModel, validation: DataFrame, least_gain: float
             loss, options = losses(rows, chosen)
             yield len(chosen), chosen[-1], loss
 
-    counted = model.regression_inputs(model.count_alike(validation))
+    counted = model.regression_inputs(count_alike(validation, model.features))
     with materialized(counted.select("flights", "is_delayed", *inputs.values())) as stored:
         return literal_table(validation.sparkSession, search(stored), "step int, feature string, log_loss double")

@@ -71,12 +71,14 @@ class KeyTotals:
 
     @classmethod
     def compute(cls, rows: DataFrame, groupings: Groupings, measures: Measures) -> "KeyTotals":
+        """Sum the measures per key, and store and measure the result."""
         return cls.measure(materialize(totals_by(rows, groupings, measures)), groupings, list(measures))
 
     @classmethod
     def measure(
         cls, stored: DataFrame, groupings: Groupings, measures: Sequence[str] = (), by: Sequence[str] = ()
     ) -> "KeyTotals":
+        """Measure totals that are stored already. Every grouping covers all rows, so any gives the grand totals."""
         sums = {"bytes": _row_bytes(stored), **{name: name for name in measures}}
         per_grouping = sum_by(stored, ["feature"], sums).collect()
         sizes = dict.fromkeys(groupings, 0) | {row.feature: row.bytes for row in per_grouping}

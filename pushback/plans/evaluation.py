@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pushback.model import key_statistics, metrics, ranking, refitting
-from pushback.model.features import add_features
+from pushback.model.features import add_features, count_alike
 from pushback.model.training import predict_test_rows
 from pushback.operators.splits import SPLITS, TEST
 from pushback.plans import shared_sql as sql
-from pushback.plans.inputs import read_clean, read_examples, read_scored
+from pushback.plans.inputs import model_and_rows, read_clean, read_examples, read_scored
 
 
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,8 @@ FROM points"""
 
 def roc_auc_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Threshold-free quality on training, validation and test rows side by side, which exposes overfitting."""
-    return ranking.ranking_quality(read_scored(spark, data_dir, *SPLITS), ["split"])
+    model, examples = model_and_rows(spark, data_dir, *SPLITS)
+    return ranking.ranking_quality(model.score(count_alike(examples, by=["split"])), ["split"], flights="flights")
 
 
 ROC_AUC_BY_SPLIT_SQL = f"WITH {sql.MODEL} {sql.ranking_quality('scores', 'split')}"
