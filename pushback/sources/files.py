@@ -2,6 +2,7 @@
 
 import json
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -44,14 +45,12 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-class OwnFolder:
-    """A folder that this application creates, and removes at the end of a `with` block or else when it ends."""
+class TemporaryFolder:
+    """A new folder with a unique name, removed at the end of a `with` block or else when the application ends."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._file_system, self._hadoop_path = _locate(spark, path)
-        if self._file_system.exists(self._hadoop_path):
-            raise FileExistsError(path)
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = join(parent, f"pushback-{uuid4().hex}")
+        self._file_system, self._hadoop_path = _locate(spark, self.path)
         self._file_system.mkdirs(self._hadoop_path)
         self._file_system.deleteOnExit(self._hadoop_path)
 

@@ -3,7 +3,6 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession) -> files.OwnFolder:
+def new_folder(spark: SparkSession) -> files.TemporaryFolder:
     """An empty shared folder that lasts no longer than the application."""
-    return files.OwnFolder(spark, files.join(shared_folder(spark), f"pushback-{uuid4().hex}"))
+    return files.TemporaryFolder(spark, shared_folder(spark))
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:

@@ -66,12 +66,15 @@ def sized_state(spark: SparkSession, partitions: int | None = None) -> Iterator[
     state partitions: each costs a task and a file in every batch, even if it is empty.
     """
     cores = max(spark.sparkContext.defaultParallelism, _FEWEST_CORES)
-    batch_partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
+    batch_partitions = spark.conf.get(_SHUFFLE_PARTITIONS, None)
     spark.conf.set(_SHUFFLE_PARTITIONS, partitions or STATE_PARTITIONS.get(spark) or cores)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, batch_partitions)
+        if batch_partitions is None:
+            spark.conf.unset(_SHUFFLE_PARTITIONS)
+        else:
+            spark.conf.set(_SHUFFLE_PARTITIONS, batch_partitions)
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

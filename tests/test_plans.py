@@ -1,7 +1,9 @@
 """Every ready-made query against the SQL that states its result."""
 
 import importlib
-import pkgutil
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from pkgutil import iter_modules
 
 import pytest
 
@@ -9,17 +11,30 @@ from pushback import plans
 from tests.comparison import assert_same_rows, run_sql
 
 
-def queries_with_sql():
-    for found in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{found.name}")
-        for name, sql in vars(module).items():
-            if name.endswith("_SQL"):
-                query = getattr(module, name.removesuffix("_SQL").lower())
-                yield pytest.param(query, sql, id=query.__name__)
+def _queries_with_sql() -> dict[Callable, str]:
+    modules = (importlib.import_module(f"{plans.__name__}.{found.name}") for found in iter_modules(plans.__path__))
+    return {
+        getattr(module, name.removesuffix("_SQL").lower()): sql
+        for module in modules
+        for name, sql in vars(module).items()
+        if name.endswith("_SQL")
+    }
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    expected = run_sql(sql, data_dir)
+SQL = _queries_with_sql()
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run a few at a time: on small tables, one query leaves most cores idle."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {query: pool.submit(lambda query: query(spark, data_dir).toArrow(), query) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", SQL)
+def test_query_matches_its_sql(results, data_dir, query):
+    expected = run_sql(SQL[query], data_dir)
     assert len(expected) > 0
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(results[query].result(), expected)

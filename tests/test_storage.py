@@ -83,9 +83,12 @@ def test_intermediate_tables_live_in_the_shared_folder_and_are_removed(spark):
     assert not folder.exists()
 
 
-def test_a_folder_that_exists_is_never_taken_over(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        files.OwnFolder(spark, str(tmp_path))
+def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
+    (tmp_path / "kept").touch()
+    with pytest.raises(Stop), files.TemporaryFolder(spark, str(tmp_path)) as folder:
+        Path(folder, "scrap").touch()
+        stop()
+    assert [path.name for path in tmp_path.iterdir()] == ["kept"]
 
 
 def test_a_cluster_must_name_its_shared_folder():
