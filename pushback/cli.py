@@ -44,6 +44,7 @@ STREAMS = {
     "warnings": timetable.start_warnings,
 }
 
+_FORMATS = ("parquet", "csv")
 _ROWS_SHOWN = 50
 
 
@@ -134,8 +135,9 @@ def _update_model(lake: Lake, args: Namespace):
 
 
 def _stream(lake: Lake, args: Namespace):
-    """Run a streaming job over a folder of arriving Parquet files."""
-    wait_for(STREAMS[args.stream](lake, Arrivals(args.arrivals, args.files_per_batch, args.poll_interval)))
+    """Run a streaming job over a folder of arriving files."""
+    arrivals = Arrivals(args.arrivals, args.files_per_batch, args.poll_interval, args.arrivals_format)
+    wait_for(STREAMS[args.stream](lake, arrivals))
 
 
 _ARGUMENTS = {
@@ -153,6 +155,7 @@ _ARGUMENTS = {
     "--calibrate": {"action": "store_true", "help": "also fit probabilities, which the alerts need"},
     "--start": {"action": "store_true", "help": "begin anew from the clean layer first"},
     "--promote": {"action": "store_true", "help": "afterwards replace the clean layer with the result"},
+    "--arrivals-format": {"choices": _FORMATS, "default": "parquet", "help": "of the arriving files"},
     "--files-per-batch": {"type": int, "help": "the most files that one batch takes"},
     "--poll-interval": {"help": "keep running and look for files this often, such as '1 minute'"},
 }
@@ -171,7 +174,7 @@ _LAKE_COMMANDS = {
     "merge": (_merge, ["load", "--start", "--promote"]),
     "update-routes": (_update_routes, ["load", "--start"]),
     "update-model": (_update_model, ["load"]),
-    "stream": (_stream, ["stream", "arrivals", "--files-per-batch", "--poll-interval"]),
+    "stream": (_stream, ["stream", "arrivals", "--arrivals-format", "--files-per-batch", "--poll-interval"]),
 }
 
 
@@ -192,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("lake", help="the root of the lake")
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
-        command.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="for detail rows")
+        command.add_argument("--format", choices=_FORMATS, default="parquet", help="for detail rows")
 
     query = commands.add_parser("query", help="Run a ready-made query over a folder of input tables.")
     query.add_argument("query", type=_named_query, help="its module and name, such as reports.top_routes")

@@ -19,7 +19,8 @@ Centres = list[list[float]]
 # The grouping is settled when at most this share of the routes would still change groups.
 _STRAY_SHARE = 0.005
 # A mean of equal profiles can differ from them in the last bits, but by far less than this.
-_SAME_PROFILE = 1e-12
+_SAME_PROFILE = 1e-9
+_MAX_STEPS = 300
 
 
 def route_profiles(flights: DataFrame, strength: float = STRENGTH) -> DataFrame:
@@ -62,12 +63,12 @@ def settle_groups(profiles: DataFrame, centres: Centres, groups: int) -> DataFra
     It holds when nearly every route is nearest to the mean of its own group, and there are `groups` groups
     or no group has two different profiles. Groups are numbered from the lowest to the highest risk.
     """
-    mean_profile = F.array(*(F.expr(f"avg(profile[{month}])") for month in range(12)))
-    while True:
+    mean_profile = F.array(*(F.expr(f"avg(profile[{month}])") for month in range(12))).alias("mean")
+    for _ in range(_MAX_STEPS):
         grouped = _with_distances(profiles, centres).withColumnRenamed("nearest", "centre")
-        means = sorted(grouped.groupBy("centre").agg(mean_profile).collect(), key=lambda row: (sum(row[1]), row[1]))
-        by_risk = ", ".join(str(centre) for centre, _ in means)
-        centres = [mean for _, mean in means]
+        means = sorted(grouped.groupBy("centre").agg(mean_profile).collect(), key=lambda row: (sum(row.mean), row.mean))
+        by_risk = ", ".join(str(row.centre) for row in means)
+        centres = [row.mean for row in means]
         measured = (
             _with_distances(grouped, centres)
             .withColumn("cluster", F.expr(f"int(array_position(array({by_risk})::array<int>, centre))"))
@@ -82,6 +83,7 @@ def settle_groups(profiles: DataFrame, centres: Centres, groups: int) -> DataFra
             centres.append(farthest)
         elif not (unsettled and has_mixed_group):
             return measured.select(*ROUTE, "total_flights", "cluster", "centre_distance")
+    raise ArithmeticError(f"The groups did not settle in {_MAX_STEPS} steps")
 
 
 def cluster_routes(flights: DataFrame, groups: int = 6, seed: int = 42) -> DataFrame:

@@ -20,6 +20,7 @@ from pushback.functions.csv_text import (
     without_byte_order_mark,
 )
 from pushback.operators.lookup import lookup
+from pushback.parallel import spread_if_small
 from pushback.schema import FLIGHT_COLUMNS
 from pushback.sources.scratch import materialize
 
@@ -62,7 +63,8 @@ class CsvLines:
     @classmethod
     def split(cls, lines: DataFrame) -> "CsvLines":
         headers = materialize(_usable_headers(lines))
-        data_lines = _with_field_count(lookup(lines.where("line_no != 1"), headers, ["file_id"]), "line")
+        data_lines = spread_if_small(lines.where("line_no != 1"), "file_id", "line_no")
+        data_lines = _with_field_count(lookup(data_lines, headers, ["file_id"]), "line")
         return cls(headers, data_lines.withColumn("reason", F.expr(_REASON)))
 
     def _records(self) -> DataFrame:

@@ -1,15 +1,18 @@
-"""Submit independent Spark actions side by side."""
+"""Keeping the cluster busy when the work is small."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# By default Spark gives a reading task no less than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def map_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
@@ -21,3 +24,10 @@ def map_together(
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in running]
+
+
+def spread_if_small(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Before costly work per row, shuffle an input that is too small to be read by every core. A larger one stays."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores, *unique_key) if size < cores * _SMALLEST_SPLIT_BYTES else rows

@@ -72,6 +72,8 @@ class Lake:
 
     def write_partitions(self, dataset: Dataset, rows: DataFrame, column: str) -> None:
         """Replace the folder of each value of `column` that occurs in `rows`, and no other."""
+        if self.version(dataset) and self._saved_as(dataset)[1] != self._options(dataset):
+            raise ValueError(f"The folders that stay under {self.path(dataset)} are in another format")
         with self._replacing(dataset, rows):
             writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
             writer.save(self.path(dataset), mode="overwrite", **self._options(dataset))

@@ -3,12 +3,14 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pushback.schema import TABLES, ddl
 from pushback.settings import STATE_PARTITIONS
+from pushback.sources.csv_files import CSV_OPTIONS
 from pushback.sources.lake import Dataset, Lake
 
 # By default Spark ignores a file that is a week older than the newest one, and a moved file keeps its age.
@@ -18,10 +20,12 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # A cluster that is still starting reports fewer cores than it will have.
 _FEWEST_CORES = 8
 
+_changing_partitions = RLock()
+
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A folder in which, or in whose subfolders, complete Parquet files appear.
+    """A folder in which, or in whose subfolders, complete files appear.
 
     With a `poll_interval` such as "1 minute" a job runs until it is stopped. Without, it handles what has
     arrived and ends, which suits a schedule.
@@ -30,13 +34,16 @@ class Arrivals:
     folder: str
     files_per_batch: int | None = None
     poll_interval: str | None = None
+    file_format: str = "parquet"
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The files as a stream with the declared schema of an input table."""
+        """The files as a stream with the declared schema of an input table. A CSV header must match it."""
         reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFileAge", _NEVER_TOO_OLD)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder, recursiveFileLookup=True)
+        if self.file_format == "csv":
+            reader = reader.options(**CSV_OPTIONS, enforceSchema=False)
+        return reader.load(self.folder, self.file_format, recursiveFileLookup=True)
 
     def append_to(self, lake: Lake, output: Dataset, stream: DataFrame, *folders: str) -> StreamingQuery:
         """Add the stream's rows to a dataset exactly once, in a folder per value of the `folders` columns."""
@@ -66,15 +73,16 @@ def sized_state(spark: SparkSession, partitions: int | None = None) -> Iterator[
     state partitions: each costs a task and a file in every batch, even if it is empty.
     """
     cores = max(spark.sparkContext.defaultParallelism, _FEWEST_CORES)
-    batch_partitions = spark.conf.get(_SHUFFLE_PARTITIONS, None)
-    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or STATE_PARTITIONS.get(spark) or cores)
-    try:
-        yield
-    finally:
-        if batch_partitions is None:
-            spark.conf.unset(_SHUFFLE_PARTITIONS)
-        else:
-            spark.conf.set(_SHUFFLE_PARTITIONS, batch_partitions)
+    with _changing_partitions:
+        batch_partitions = spark.conf.get(_SHUFFLE_PARTITIONS, None)
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or STATE_PARTITIONS.get(spark) or cores)
+        try:
+            yield
+        finally:
+            if batch_partitions is None:
+                spark.conf.unset(_SHUFFLE_PARTITIONS)
+            else:
+                spark.conf.set(_SHUFFLE_PARTITIONS, batch_partitions)
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

@@ -1,12 +1,16 @@
+from uuid import uuid4
+
 import pytest
 
 from pushback.cli import main
 from pushback.incremental.route_report import ROUTE_REPORT
 from pushback.jobs import archive
+from pushback.operators.cleaning import clean
 from pushback.sources.csv_files import CSV_OPTIONS
+from pushback.sources.database import Database
 from pushback.sources.lake import CLEAN_FLIGHTS
 from pushback.streaming.flights import TOP_ROUTES
-from tests.rows import deliver, flights, messages, values
+from tests.rows import deliver, flights, messages, random_flights, random_messages, table, values
 
 
 def test_raw_files_are_cleaned_corrected_and_archived(spark, lake, tmp_path, capsys):
@@ -25,10 +29,30 @@ def test_raw_files_are_cleaned_corrected_and_archived(spark, lake, tmp_path, cap
     assert values(archive.read_archive(lake, archive.LEDGER), "incomplete", "loaded") == [(1, 1)]
 
 
-def test_a_stream_catches_up_and_ends(spark, lake, tmp_path):
-    deliver(flights(spark, {}), tmp_path / "arrivals")
-    main(["stream", lake.root, "top-routes", str(tmp_path / "arrivals")])
-    assert values(lake.read(TOP_ROUTES)) == [(1, "AAA", "BBB", 0.0, 1)]
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_stream_catches_up_and_ends(spark, lake, tmp_path, file_format):
+    arrivals = str(tmp_path / "arrivals")
+    flights(spark, {"dest": "BBB "}).write.options(**CSV_OPTIONS).save(arrivals, file_format)
+    main(["stream", lake.root, "top-routes", arrivals, "--arrivals-format", file_format])
+    assert values(lake.read(TOP_ROUTES)) == [(1, "AAA", "BBB ", 0.0, 1)]
+
+
+def test_the_commands_that_build_on_the_clean_layer(spark, lake, tmp_path, capsys):
+    lake.write(CLEAN_FLIGHTS, clean(flights(spark, *random_flights(300))))
+    deliver(messages(spark, *random_messages(20, flight_ids=range(290, 310))), tmp_path / "load")
+    deliver(table(spark, "planned_flights", [{}]), tmp_path / "timetable")
+    database = f"test_{uuid4().hex}"
+    for command, *arguments, shown in [
+        ("monthly", "total_flights"),
+        ("model", "--calibrate", "balanced_accuracy"),
+        ("update-model", str(tmp_path / "load"), ""),
+        ("score", str(tmp_path / "timetable"), "predicted_delay"),
+        ("challenge", "stacked"),
+        ("publish", Database.in_memory(spark, database).url, "delay_rate"),
+        ("catalog", database, "--location", str(tmp_path / "serving"), "delay_rate"),
+    ]:
+        main([command, lake.root, *arguments])
+        assert shown in capsys.readouterr().out
 
 
 def test_a_query_is_found_by_name(spark, data_dir, tmp_path, capsys):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pushback.operators.feed import winning_messages
 from pushback.operators.lookup import lookup
+from pushback.parallel import spread_if_small
 from pushback.plans import reports, timetable, training
 from pushback.settings import BROADCAST_BYTES
 from pushback.sources.scratch import materialize
@@ -42,6 +43,11 @@ def test_top_rows_per_group_are_cut_down_before_the_shuffle(spark, data_dir):
         assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan_of(frame))
 
 
+def test_only_a_small_input_is_shuffled_to_occupy_the_cores(spark):
+    assert "Exchange" in plan_of(spread_if_small(spark.range(1000), "id"))
+    assert "Exchange" not in plan_of(spread_if_small(spark.range(10**12), "id"))
+
+
 @pytest.fixture
 def hot_key_join(spark, configure) -> DataFrame:
     """A lookup in a table too large to broadcast, by rows of which a third have one key."""

@@ -37,6 +37,13 @@ def test_a_missing_or_half_replaced_dataset_is_refused(spark, lake, monkeypatch)
         lake.read(CLEAN_FLIGHTS)
 
 
+def test_the_folders_of_one_dataset_cannot_get_different_formats(spark, lake):
+    lake.write_partitions(CLEAN_FLIGHTS, flights(spark, {}), "fl_number")
+    with pytest.raises(ValueError, match="another format"):
+        replace(lake, detail_format="csv").write_partitions(CLEAN_FLIGHTS, flights(spark, {}), "fl_number")
+    assert lake.read(CLEAN_FLIGHTS).count() == 1
+
+
 def add_ids(tables: TableSet, *ids: int) -> None:
     arriving = tables.spark.range(1000).where(F.col("id").isin(list(ids)))
     tables.update("ids", part_number(F.expr("id div 10")), arriving, arriving.unionByName)
@@ -91,6 +98,14 @@ def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["kept"]
 
 
+def test_a_single_machine_without_a_shared_folder_gets_a_temporary_one():
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert scratch.shared_folder(session) == scratch.shared_folder(session) == folders[1]
+    assert Path(folders[1]).is_dir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
