@@ -1,4 +1,8 @@
-"""Column expressions, all built from Spark's own functions."""
+"""Column expressions, all built from Spark's own functions.
+
+Throughout the library, longer expressions are written as SQL text. It reads like the formula, and reaches the JVM
+in one call where the Column API needs several per operator.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -40,6 +40,7 @@ class Prior:
         return 0 < self.delayed_flights < self.flights
 
     def require_both_classes(self) -> None:
+        """Raise `UntrainableError` if the log-odds would not be finite."""
         if not self.has_both_classes:
             raise UntrainableError(
                 "Training needs both delayed and on-time flights, "
@@ -64,6 +65,7 @@ class Calibration:
     intercept: float = 0.0
 
     def probability(self) -> Column:
+        """The chance of a delay, from the column `score`."""
         return sigmoid(linear(self.intercept, {"score": self.slope}))
 
 
@@ -73,6 +75,7 @@ def key_weight(prior_rate: Column | float, strength: float = STRENGTH) -> Column
 
 
 def contribution_column(feature: str) -> str:
+    """The name of the column that holds what a feature adds to the score."""
     return f"from_{feature}"
 
 

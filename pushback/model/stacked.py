@@ -52,6 +52,7 @@ class StackedClassifier:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "StackedClassifier":
+        """Learn from split flights. If the validation rows lack a class, every flight gets the prior."""
         encoder = fit(in_split(examples, TRAIN), STACKED_FEATURES)
         combination = fit_feature_trust(encoder, _distinct_validation_flights(examples))
         return cls(encoder, combination or LinearFit(encoder.prior.log_odds, {}))
@@ -82,6 +83,7 @@ class MinutesForecaster:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "MinutesForecaster":
+        """Learn from split flights. Without validation rows, every flight gets the overall mean."""
         measures = {"flights": "1", "minutes": "dep_delay"}
         totals = KeyTotals.compute(in_split(examples, TRAIN), STACKED_FEATURES, measures)
         if not totals.grand_totals["flights"]:

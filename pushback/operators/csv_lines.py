@@ -62,6 +62,7 @@ class CsvLines:
 
     @classmethod
     def split(cls, lines: DataFrame) -> "CsvLines":
+        """Read and store the files' headers, and check every other line against its own."""
         headers = materialize(_usable_headers(lines))
         data_lines = spread_if_small(lines.where("line_no != 1"), "file_id", "line_no")
         data_lines = _with_field_count(lookup(data_lines, headers, ["file_id"]), "line")

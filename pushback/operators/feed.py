@@ -25,6 +25,7 @@ def winning_messages(messages: DataFrame) -> DataFrame:
 
 
 def not_withdrawn(messages: DataFrame) -> DataFrame:
+    """The messages that carry a record; a null flag withdraws nothing."""
     return messages.where("withdrawn IS NOT TRUE")
 
 

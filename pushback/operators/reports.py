@@ -53,10 +53,12 @@ class Report:
         return sum_by(flights, self.keys, self.measures)
 
     def from_totals(self, totals: DataFrame) -> DataFrame:
+        """The sorted report, from sums per key however they were gathered."""
         rows = totals.select(*self.keys, *(figure(kind).alias(name) for name, kind in self.figures.items()))
         return rows.orderBy(*self.order) if self.limit is None else top(rows, self.order, self.limit)
 
     def compute(self, flights: DataFrame) -> DataFrame:
+        """The sorted report of the flights."""
         return self.from_totals(self.totals(flights))
 
 

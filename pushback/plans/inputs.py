@@ -11,14 +11,17 @@ from pushback.sources.tables import read_table
 
 
 def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete flights with their label and cause."""
     return clean(read_table(spark, data_dir, "flights"))
 
 
 def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean flights with their features and split."""
     return make_examples(read_clean(spark, data_dir))
 
 
 def read_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean flights of the training split, with their features."""
     return in_split(read_examples(spark, data_dir), TRAIN)
 
 

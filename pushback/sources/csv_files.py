@@ -33,7 +33,7 @@ def _typed_by_name(header_name: str) -> Column:
 
 
 def read_raw_flights(spark: SparkSession, path: str, infer_extra_types: bool = False) -> DataFrame:
-    """Read CSV files that share one header, typing the flight columns and `flight_id` by name.
+    """Read all CSV files under `path`, which share one header, typing the flight columns and `flight_id` by name.
 
     Known columns match in any case and order, and get lower-case names. A value that isn't of its column's
     type becomes null. Other columns pass through as text, unless `infer_extra_types` spends a second scan
@@ -41,7 +41,8 @@ def read_raw_flights(spark: SparkSession, path: str, infer_extra_types: bool = F
     """
 
     def read(infer_types: bool) -> DataFrame:
-        return spark.read.options(**CSV_OPTIONS).csv(path, enforceSchema=False, inferSchema=infer_types)
+        reader = spark.read.options(**CSV_OPTIONS)
+        return reader.csv(path, enforceSchema=False, inferSchema=infer_types, recursiveFileLookup=True)
 
     text = read(infer_types=False)
     present = {name.lower() for name in text.columns}

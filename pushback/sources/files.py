@@ -23,6 +23,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Create or replace a small JSON file."""
     file_system, hadoop_path = _locate(spark, path)
     stream = file_system.create(hadoop_path, True)
     try:

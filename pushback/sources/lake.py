@@ -49,6 +49,7 @@ class Lake:
         return cls(spark, new_folder(spark).path)
 
     def path(self, dataset: Dataset, *names: str) -> str:
+        """The dataset's folder, or a path inside it."""
         return files.join(self.root, dataset.layer, dataset.name, *names)
 
     def version(self, dataset: Dataset) -> str | None:

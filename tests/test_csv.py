@@ -94,6 +94,13 @@ def test_raw_flights_are_typed_by_name_and_keep_their_other_columns(spark, tmp_p
     ]
 
 
+def test_raw_files_in_subfolders_are_not_overlooked(spark, tmp_path):
+    (tmp_path / "2023").mkdir()
+    for name in ("latest.csv", "2023/january.csv"):
+        (tmp_path / name).write_text(f"{HEADER}\n2023-01-01,A1,AAA,BBB,900,0,0,500,,,,,\n")
+    assert values(read_raw_flights(spark, str(tmp_path)), "origin") == ["AAA", "AAA"]
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "raw.csv").write_text(HEADER.replace("ARR_DELAY,", "") + "\n")
     with pytest.raises(MissingColumnsError, match="arr_delay"):

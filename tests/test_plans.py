@@ -3,12 +3,14 @@
 import importlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pkgutil import iter_modules
 
 import pytest
 
 from pushback import plans
 from tests.comparison import assert_same_rows, run_sql
+from tests.rows import csv_lines, deliver, flights, messages, random_flights, random_messages, table
 
 
 def _queries_with_sql() -> dict[Callable, str]:
@@ -25,16 +27,44 @@ SQL = _queries_with_sql()
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """Tables full of nulls, copies and extreme values. The codes and the damaged lines are made up for the test."""
+    codes = ["a,b", '"', "#1", " ", "\\", "null", "é", "😀", "\uffff", "007", "airline_code"]
+    extremes = [
+        *({"airline_code": code, "origin": code, "dest": code, "dep_delay": 5000} for code in codes),
+        *({"fl_date": day} for day in (date(1582, 10, 10), date(1969, 12, 31), date(9999, 12, 30))),
+        *({"crs_dep_time": time} for time in (-(2**31), -100, 2**31 - 1)),
+    ]
+    history = random_flights(1500) + [{"flight_id": -number, **row} for number, row in enumerate(extremes)]
+    export = ['fl_date,"ORIGIN",dep_delay', '2021-02-30,"A,""B""", 7 ', "", 'a,"b', "2021-01-01,NA,NaN", "1,2"]
+    tables = {
+        "flights": flights(spark, *history, *[history[7]] * 500),
+        "flight_feed": messages(spark, *random_messages(400, flight_ids=range(1400, 1600))),
+        "planned_flights": table(spark, "planned_flights", [*random_flights(200, seed=9), *extremes, {"dest": "NEW"}]),
+        "flight_csv_lines": csv_lines(spark, {1: export, 2: export[:1], 3: export[2:]}),
+        "airports": table(spark, "airports", [{"airport_code": "AAA", "region_name": "Bay"}, {"airport_code": "BBB"}]),
+        "airlines": table(spark, "airlines", [{"airline_name": "First, Ltd."}, {"airline_code": "NA"}]),
+    }
+    folder = tmp_path_factory.mktemp("awkward")
+    for name, rows in tables.items():
+        deliver(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
     """The selected queries, run a few at a time: on small tables, one query leaves most cores idle."""
-    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    runs = [(case["query"], request.getfixturevalue(case["tables"])) for case in selected]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        yield {query: pool.submit(lambda query: query(spark, data_dir).toArrow(), query) for query in selected}
+        yield {run: pool.submit(lambda query, folder: query(spark, folder).toArrow(), *run) for run in runs}
         pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 @pytest.mark.parametrize("query", SQL)
-def test_query_matches_its_sql(results, data_dir, query):
-    expected = run_sql(SQL[query], data_dir)
+def test_query_matches_its_sql(request, results, query, tables):
+    folder = request.getfixturevalue(tables)
+    expected = run_sql(SQL[query], folder)
     assert len(expected) > 0
-    assert_same_rows(results[query].result(), expected)
+    assert_same_rows(results[query, folder].result(), expected)
