@@ -2,22 +2,34 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pushback.operators.grouping import Groupings, Measures, sum_by, totals_by
-from pushback.settings import BROADCAST_BYTES
+from pushback.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from pushback.sources.scratch import materialize
 
 # What a row costs in a broadcast hash table beyond its own values.
 _ROW_OVERHEAD_BYTES = 48
-_SALTS = 8
+# Hot keys are found in a sample that holds about this many rows of a key that is just hot.
+_SAMPLED_ROWS_OF_HOT_KEY = 50
+_MAX_HOT_KEYS = 1000
+_MAX_SALTS = 1000
+# Tables with a row per category, not per flight, are small enough to be copied for all their keys.
+_CATEGORY_SALTS = 8
+
+
+def unused_name() -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    return f"_{uuid4().hex}"
 
 
 def _row_bytes(table: DataFrame) -> str:
     """A SQL estimate of a row's size in memory: a slot per column, plus the content of text and arrays."""
-    varying = [f"string({name})" for name, kind in table.dtypes if kind == "string" or "<" in kind]
+    varying = [f"string({name})" for name, kind in table.dtypes if kind in ("string", "binary") or "<" in kind]
     content = f"octet_length(concat_ws('', {', '.join(varying)}))" if varying else "0"
     return f"{_ROW_OVERHEAD_BYTES + 8 * len(table.columns)} + 2L * {content}"
 
@@ -27,36 +39,54 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return size <= BROADCAST_BYTES.get(table.sparkSession)
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, is_small: bool) -> DataFrame:
-    """A small table is broadcast. A large one is copied once per salt, so that no task gets all rows of a hot key.
+def _hot_keys(rows: DataFrame, keys: Sequence[str], salts: str) -> DataFrame:
+    """The most frequent keys that have too many rows for one task, with the number of tasks each needs as `salts`."""
+    limit = HOT_KEY_ROWS.get(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / limit)
+    tasks = F.least(F.ceil(F.count("*") / (fraction * limit)), F.lit(_MAX_SALTS)).cast("int")
+    counted = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(tasks.alias(salts))
+    return materialize(counted.where(F.col(salts) > 1).orderBy(F.desc(salts)).limit(_MAX_HOT_KEYS))
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salts: str) -> DataFrame:
+    """Join by shuffle, spreading each key over as many tasks as the column `salts` of both sides says (null: one).
 
     The salt also keeps later steps from building on the join's partitioning, which would stop adaptive execution
     from splitting what is still too large. It comes from the row's partition, so it spreads exact copies too, and
     a retried task gives its rows the same salt again.
     """
-    if is_small:
+    count = F.coalesce(salts, F.lit(1))
+    salted = rows.withColumn(salts, F.spark_partition_id() % count)
+    copies = table.withColumn(salts, F.explode(F.sequence(F.lit(0), count - 1)))
+    return salted.join(copies.hint("merge"), [*keys, salts], how).drop(salts)
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A small table is broadcast. A large one is shuffled, and only its rows for hot keys are copied."""
+    if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salts = unused_name()
+    hot = F.broadcast(_hot_keys(rows, keys, salts))
+    return _salted_join(rows.join(hot, list(keys), "left"), table.join(hot, list(keys), "left"), keys, how, salts)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of `table`, which has one row per key, to `rows`. Null keys match nothing.
 
-    The table is read once to measure it, so it should be a stored one.
+    With `how="inner"`, rows without a match are left out. The table is read once to measure it, so it should be a
+    stored one.
     """
-    return _join(rows, table, keys, "left", _fits_broadcast(table))
+    return _join(rows, table, keys, how)
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with a row of `keys`, a stored table, in all its columns."""
-    return _join(rows, keys, keys.columns, "semi", _fits_broadcast(keys))
+    return _join(rows, keys, keys.columns, "semi")
 
 
 def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `matching` leaves out."""
-    return _join(rows, keys, keys.columns, "anti", _fits_broadcast(keys))
+    return _join(rows, keys, keys.columns, "anti")
 
 
 @dataclass(frozen=True)
@@ -91,10 +121,21 @@ class KeyTotals:
         `column` is the pattern for their names, with `{}` for the grouping. The value is null for a key that
         is unknown or partly null. No row is lost or multiplied, and `rows` may be a stream.
         """
-        limit = BROADCAST_BYTES.get(rows.sparkSession)
+        broadcast = self._smallest_within(BROADCAST_BYTES.get(rows.sparkSession))
         valued = self.table.withColumn("value", value)
         for name, keys in self.groupings.items():
             keys = [*self.by, *keys]
             table = valued.where(f"feature = {name!r}").selectExpr(*keys, f"value AS {column.format(name)}")
-            rows = _join(rows, table, keys, "left", self.sizes[name] <= limit)
+            if name in broadcast:
+                rows = rows.join(F.broadcast(table), keys, "left")
+            else:
+                salts = unused_name()
+                sides = (side.withColumn(salts, F.lit(_CATEGORY_SALTS)) for side in (rows, table))
+                rows = _salted_join(*sides, keys, "left", salts)
         return rows
+
+    def _smallest_within(self, budget: int) -> set[str]:
+        """As many groupings as fit the budget together."""
+        names = sorted(self.groupings, key=self.sizes.get)
+        totals = accumulate(self.sizes[name] for name in names)
+        return {name for name, total in zip(names, totals) if total <= budget}

@@ -16,9 +16,12 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Lookup tables measured above this many bytes are joined by shuffle instead of broadcast.
+# The most bytes that a lookup broadcasts; all tables of a model share them. What doesn't fit is joined by shuffle.
 BROADCAST_BYTES = Setting("spark.pushback.broadcastBytes", 128 * 1024 * 1024)
 
+# In a lookup by shuffle, a key with more rows than this is spread over several tasks.
+HOT_KEY_ROWS = Setting("spark.pushback.hotKeyRows", 100_000)
+
 # The partitions of a new stream's state, which its checkpoint then keeps. 0 means one per core of the cluster.
 STATE_PARTITIONS = Setting("spark.pushback.statePartitions", 0)
 

@@ -22,16 +22,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create or replace a small JSON file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     file_system, hadoop_path = _locate(spark, path)
     stream = file_system.create(hadoop_path, True)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a JSON file, or None if the file is missing or its writer was cut off."""
     file_system, hadoop_path = _locate(spark, path)

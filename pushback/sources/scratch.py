@@ -1,8 +1,8 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,8 @@ from pushback.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -42,3 +44,10 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for a table that is not needed after the block."""
     with new_folder(rows.sparkSession) as folder:
         yield _store(rows, folder)
+
+
+@contextmanager
+def workspace() -> Iterator[Store]:
+    """Gives a function like `materialize`, whose tables are all removed at the end of the block."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(materialized(rows))
