@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pushback.llm.arrays import offsets_of
+from pushback.llm.arrays import offsets_of, ranges
 from pushback.llm.words import NON_SPACE, Words, byte_class
 
 CLEAN, ABSTAIN, JUNK = 1, 0, -1
@@ -62,10 +62,11 @@ def stop_word_share(words: Words) -> np.ndarray:
 
 
 def echo_share(words: Words) -> np.ndarray:
-    """Words that equal the word two places before, as in stuffed keywords and lists with separators."""
-    echoes = np.zeros(len(words.hashes) + 2, bool)
-    echoes[2:-2] = words.hashes[2:] == words.hashes[:-2]
-    echoes[words.first] = echoes[words.first + 1] = False
+    """Words that equal one of the two words before, as in stuffed keywords and lists with separators."""
+    places = ranges(np.zeros_like(words.counts), words.counts)
+    echoes = np.zeros(len(places), bool)
+    for gap in (1, 2):
+        echoes[gap:] |= (words.hashes[gap:] == words.hashes[:-gap]) & (places[gap:] >= gap)
     return _per_word(words, echoes)
 
 

@@ -19,7 +19,7 @@ _WORDS = """
     response config build update report account service page table stream order result window manager factory der die
     und mit les des pour dans que los para con
 """.split()
-_SECRET_NAMES = ("pwd", "db_pass", "passphrase", "password", "private_key", "accessKey", "auth", "client_secret", "token")
+_SECRET_NAMES = "pwd db_pass passphrase password private_key accessKey auth client_secret token".split()
 _PLACEHOLDERS = ("changeme", "<your-key-here>", "${API_TOKEN}", "xxxxxxxxxxxx", "********", "example", "REDACTED")
 _DIGEST_NAMES = ("commit ", "revision ", "checksum: ", "etag: ", "build ", "request_id=", "version ", "order no. ")
 

@@ -99,7 +99,7 @@ class Search:
                 self._explore(child, active, np.maximum.reduce([gaps, child.low - distances, distances - child.high]))
 
     def _scan(self, leaf: _Node, active: np.ndarray) -> None:
-        """A matrix product picks the contenders. They are scored again one by one, so that equal vectors tie exactly."""
+        """A matrix product picks the contenders. Each is then scored by itself, so that equal vectors tie."""
         ids, vectors = self._tree.ids[leaf.start : leaf.end], self._tree.vectors[leaf.start : leaf.end]
         queries = self._queries[active]
         is_other = self._query_ids[active, None] != ids

@@ -90,7 +90,8 @@ def rule_spans(text: str | None) -> list[tuple[str, int, int]]:
     """The matches of the fixed secret rules."""
     text = text or ""
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span()) for match in re.finditer(assignment, text.translate(_LOWER)) if len(match[2]) >= 8]
+    assignments = re.finditer(assignment, text.translate(_LOWER))
+    spans = [("assign", *match.span()) for match in assignments if len(match[2]) >= 8]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])

@@ -41,7 +41,8 @@ def test_hits_are_the_plain_ones_in_one_part_or_several(spark, configure, monkey
     monkeypatch.setattr(decontamination, "_SMALLEST_PART_BYTES", 1)
     draw = random.Random(0)
     items = [(number, prose(1 + number, number)) for number in range(30)]
-    items += [(29, TWELVE), (30, items[20][1]), (None, "no id here"), (31, None), (32, " .. "), (33, "la " * 12), items[5]]
+    items += [items[5], (29, TWELVE), (30, items[20][1]), (None, "no id here")]
+    items += [(31, None), (32, " .. "), (33, "la " * 12)]
     passages = [text for _, text in items if text]
     texts = [" ".join(passage[draw.choice([0, 0, 9]) :] for passage in draw.sample(passages, 3)) for _ in range(60)]
     texts += [*ODD_TEXTS, texts[0], "la " * 40, f"{prose(30_000, 99)} {TWELVE}"]

@@ -29,7 +29,7 @@ def test_every_standard_wording_is_found_and_told_from_its_relatives(spark):
 
 def test_altered_templates_match_exactly_if_enough_shingles_are_contained(spark):
     draw = random.Random(0)
-    templates = [(f"L{length}", "text", " ".join(invented_words(length, length))) for length in (7, 12, 34, 35, 66, 200)]
+    templates = [(f"L{size}", "text", " ".join(invented_words(size, size))) for size in (7, 12, 34, 35, 66, 200)]
     texts = []
     for number in range(120):
         words = templates[number % len(templates)][2].split()

@@ -85,7 +85,7 @@ def test_components_are_joined_across_tasks(spark):
 
 def test_null_and_repeated_ids(spark):
     one, other, third = (prose(100, seed) for seed in range(3))
-    rows = [(None, one), (5, one), (5, one), (6, one + " End"), (None, other), (None, other), (6, third), (7, ""), (7, "")]
+    rows = [(None, one), (5, one), (5, one), (6, one + " End"), (6, third), *[(None, other), (7, "")] * 2]
     docs = documents(spark, rows)
     found = Counter((row.doc_id, row.component_id, row.kept) for row in find_near_duplicates(docs).collect())
     assert found == {

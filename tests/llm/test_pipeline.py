@@ -11,7 +11,8 @@ FOOTER, QUESTION = "Share this page with a friend.", prose(25, 5000)
 
 
 def corpus(spark, rows):
-    return literal_table(spark, [(doc_id, text, "en", None, len(text or "")) for doc_id, text in rows], SCHEMA).coalesce(2)
+    whole_rows = [(doc_id, text, "en", None, len(text or "")) for doc_id, text in rows]
+    return literal_table(spark, whole_rows, SCHEMA).coalesce(2)
 
 
 @pytest.fixture(scope="module")

@@ -33,9 +33,10 @@ def run(spark, data_dir):
 
 def test_sentence_piece_digests(run, docs, library):
     encoded = [(doc_id, library.encode(text)) for doc_id, text in docs]
-    found = run(queries.sentence_piece_digests, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
-    assert found == [
-        (doc_id, len(ids), hex_digest(",".join(map(str, ids))), hex_digest(library.decode(ids))) for doc_id, ids in encoded
+    columns = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    assert run(queries.sentence_piece_digests, columns) == [
+        (doc_id, len(ids), hex_digest(",".join(map(str, ids))), hex_digest(library.decode(ids)))
+        for doc_id, ids in encoded
     ]
 
 
@@ -85,7 +86,8 @@ def test_benchmark_contamination(run, docs, data_dir):
     expected = zip(ids, brute_force.contamination(texts, read_rows(data_dir, "benchmark", "item_id", "text")))
     columns = "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean"
     assert run(queries.benchmark_contamination, columns) == [
-        (doc_id, words, hit, len(items), hex_digest(",".join(items)), hit > 0) for doc_id, (words, hit, items) in expected
+        (doc_id, words, hit, len(items), hex_digest(",".join(items)), hit > 0)
+        for doc_id, (words, hit, items) in expected
     ]
 
 
