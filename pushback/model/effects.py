@@ -5,87 +5,80 @@ normal equations of that fit need only the flights and minutes per level and the
 that occur together, so the flights are aggregated once.
 """
 
+from contextlib import ExitStack
 from itertools import permutations
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pushback.operators.grouping import sum_by
-from pushback.sources.scratch import materialize
-from pushback.sources.tables import literal_table
+from pushback.sources.scratch import materialize, materialized, workspace
 
 FACTORS = {"airline": "airline_code", "origin": "origin", "hour": "dep_hour"}
 
-# Up to this many levels the equations are solved directly; their matrix then takes at most 32 MB.
-DIRECT_SOLVE_LEVELS = 2_000
-
 _TOLERANCE = 1e-12
-_MAX_ITERATIONS = 1_000
-
-
-def _solve_directly(equations: DataFrame, couplings: DataFrame) -> DataFrame:
-    rows = equations.select("term", "diagonal", "excess").toPandas().set_index("term")
-    pairs = couplings.toPandas()
-    matrix = np.diag(rows["diagonal"].to_numpy(float))
-    matrix[rows.index.get_indexer(pairs["term"]), rows.index.get_indexer(pairs["other"])] = pairs["flights"]
-    effects = np.linalg.solve(matrix, rows["excess"].to_numpy(float))
-    return literal_table(equations.sparkSession, zip(rows.index, effects), "term string, effect double")
 
 
-def _solve_iteratively(equations: DataFrame, couplings: DataFrame) -> DataFrame:
-    """Conjugate gradients, preconditioned by the diagonal, with every vector a column of one table."""
-    couplings = materialize(couplings)
-
-    def squared_error(state: DataFrame) -> float:
-        return state.selectExpr("sum(residual * residual / diagonal)").first()[0]
-
-    state = equations.selectExpr(
-        "term", "diagonal", "0D AS effect", "excess AS residual", "excess / diagonal AS direction"
+def _multiplied(state: DataFrame, couplings: DataFrame, sums: Observation) -> DataFrame:
+    """Add `image`, the equations' matrix times the residual over the diagonal, and observe two products on the way."""
+    state = state.withColumn("scaled", F.expr("residual / diagonal"))
+    neighbours = couplings.join(state.selectExpr("term AS other", "scaled"), "other")
+    return (
+        state.join(sum_by(neighbours, ["term"], {"image": "flights * scaled"}), "term")
+        .withColumn("image", F.expr("image + diagonal * scaled"))
+        .observe(sums, F.expr("sum(scaled * residual) AS error"), F.expr("sum(scaled * image) AS curvature"))
     )
-    error = first_error = squared_error(state)
-    for _ in range(_MAX_ITERATIONS):
-        if error <= first_error * _TOLERANCE**2:
-            return state.select("term", "effect")
-        neighbours = couplings.join(state.selectExpr("term AS other", "direction"), "other")
-        state = materialize(
-            state.join(sum_by(neighbours, ["term"], {"image": "flights * direction"}), "term")
-            .withColumn("image", F.expr("image + diagonal * direction"))
-        )
-        length = error / state.selectExpr("sum(direction * image)").first()[0]
-        state = state.withColumns(
-            {
-                "effect": F.col("effect") + length * F.col("direction"),
-                "residual": F.col("residual") - length * F.col("image"),
-            }
-        ).drop("image")
-        last_error, error = error, squared_error(state)
-        state = state.withColumn("direction", F.expr("residual / diagonal") + error / last_error * F.col("direction"))
-    raise ArithmeticError(f"The effects did not converge in {_MAX_ITERATIONS} iterations")
 
 
-def adjusted_delays(
-    flights: DataFrame, penalty: float = 50.0, direct_solve_levels: int = DIRECT_SOLVE_LEVELS
-) -> DataFrame:
+def _solve(equations: DataFrame, couplings: DataFrame) -> DataFrame:
+    """Conjugate gradients, preconditioned by the diagonal, with every vector a column of one table.
+
+    In the form of Chronopoulos and Gear (1989) a step needs a single pass. The penalty makes the matrix positive
+    definite, so it always converges. Each step's table is removed once the next is stored.
+    """
+    zeros = ("0D AS effect", "0D AS direction", "0D AS change")
+    state = equations.selectExpr("term", "diagonal", "excess AS residual", *zeros)
+    errors, length = [], 1.0
+    with ExitStack() as latest:
+        while True:
+            sums = Observation()
+            with latest.pop_all():
+                state = latest.enter_context(materialized(_multiplied(state, couplings, sums)))
+            errors.append(sums.get["error"])
+            if not errors[-1] > errors[0] * _TOLERANCE**2:
+                return materialize(state.select("term", "effect"))
+            carried = errors[-1] / errors[-2] if len(errors) > 1 else 0.0
+            length = errors[-1] / (sums.get["curvature"] - carried * errors[-1] / length)
+            direction, change = f"(scaled + {carried!r}D * direction)", f"(image + {carried!r}D * change)"
+            state = state.selectExpr(
+                "term",
+                "diagonal",
+                f"residual - {length!r}D * {change} AS residual",
+                f"effect + {length!r}D * {direction} AS effect",
+                f"{direction} AS direction",
+                f"{change} AS change",
+            )
+
+
+def adjusted_delays(flights: DataFrame, penalty: float = 50.0) -> DataFrame:
     """`raw_delay` and `adjusted_delay` per `factor` and `level`, for clean flights with the model's features."""
     totals = ["flights", "minutes"]
     terms = {name: f"concat_ws('=', {name!r}, string({column}))" for name, column in FACTORS.items()}
-    cells = materialize(sum_by(flights, list(FACTORS.values()), {"flights": "1", "minutes": "dep_delay"}))
-
     singles = ", ".join(f"{name!r}, string({column}), {terms[name]}" for name, column in FACTORS.items())
-    by_level = cells.selectExpr(f"stack({len(FACTORS)}, {singles}) AS (factor, level, term)", *totals)
-    levels = sum_by(by_level, ["factor", "level", "term"], totals)
-
     pairs = [", ".join(pair) for pair in permutations(terms.values(), 2)]
-    by_pair = cells.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (term, other)", "flights")
-    couplings = sum_by(by_pair, ["term", "other"], ["flights"])
-
-    level_count, mean = levels.selectExpr("count(*)", "coalesce(sum(minutes) / sum(flights), 0D)").first()
-    equations = levels.withColumns(
-        {"diagonal": F.col("flights") + penalty, "excess": F.col("minutes") - mean * F.col("flights")}
-    )
-    solve = _solve_directly if level_count <= direct_solve_levels else _solve_iteratively
-    return levels.join(solve(equations, couplings), "term").select(
+    with workspace() as store:
+        cells = store(sum_by(flights, list(FACTORS.values()), {"flights": "1", "minutes": "dep_delay"}))
+        by_level = cells.selectExpr(f"stack({len(FACTORS)}, {singles}) AS (factor, level, term)", *totals)
+        levels = materialize(sum_by(by_level, ["factor", "level", "term"], totals))
+        by_pair = cells.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (term, other)", "flights")
+        couplings = store(sum_by(by_pair, ["term", "other"], ["flights"]))
+
+        level_count, mean = levels.selectExpr("count(*)", "coalesce(sum(minutes) / sum(flights), 0D)").first()
+        equations = levels.withColumns(
+            {"diagonal": F.col("flights") + penalty, "excess": F.col("minutes") - mean * F.col("flights")}
+        )
+        effects = _solve(equations, couplings) if level_count else levels.selectExpr("term", "0D AS effect")
+    return levels.join(effects, "term").select(
         "factor",
         "level",
         F.expr("flights AS total_flights"),

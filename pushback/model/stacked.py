@@ -37,10 +37,15 @@ _BASELINE_FEATURE = "airline_hour"
 
 
 def _distinct_validation_flights(examples: DataFrame) -> DataFrame:
-    """Copies of a record are no further evidence, and many of them would outvote all other flights."""
-    identity = ["flight_id"] if "flight_id" in examples.columns else ["fl_date", "crs_dep_time"]
-    columns = [*identity, *key_columns(STACKED_FEATURES), "dep_delay", "is_delayed"]
-    return in_split(examples, VALIDATION).select(*columns).distinct()
+    """Copies of a record are no further evidence, and many of them would outvote all other flights.
+
+    Only an id tells a copy from another flight that looks the same, so without ids every row counts.
+    """
+    validation = in_split(examples, VALIDATION)
+    columns = [*key_columns(STACKED_FEATURES), "dep_delay", "is_delayed"]
+    if "flight_id" not in examples.columns:
+        return validation.select(*columns)
+    return validation.select("flight_id", *columns).distinct()
 
 
 @dataclass(frozen=True)
