@@ -17,10 +17,9 @@ from pushback.sources.tables import read_table
 def merge_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the clean layer, merge new, corrected and withdrawn flights into it, and read it back."""
     lake = Lake.scratch(spark)
-    columns = ["flight_id", *FLIGHT_COLUMNS, "is_delayed", "delay_cause"]
-    clean_layer.start(lake, read_clean(spark, data_dir).select(*columns))
+    clean_layer.start(lake, read_clean(spark, data_dir))
     clean_layer.apply(lake, read_table(spark, data_dir, "flight_feed"))
-    return clean_layer.read(lake)
+    return clean_layer.read(lake).select("flight_id", *FLIGHT_COLUMNS, "is_delayed", "delay_cause", "revision")
 
 
 MERGE_FLIGHT_CORRECTIONS_SQL = f"WITH {sql.MERGED} FROM merged"

@@ -10,7 +10,6 @@ from pushback.operators.feed import current_records
 from pushback.operators.reports import BY_ROUTE
 from pushback.plans import shared_sql as sql
 from pushback.plans.inputs import read_clean, saved
-from pushback.schema import FLIGHT_COLUMNS
 from pushback.sources.lake import CLEAN_FLIGHTS, Lake
 from pushback.sources.tables import read_table
 
@@ -104,8 +103,7 @@ def month_folder_reload(spark: SparkSession, data_dir: str) -> DataFrame:
         "flight_feed": current_records(read_table(spark, data_dir, "flight_feed")),
     }
     for source, records in runs.items():
-        flights = records.select("flight_id", *FLIGHT_COLUMNS, F.lit(source).alias("source"))
-        monthly_extract.save_month_folders(lake, clean(flights))
+        monthly_extract.save_month_folders(lake, clean(records).withColumn("source", F.lit(source)))
     return (
         lake.read(monthly_extract.MONTH_FOLDERS)
         .groupBy("month", "source")

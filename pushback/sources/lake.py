@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pushback.errors import IncompleteDatasetError
+from pushback.functions import quoted
 from pushback.parallel import map_together
 from pushback.sources import files
 from pushback.sources.csv_files import CSV_OPTIONS
@@ -17,20 +19,37 @@ from pushback.sources.table_set import TableSet
 from pushback.sources.tables import literal_table
 
 _MARKER = "_dataset.json"
+_ROWS = "rows"
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder of the lake. Without a `format` of its own it has the lake's detail format."""
+    """A folder of the lake. Without a `format` of its own it has the lake's detail format.
+
+    One that `stays_readable` is kept in a `TableSet`, so that readers get its last version while the next is written.
+    """
 
     layer: str
     name: str
     format: str | None = None
+    stays_readable: bool = False
 
 
 CLEAN_FLIGHTS = Dataset("clean", "flights_clean")
 
 
+def _in_layout(rows: DataFrame, saved: StructType) -> DataFrame:
+    """The rows with the saved columns in their saved order, null where missing, and then their new columns."""
+    given = {field.name.lower(): field for field in rows.schema}
+    columns = []
+    for field in saved:
+        own = given.pop(field.name.lower(), None)
+        if own and own.dataType.simpleString() != field.dataType.simpleString():
+            raise ValueError(f"The column {own.simpleString()} was saved before as {field.simpleString()}")
+        columns.append((F.col(quoted(own.name)) if own else F.lit(None).cast(field.dataType)).alias(field.name))
+    return rows.select(*columns, *(quoted(field.name) for field in given.values()))
+
+
 @dataclass(frozen=True)
 class Lake:
     """Reads and replaces datasets under `root`, on any file system that the session can reach.
@@ -59,11 +78,15 @@ class Lake:
 
     def declare(self, dataset: Dataset, schema: StructType) -> None:
         """Save the marker that makes a dataset readable."""
-        marker = {"version": uuid4().hex, "options": self._options(dataset), "schema": schema.jsonValue()}
-        files.write_json(self.spark, self.path(dataset, _MARKER), marker)
+        self._mark(dataset, schema, uuid4().hex)
 
     def write(self, dataset: Dataset, rows: DataFrame) -> None:
         """Replace the dataset. Sorted rows keep their order across the part files."""
+        if dataset.stays_readable:
+            tables = self.table_set(dataset)
+            tables.write(_ROWS, rows)
+            tables.commit()
+            return
         with self._replacing(dataset, rows):
             rows.write.save(self.path(dataset), mode="overwrite", **self._options(dataset))
 
@@ -72,15 +95,23 @@ class Lake:
         map_together(self.spark, lambda dataset: self.write(dataset, outputs[dataset]), outputs)
 
     def write_partitions(self, dataset: Dataset, rows: DataFrame, column: str) -> None:
-        """Replace the folder of each value of `column` that occurs in `rows`, and no other."""
-        if self.version(dataset) and self._saved_as(dataset)[1] != self._options(dataset):
-            raise ValueError(f"The folders that stay under {self.path(dataset)} are in another format")
+        """Replace the folder of each value of `column` that occurs in `rows`, and no other.
+
+        The dataset keeps every column that it ever had, in its place, so the other folders read back as they were
+        written. A column is null in the folders that lack it. Another format, or another type for a column, is refused.
+        """
+        if earlier := files.read_json(self.spark, self.path(dataset, _MARKER)):
+            if earlier["options"] != self._options(dataset):
+                raise ValueError(f"The folders that stay under {self.path(dataset)} are in another format")
+            rows = _in_layout(rows, StructType.fromJson(earlier["schema"]))
         with self._replacing(dataset, rows):
             writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
             writer.save(self.path(dataset), mode="overwrite", **self._options(dataset))
 
     def read(self, dataset: Dataset) -> DataFrame:
         """All files of the dataset, in the format and with the schema that it was saved with."""
+        if dataset.stays_readable:
+            return self.table_set(dataset).read(_ROWS)
         schema, options = self._saved_as(dataset)
         return self.spark.read.load(self.path(dataset), schema=schema, **options)
 
@@ -103,14 +134,17 @@ class Lake:
 
     def _saved_as(self, dataset: Dataset) -> tuple[StructType, dict[str, str]]:
         marker = files.read_json(self.spark, self.path(dataset, _MARKER))
-        if not marker:
+        if not (marker and marker["version"]):
             raise IncompleteDatasetError(f"{self.path(dataset)} is missing or was not written to the end")
         return StructType.fromJson(marker["schema"]), marker["options"]
 
+    def _mark(self, dataset: Dataset, schema: StructType, version: str | None) -> None:
+        marker = {"version": version, "options": self._options(dataset), "schema": schema.jsonValue()}
+        files.write_json(self.spark, self.path(dataset, _MARKER), marker)
+
     @contextmanager
     def _replacing(self, dataset: Dataset, rows: DataFrame) -> Iterator[None]:
-        marker = self.path(dataset, _MARKER)
-        if files.exists(self.spark, marker):
-            files.write_json(self.spark, marker, None)
+        """Meanwhile the marker has no version, but still tells a rerun after a stop how the files are laid out."""
+        self._mark(dataset, rows.schema, version=None)
         yield
         self.declare(dataset, rows.schema)

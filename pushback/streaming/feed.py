@@ -19,8 +19,8 @@ from pushback.sources.lake import Dataset, Lake
 from pushback.streaming.arrivals import Arrivals
 
 CURRENT_FLIGHTS = Dataset("live", "current_flights")
-CORRECTED_SUMMARY = Dataset("live", "corrected_monthly_summary", "csv")
-MODEL_OUTCOMES = Dataset("live", "model_outcomes", "csv")
+CORRECTED_SUMMARY = Dataset("live", "corrected_monthly_summary", stays_readable=True)
+MODEL_OUTCOMES = Dataset("live", "model_outcomes", stays_readable=True)
 
 _MONTH_TOTALS = CorrectedTotals(
     Dataset("state", CORRECTED_SUMMARY.name), MONTHLY_SUMMARY.keys, MONTHLY_SUMMARY.measures

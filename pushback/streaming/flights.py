@@ -20,8 +20,8 @@ from pushback.sources.scratch import materialized
 from pushback.streaming.arrivals import Arrivals, sized_state
 
 MONTH_FOLDERS = Dataset("live", "flights_by_month", "parquet")
-SUMMARY = Dataset("live", "monthly_summary", "csv")
-TOP_ROUTES = Dataset("live", "top_routes", "csv")
+SUMMARY = Dataset("live", "monthly_summary", stays_readable=True)
+TOP_ROUTES = Dataset("live", "top_routes", stays_readable=True)
 LIVE_MODEL = Dataset("models", "live_delay_model")
 
 

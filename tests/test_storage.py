@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pushback.errors import IncompleteDatasetError
 from pushback.operators.cleaning import clean
 from pushback.sources import files, scratch
-from pushback.sources.lake import CLEAN_FLIGHTS, Lake
+from pushback.sources.lake import CLEAN_FLIGHTS, Dataset, Lake
 from pushback.sources.table_set import TableSet, part_number
 from tests.comparison import assert_same_rows
 from tests.rows import Stop, flights, random_flights, stop, values
@@ -44,6 +44,18 @@ def test_the_folders_of_one_dataset_cannot_get_different_formats(spark, lake):
     assert lake.read(CLEAN_FLIGHTS).count() == 1
 
 
+def test_a_live_report_can_be_read_while_it_is_replaced(spark, lake, monkeypatch):
+    report = Dataset("live", "report", stays_readable=True)
+    lake.write(report, spark.range(1))
+    opened_before = lake.read(report)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(TableSet, "commit", stop)
+        lake.write(report, spark.range(2))
+    assert lake.read(report).count() == 1
+    lake.write(report, spark.range(3))
+    assert (opened_before.count(), lake.read(report).count()) == (1, 3)
+
+
 def add_ids(tables: TableSet, *ids: int) -> None:
     arriving = tables.spark.range(1000).where(F.col("id").isin(list(ids)))
     tables.update("ids", part_number(F.expr("id div 10")), arriving, arriving.unionByName)
