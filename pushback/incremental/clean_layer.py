@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 
 from pushback.errors import IncompleteDatasetError
-from pushback.incremental.id_parts import update_by_flight_id
+from pushback.incremental.id_parts import create_by_flight_id, update_by_flight_id
 from pushback.operators.cleaning import attribute_cause, drop_incomplete, label_delayed
 from pushback.operators.feed import not_withdrawn, winning_messages
-from pushback.operators.lookup import not_matching
 from pushback.sources.lake import CLEAN_FLIGHTS, Dataset, Lake
-from pushback.sources.scratch import materialized
 
 CORRECTED_FLIGHTS = Dataset("clean", "flights_corrected")
 
@@ -22,7 +20,7 @@ def start(lake: Lake, clean_flights: DataFrame) -> None:
     rows = clean_flights.selectExpr(
         "*", "int(NULL) AS revision", "bigint(NULL) AS message_id", "boolean(NULL) AS withdrawn"
     )
-    update_by_flight_id(tables, _ROWS, rows, merge=lambda nothing_saved: rows)
+    create_by_flight_id(tables, _ROWS, rows)
     tables.commit()
 
 
@@ -37,14 +35,10 @@ def apply(lake: Lake, messages: DataFrame) -> None:
         raise IncompleteDatasetError(f"There is no layer to merge into under {tables.root}")
     offered = attribute_cause(label_delayed(messages.drop("received_at")))
 
-    with materialized(messages.select("flight_id").distinct()) as mentioned:
+    def merge(saved: DataFrame) -> DataFrame:
+        return winning_messages(saved.where("message_id IS NOT NULL").unionByName(offered, allowMissingColumns=True))
 
-        def merge(saved: DataFrame) -> DataFrame:
-            untouched = not_matching(saved.where("message_id IS NULL"), mentioned)
-            contenders = saved.where("message_id IS NOT NULL").unionByName(offered, allowMissingColumns=True)
-            return winning_messages(contenders).unionByName(untouched)
-
-        update_by_flight_id(tables, _ROWS, mentioned, merge)
+    update_by_flight_id(tables, _ROWS, offered, merge)
     tables.commit()
 
 

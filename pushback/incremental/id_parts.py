@@ -1,28 +1,88 @@
-"""Storing rows by blocks of flight ids.
+"""Storing rows by ranges of flight ids, each with a bounded number of rows.
 
-Ids are stamped as records land and corrections concern recent flights, so a load touches few blocks. Unlike a
-date, the id also stays the same when a flight is corrected.
+Ids are stamped as records land and corrections concern recent flights, so a load touches few ranges. Unlike a
+date, the id also stays the same when a flight is corrected. The ranges follow the rows, not the ids' values: one
+that outgrows `MAX_ROWS_PER_PART` is cut into pieces of half that size.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pushback.settings import MIN_IDS_PER_PART
-from pushback.sources.table_set import TableSet, part_number
+from pushback.operators.lookup import matching, not_matching
+from pushback.operators.ordering import running_totals
+from pushback.settings import MAX_ROWS_PER_PART
+from pushback.sources.scratch import materialized
+from pushback.sources.table_set import TableSet
 
-# The first rows of a table are cut into at most this many blocks, which fixes the width of all later ones.
-_FIRST_BLOCKS = 32
+# Pairs of a range's first id and the part that stores it, in ascending order. Rows without an id are in the first.
+_Ranges = list[list[int]]
+_LOWEST_ID = -(2**63)
+# New rows for more parts than this are shuffled by part first, or each task would write a file into each.
+_FEW_PARTS = 8
+
+
+def _with_part(rows: DataFrame, ranges: _Ranges) -> DataFrame:
+    """Add `part`, by binary search. The lists go as JSON, which Spark folds into one constant however long they are."""
+    firsts, parts = (f"from_json('{json.dumps(column)}', 'array<long>')" for column in zip(*ranges))
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(ranges).bit_length())))
+    place = f"aggregate(array({steps}), 0, (at, step) -> if(get({firsts}, at + step) <= flight_id, at + step, at))"
+    return rows.withColumn("part", F.expr(f"get({parts}, {place})"))
+
+
+def _cuts(ids: DataFrame, limit: int) -> list[int]:
+    """The ids at which new parts must start so that none has over `limit` rows. The rows of one id stay together."""
+    oversized = [part for part, _ in ids.groupBy("part").count().where(f"count > {limit}").collect()]
+    if not oversized:
+        return []
+    per_id = ids.where(F.col("part").isin(oversized)).groupBy("part", "flight_id").agg(F.count("*").alias("copies"))
+    ranked = running_totals(per_id, ["flight_id"], ["copies"], by=["part"])
+    pieces = ranked.withColumn("piece", F.expr(f"(running_copies - copies) div {max(limit // 2, 1)}"))
+    return sorted(first for *_, first in pieces.where("piece > 0").groupBy("part", "piece").min("flight_id").collect())
+
+
+def _save(tables: TableSet, name: str, ranges: _Ranges, parts: list[int], new: DataFrame, kept: DataFrame) -> None:
+    """Replace the parts with the `new` and the `kept` rows. The latter come part by part and need no shuffle."""
+    ids = _with_part(new.select("flight_id").union(kept.select("flight_id")), ranges)
+    added = [[first, part] for part, first in enumerate(_cuts(ids, MAX_ROWS_PER_PART.get(tables.spark)), len(ranges))]
+    ranges = tables.facts[f"{name}_ranges"] = sorted(ranges + added)
+    parts = parts + [part for _, part in added]
+    new = _with_part(new, ranges)
+    if len(parts) > _FEW_PARTS:
+        new = new.hint("rebalance", "part")
+    tables.write_parts(name, _with_part(kept, ranges).unionByName(new), parts)
+
+
+def _touched(tables: TableSet, name: str, rows: DataFrame) -> tuple[_Ranges, list[int]]:
+    """The table's ranges, and the parts that the rows fall into."""
+    if name not in tables:
+        return [[_LOWEST_ID, 0]], [] if rows.isEmpty() else [0]
+    ranges = tables.facts[f"{name}_ranges"]
+    return ranges, [part for (part,) in _with_part(rows, ranges).select("part").distinct().collect()]
+
+
+def create_by_flight_id(tables: TableSet, name: str, rows: DataFrame) -> None:
+    """Add a new table that `update_by_flight_id` can update."""
+    _save(tables, name, *_touched(tables, name, rows), new=rows, kept=rows.limit(0))
 
 
 def update_by_flight_id(
     tables: TableSet, name: str, arriving: DataFrame, merge: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """`TableSet.update` for a table whose parts are blocks of `flight_id`."""
-    if "ids_per_part" not in tables.facts:
-        lowest, highest = arriving.agg(F.min("flight_id"), F.max("flight_id")).first()
-        span = 0 if lowest is None else highest - lowest
-        tables.facts["ids_per_part"] = max(span // _FIRST_BLOCKS, MIN_IDS_PER_PART.get(tables.spark))
-    block = F.expr(f"flight_id div {tables.facts['ids_per_part']}")
-    return tables.update(name, part_number(block), arriving, merge)
+    """Replace the rows of the flights that `arriving` names, rewriting only their parts.
+
+    `merge` gets the saved rows of just those flights (for a new table, an empty frame like `arriving`) and returns at
+    least one row for each. Its result is returned, including any further columns, which the table doesn't take.
+    """
+    with materialized(arriving.select("flight_id").distinct()) as named:
+        ranges, parts = _touched(tables, name, named)
+        if name in tables:
+            saved = tables.read(name, parts)
+            replaced, kept = matching(saved, named), not_matching(saved, named)
+        else:
+            saved = replaced = kept = arriving.limit(0)
+        merged = tables.write(f"{name}_last_load", merge(replaced))
+        _save(tables, name, ranges, parts, merged.to(saved.schema.toNullable()), kept.to(saved.schema))
+    return merged

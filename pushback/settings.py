@@ -25,6 +25,5 @@ HOT_KEY_ROWS = Setting("spark.pushback.hotKeyRows", 100_000)
 # The partitions of a new stream's state, which its checkpoint then keeps. 0 means one per core of the cluster.
 STATE_PARTITIONS = Setting("spark.pushback.statePartitions", 0)
 
-# The fewest consecutive flight ids that a new updatable table stores together. Raise it to about the size of a
-# usual delivery if the first one is much smaller.
-MIN_IDS_PER_PART = Setting("spark.pushback.minIdsPerPart", 1_000_000)
+# A part of an updatable table is split when it outgrows this. It bounds the rows that one correction rewrites.
+MAX_ROWS_PER_PART = Setting("spark.pushback.maxRowsPerPart", 1_000_000)

@@ -6,10 +6,10 @@ small JSON file, written last, says which are live. It takes turns in the same w
 atomic rename. There must be only one writer at a time.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from copy import deepcopy
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,16 +17,6 @@ from pushback.errors import IncompleteDatasetError
 from pushback.sources import files
 from pushback.sources.tables import literal_table
 
-# Part numbers wrap around here, which bounds the folders of a table and the lists that name them.
-MAX_PARTS = 1024
-# An update of more parts than this is shuffled by part first, or each task would write a file into each.
-_FEW_PARTS = 8
-
-
-def part_number(block: Column) -> Column:
-    """The part that stores a block of neighbouring keys."""
-    return F.pmod(block, MAX_PARTS).cast("int")
-
 
 class TableSet:
     """The tables under `root` as of the last commit, plus what was written through this object since.
@@ -52,46 +42,34 @@ class TableSet:
             raise IncompleteDatasetError(f"No table '{name}' has been saved under {self.root}")
         table = self._tables[name]
         schema = StructType.fromJson(table["schema"])
-        folders = [
-            self._folder(name, part, turn)
-            for part, turn in table["turns"].items()
-            if parts is None or int(part) in parts
-        ]
+        turns = table["turns"]
+        wanted = turns if parts is None else map(str, parts)
+        folders = [self._folder(name, part, turns[part]) for part in wanted if part in turns]
         if not folders:
             return literal_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Replace a whole table."""
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a whole table, and return it as stored."""
         self._tables.pop(name, None)
-        self.append(name, rows)
+        return self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table as a new part, and return them as stored."""
         part = len(self._tables[name]["turns"]) if name in self else 0
         turn = self._spare_turn(name, part)
         rows.write.mode("overwrite").parquet(self._folder(name, part, turn))
-        return self._note_written(name, rows.schema, {part: turn})
-
-    def update(
-        self, name: str, part: Column, arriving: DataFrame, merge: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Rewrite only the parts of a table that the `arriving` rows fall into, and return their new content.
-
-        `merge` gets the saved rows of those parts (for a new table, an empty frame like `arriving`) and returns
-        the rows to replace them. It must leave no such part empty and put no row into another.
-        """
-        parts = [number for (number,) in arriving.select(part).distinct().collect()]
-        rows = merge(self.read(name, parts) if name in self else arriving.limit(0))
+        self._note_written(name, rows.schema, {part: turn})
+        return self.read(name, [part])
+
+    def write_parts(self, name: str, rows: DataFrame, parts: Collection[int]) -> None:
+        """Create or replace some parts of a table. The column `part` of `rows` must hold just these numbers."""
         turns = {number: self._spare_turn(name, number) for number in parts}
         if parts:
             turn = F.col("part").isin([number for number in parts if turns[number]]).cast("int")
-            placed = rows.withColumn("part", part).withColumn("turn", turn)
-            if len(parts) > _FEW_PARTS:
-                placed = placed.hint("rebalance", "part")
-            writer = placed.write.partitionBy("part", "turn").option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").parquet(files.join(self.root, name))
-        return self._note_written(name, rows.schema, turns)
+            writer = rows.withColumn("turn", turn).write.partitionBy("part", "turn").mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(files.join(self.root, name))
+        self._note_written(name, rows.drop("part").schema, turns)
 
     def start_over(self, source_version: str | None = None) -> None:
         """Leave every table and fact so far out of the next commit, and note what the new ones are made from."""
@@ -107,11 +85,10 @@ class TableSet:
         files.write_json(self.spark, self._commit_file(commit["version"] % 2), commit)
         self._committed = deepcopy(commit)
 
-    def _note_written(self, name: str, schema: StructType, turns: dict[int, int]) -> DataFrame:
+    def _note_written(self, name: str, schema: StructType, turns: dict[int, int]) -> None:
         table = self._tables.setdefault(name, {"turns": {}})
         table["schema"] = schema.jsonValue()
         table["turns"].update({str(part): turn for part, turn in turns.items()})
-        return self.read(name, turns)
 
     def _spare_turn(self, name: str, part: int) -> int:
         live = self._committed["tables"].get(name, {"turns": {}})["turns"]

@@ -1,7 +1,7 @@
 """A live departure board: delays per airport over sliding periods of the timetable.
 
 No flight is too late for the board, so no id may ever be forgotten. The ids are therefore kept in a table
-rather than in executor state, and a batch compares itself only with the blocks of ids that it touches.
+rather than in executor state, and a batch compares itself only with the ranges of ids that it touches.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pushback.incremental.id_parts import update_by_flight_id
 from pushback.operators.cleaning import clean, label_delayed, with_scheduled_minute
 from pushback.operators.grouping import sum_by
 from pushback.sources.lake import Dataset, Lake
-from pushback.sources.table_set import TableSet, part_number
+from pushback.sources.table_set import TableSet
 from pushback.streaming.arrivals import Arrivals
 
 BOARD = Dataset("live", "departure_board")
@@ -47,11 +47,12 @@ def _add_to_periods(tables: TableSet, departures: DataFrame) -> None:
             "dep_delay AS dep_minutes",
         )
     )
-
-    def merge(saved: DataFrame) -> DataFrame:
-        return sum_by(saved.unionByName(additions), _PERIOD_KEY, ["total_flights", "delayed_flights", "dep_minutes"])
-
-    tables.update(_PERIODS, part_number(F.expr("year(start_date) * 4 + quarter(start_date)")), additions, merge)
+    quarter = F.expr("year(start_date) * 4 + quarter(start_date)")
+    parts = [part for (part,) in additions.select(quarter).distinct().collect()]
+    if _PERIODS in tables:
+        additions = additions.unionByName(tables.read(_PERIODS, parts))
+    totals = sum_by(additions, _PERIOD_KEY, ["total_flights", "delayed_flights", "dep_minutes"])
+    tables.write_parts(_PERIODS, totals.withColumn("part", quarter).hint("rebalance", "part"), parts)
 
 
 def start_board(lake: Lake, arrivals: Arrivals) -> list[StreamingQuery]:

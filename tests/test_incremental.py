@@ -1,7 +1,10 @@
 """Saved tables under a feed that comes out of order, twice, and with a crash in between."""
 
-from datetime import datetime, timezone
+from collections import Counter
+from datetime import date, datetime, timezone
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from pushback.errors import ChangedHistoryError, IncompleteDatasetError, UntrainableError
@@ -15,7 +18,7 @@ from pushback.operators.feed import loads_of_whole_days, report_latency
 from pushback.operators.reports import BY_ROUTE
 from pushback.operators.splits import TRAIN, in_split
 from pushback.schema import FLIGHT_COLUMNS
-from pushback.settings import MIN_IDS_PER_PART
+from pushback.settings import MAX_ROWS_PER_PART
 from pushback.sources.lake import CLEAN_FLIGHTS
 from pushback.sources.table_set import TableSet
 from tests.comparison import assert_same_rows
@@ -27,7 +30,7 @@ FEED = random_messages(300, flight_ids=range(200, 400))
 
 @pytest.fixture(autouse=True)
 def several_parts(configure):
-    configure(MIN_IDS_PER_PART.key, 100)
+    configure(MAX_ROWS_PER_PART.key, 100)
 
 
 @pytest.fixture
@@ -65,6 +68,24 @@ def test_the_merged_layer_equals_cleaning_the_corrected_flights(lake, history, e
     assert_same_rows(clean_layer.read(lake).select(columns), expected_flights.select(columns))
 
 
+@pytest.mark.parametrize("flight_id", ["id", "xxhash64(id)", "if(id = 0, 9000000000000000000, id)"])
+def test_one_message_rewrites_a_bounded_number_of_rows_and_the_others_keep_all_columns(spark, lake, flight_id):
+    def rows_by_file() -> dict[str, int]:
+        return {file: pq.read_metadata(urlparse(file).path).num_rows for file in clean_layer.read(lake).inputFiles()}
+
+    ids = values(spark.range(1500).selectExpr(f"{flight_id} AS id"), "id")
+    history = flights(spark, *({"flight_id": number, "remarks": "kept"} for number in ids[:1000]))
+    clean_layer.start(lake, clean(history))
+    clean_layer.apply(lake, messages(spark, *({"flight_id": number} for number in ids[1000:])))
+    for corrected_id in (ids[500], ids[1400]):
+        before = rows_by_file()
+        clean_layer.apply(lake, messages(spark, {"flight_id": corrected_id, "revision": 2}))
+        rewritten = sum(rows for file, rows in rows_by_file().items() if file not in before)
+        assert 0 < rewritten <= MAX_ROWS_PER_PART.get(spark)
+    merged = Counter(values(clean_layer.read(lake), "revision", "tail_num", "remarks"))
+    assert merged == {(None, "T1", "kept"): 999, (1, None, None): 499, (2, None, None): 2}
+
+
 def test_a_withdrawal_outranks_a_late_message_and_a_higher_one_undoes_it(spark, lake):
     clean_layer.start(lake, clean(flights(spark, {"flight_id": 1}, {"flight_id": 1})))
     revisions_seen = []

@@ -12,7 +12,7 @@ from pushback.errors import IncompleteDatasetError
 from pushback.operators.cleaning import clean
 from pushback.sources import files, scratch
 from pushback.sources.lake import CLEAN_FLIGHTS, Dataset, Lake
-from pushback.sources.table_set import TableSet, part_number
+from pushback.sources.table_set import TableSet
 from tests.comparison import assert_same_rows
 from tests.rows import Stop, flights, random_flights, stop, values
 
@@ -57,8 +57,10 @@ def test_a_live_report_can_be_read_while_it_is_replaced(spark, lake, monkeypatch
 
 
 def add_ids(tables: TableSet, *ids: int) -> None:
-    arriving = tables.spark.range(1000).where(F.col("id").isin(list(ids)))
-    tables.update("ids", part_number(F.expr("id div 10")), arriving, arriving.unionByName)
+    rows, parts = tables.spark.range(1000).where(F.col("id").isin(list(ids))), {number // 10 for number in ids}
+    if "ids" in tables:
+        rows = rows.union(tables.read("ids", parts))
+    tables.write_parts("ids", rows.withColumn("part", F.expr("id div 10")), parts)
     tables.write("total", tables.read("ids").agg(F.sum("id").alias("total")))
 
 

@@ -14,7 +14,7 @@ from pushback.model.metrics import confusion_matrix
 from pushback.model.store import load_model, save_model
 from pushback.operators import reports
 from pushback.operators.cleaning import clean, with_month
-from pushback.settings import MIN_IDS_PER_PART, STATE_PARTITIONS
+from pushback.settings import MAX_ROWS_PER_PART, STATE_PARTITIONS
 from pushback.sources.lake import Lake
 from pushback.streaming import departure_board, feed, timetable
 from pushback.streaming import flights as flight_streams
@@ -28,7 +28,7 @@ FEED = random_messages(300, flight_ids=range(150))
 
 @pytest.fixture(autouse=True)
 def small_layout(configure):
-    configure(MIN_IDS_PER_PART.key, 100)
+    configure(MAX_ROWS_PER_PART.key, 100)
     configure(STATE_PARTITIONS.key, 2)
 
 
