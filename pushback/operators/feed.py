@@ -34,18 +34,16 @@ def current_records(messages: DataFrame) -> DataFrame:
     return not_withdrawn(winning_messages(messages))
 
 
-def report_latency(messages: DataFrame, time_zone: str = "UTC") -> DataFrame:
+def report_latency(messages: DataFrame, history: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Per airline, how many minutes after a flight really left the feed first said so.
 
-    A flight counts once, with its quickest report. One that was moved to another airline counts for both.
+    A flight counts once, with the airline and departure of the first message that gives a departure. Messages about
+    the flights in `history` are corrections and don't count.
     """
-    first_reports = (
-        not_withdrawn(messages)
-        .withColumn("minutes", report_age(time_zone))
-        .where("minutes IS NOT NULL")
-        .groupBy("flight_id", "airline_code")
-        .agg(F.min("minutes").alias("minutes"))
-    )
+    reports = not_withdrawn(messages).withColumn("minutes", report_age(time_zone)).where("minutes IS NOT NULL")
+    earliest = F.min_by(F.struct("airline_code", "minutes"), F.struct("received_at", "message_id"))
+    per_flight = reports.groupBy("flight_id").agg(earliest.alias("report"))
+    first_reports = per_flight.join(history.select("flight_id").distinct(), "flight_id", "anti").select("report.*")
     counts = sum_by(first_reports, ["airline_code", "minutes"], {"flights": "1"})
     return counted_percentiles(counts, ["airline_code"], "minutes", "flights")
 

@@ -104,12 +104,13 @@ RAW_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each airline takes to report a departure, which tells how long the live alerts should wait."""
-    return feed.report_latency(read_table(spark, data_dir, "flight_feed"))
+    return feed.report_latency(read_table(spark, data_dir, "flight_feed"), read_table(spark, data_dir, "flights"))
 
 
 FEED_LATENCY_SQL = f"""
 WITH first_reports AS (
-    SELECT airline_code, min(floor(epoch(received_at) / 60) - epoch({sql.SCHEDULED_AT}) / 60 - dep_delay) AS minutes
-    FROM flight_feed WHERE withdrawn IS NOT TRUE AND dep_delay IS NOT NULL AND {sql.HAS_SCHEDULE}
-    GROUP BY flight_id, airline_code)
+    SELECT airline_code, floor(epoch(received_at) / 60) - epoch({sql.SCHEDULED_AT}) / 60 - dep_delay AS minutes
+    FROM flight_feed ANTI JOIN flights USING (flight_id)
+    WHERE withdrawn IS NOT TRUE AND dep_delay IS NOT NULL AND {sql.HAS_SCHEDULE}
+    QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY received_at, message_id) = 1)
 SELECT airline_code, count(*) AS total_flights, {sql.percentiles("minutes")} FROM first_reports GROUP BY 1"""

@@ -141,10 +141,13 @@ def test_corrections_are_refused_once_the_clean_layer_has_been_replaced(spark, l
             apply(lake, messages(spark, {}), History.of(lake))
 
 
-def test_latency_is_measured_on_the_timetables_clock_from_each_flights_quickest_report(spark):
+def test_latency_is_measured_on_the_timetables_clock_from_each_new_flights_first_report(spark):
     evening = datetime(2024, 3, 1, 20, tzinfo=timezone.utc)
-    feed = messages(spark, {"dep_delay": 10}, {"flight_id": 1, "received_at": evening}, {"crs_dep_time": 975})
-    assert values(report_latency(feed, "Europe/Berlin")) == [("A1", 1, 230.0, 230.0, 230.0)]
+    later_but_fresher = {"flight_id": 1, "received_at": evening, "dep_delay": 700}
+    correction = {"flight_id": 77, "fl_date": date(2023, 12, 1)}
+    feed = messages(spark, {"dep_delay": 10}, later_but_fresher, {"crs_dep_time": 975}, correction, {"dep_delay": 200})
+    latency = report_latency(feed, flights(spark, {"flight_id": 77}), "Europe/Berlin")
+    assert values(latency) == [("A1", 2, 40.0, 230.0, 230.0)]
 
 
 def test_loads_are_whole_utc_days_in_any_session_time_zone(spark, configure):
