@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pushback.functions.flight import is_complete
-from pushback.operators.grouping import sum_by
-from pushback.operators.lookup import matching
+from pushback.operators.lookup import estimated_counts, matching, not_matching
 from pushback.operators.ordering import cut_into_ranges, one_task_per_range
 from pushback.sources.scratch import materialize
 
@@ -32,7 +31,7 @@ def _single_flight_runs(flights: DataFrame) -> DataFrame:
         "if(arr_delay > 0, dest, NULL) AS late_into",
         "0L AS later_flights",
         "0D AS knock_on_minutes",
-    ).distinct()
+    )
 
 
 def _join_runs(runs: DataFrame, group: Sequence[str], keep_ends: bool = False) -> DataFrame:
@@ -77,19 +76,17 @@ def knock_on_chains(flights: DataFrame, crowded_rows: int = 50_000) -> DataFrame
     """One row per chain of clean flights: the flight that started it, and the flights and minutes after.
 
     A flight continues the aircraft's previous flight of the day if it blames a late aircraft and that flight
-    arrived late at its origin. A first pass finds the days on which any flight did blame one, and only those
-    are put in order. A placeholder tail number can put any number of flights into one aircraft's day; days with
-    more than `crowded_rows` rows are spread over many tasks, with the same result.
+    arrived late at its origin. One shuffle by aircraft and day serves both to drop copies and to order the flights.
+    A placeholder tail number can put any number of flights into one aircraft's day; days with more than about
+    `crowded_rows` rows are spread over many tasks instead, with the same result.
     """
-    flights = flights.where(is_complete([*_AIRCRAFT_DAY, "crs_dep_time"]))
-    per_day = {"flights": "1", "waiting": "int(delay_due_late_aircraft > 0)"}
-    days = materialize(sum_by(flights, _AIRCRAFT_DAY, per_day).where("waiting > 0 AND flights > 1"))
-    ordinary_days = days.where(f"flights <= {crowded_rows}").select(*_AIRCRAFT_DAY)
-    crowded_days = days.where(f"flights > {crowded_rows}").select(*_AIRCRAFT_DAY)
+    single = _single_flight_runs(flights.where(is_complete([*_AIRCRAFT_DAY, "crs_dep_time"])))
+    day_sizes = estimated_counts(single, _AIRCRAFT_DAY, crowded_rows, "flights")
+    crowded_days = materialize(day_sizes.where(f"flights > {crowded_rows}").drop("flights"))
 
-    runs = _join_runs(_single_flight_runs(matching(flights, ordinary_days)), _AIRCRAFT_DAY)
+    runs = _join_runs(not_matching(single, crowded_days).repartition(*_AIRCRAFT_DAY).distinct(), _AIRCRAFT_DAY)
     if not crowded_days.isEmpty():
-        runs = runs.unionByName(_join_runs_of_crowded_days(_single_flight_runs(matching(flights, crowded_days))))
+        runs = runs.unionByName(_join_runs_of_crowded_days(matching(single, crowded_days).distinct()))
     return runs.where("later_flights > 0").selectExpr(
         "flight_id AS root_flight_id", "airline_code", "delay_cause AS root_cause", "later_flights", "knock_on_minutes"
     )

@@ -39,13 +39,18 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return size <= BROADCAST_BYTES.get(table.sparkSession)
 
 
+def estimated_counts(rows: DataFrame, keys: Sequence[str], hot_rows: int, name: str) -> DataFrame:
+    """Each key's number of rows as `name`, to choose a plan by. It is close for keys with about `hot_rows` or more."""
+    fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / max(hot_rows, 1))
+    return rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias(name))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], salts: str) -> DataFrame:
     """The most frequent keys that have too many rows for one task, with the number of tasks each needs as `salts`."""
     limit = HOT_KEY_ROWS.get(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / limit)
-    tasks = F.least(F.ceil(F.count("*") / (fraction * limit)), F.lit(_MAX_SALTS)).cast("int")
-    counted = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(tasks.alias(salts))
-    return materialize(counted.where(F.col(salts) > 1).orderBy(F.desc(salts)).limit(_MAX_HOT_KEYS))
+    hot = estimated_counts(rows, keys, limit, salts).where(F.col(salts) > limit)
+    tasks = F.least(F.ceil(F.col(salts) / limit), F.lit(_MAX_SALTS)).cast("int")
+    return materialize(hot.orderBy(F.desc(salts)).limit(_MAX_HOT_KEYS).withColumn(salts, tasks))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salts: str) -> DataFrame:

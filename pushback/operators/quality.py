@@ -7,7 +7,7 @@ from pushback.functions.flight import has_clock_time, is_complete
 from pushback.functions.numeric import percentage
 from pushback.operators.cleaning import label_delayed
 from pushback.operators.grouping import sum_by
-from pushback.operators.lookup import lookup, matching
+from pushback.operators.lookup import lookup
 from pushback.operators.splits import SPLITS, keyed_split
 from pushback.schema import CAUSE_COLUMNS, FLIGHT_COLUMNS, REQUIRED_COLUMNS
 from pushback.sources.scratch import materialize
@@ -94,16 +94,14 @@ def rule_violations(flights: DataFrame, airlines: DataFrame, airports: DataFrame
 def repeated_flights(flights: DataFrame) -> DataFrame:
     """Flights with several rows: how many rows and ids they have, and whether their delays disagree.
 
-    Few flights are repeated, so a first pass counts mere hashes of the keys to find the rows worth grouping.
+    One scan, aggregated by record and then by flight. Both steps combine rows before they shuffle them.
     """
-    keyed = flights.where(is_complete(NATURAL_KEY)).withColumn("key_hash", F.xxhash64(*NATURAL_KEY))
-    repeated_hashes = materialize(keyed.groupBy("key_hash").count().where("count > 1").drop("count"))
     disagrees = " OR ".join(
         f"count({delay}) NOT IN (0, count(*)) OR min({delay}) IS DISTINCT FROM max({delay})"
         for delay in ("dep_delay", "arr_delay")
     )
     return (
-        matching(keyed, repeated_hashes)
+        flights.where(is_complete(NATURAL_KEY))
         .groupBy(*NATURAL_KEY)
         .agg(
             F.count("*").alias("row_count"),

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pushback.operators.feed import winning_messages
-from pushback.operators.lookup import lookup
-from pushback.parallel import spread_if_small
-from pushback.plans import reports, timetable, training
-from pushback.settings import BROADCAST_BYTES
+from pushback.operators.lookup import KeyTotals, lookup
+from pushback.plans import network, quality, reports, timetable, training
+from pushback.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from pushback.sources.scratch import materialize
 from pushback.sources.tables import read_table
 from tests.rows import values
@@ -43,15 +42,29 @@ def test_top_rows_per_group_are_cut_down_before_the_shuffle(spark, data_dir):
         assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan_of(frame))
 
 
-def test_only_a_small_input_is_shuffled_to_occupy_the_cores(spark):
-    assert "Exchange" in plan_of(spread_if_small(spark.range(1000), "id"))
-    assert "Exchange" not in plan_of(spread_if_small(spark.range(10**12), "id"))
+@pytest.mark.parametrize("query, shuffles", [(network.knock_on_delay_chains, 1), (quality.repeated_flight_audit, 2)])
+def test_chains_and_repeats_copy_no_key_list_and_shuffle_sparingly(spark, data_dir, configure, query, shuffles):
+    configure(BROADCAST_BYTES.key, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(query(spark, data_dir))
+    assert plan.count("Exchange hashpartitioning") == shuffles
+    assert "explode" not in plan
+
+
+def test_the_tables_of_a_model_share_one_broadcast_budget(spark, configure):
+    rows = spark.range(100).selectExpr("id % 10 AS few", "id % 20 AS more", "id AS most")
+    totals = KeyTotals.compute(rows, {name: [name] for name in rows.columns}, {"flights": "1"})
+    configure(BROADCAST_BYTES.key, totals.sizes["most"])
+    attached = totals.attach(rows, F.col("flights"), "with_{}")
+    assert plan_of(attached).count("BroadcastHashJoin") == 2
+    assert values(attached, "with_few", "with_more", "with_most") == [(10, 5, 1)] * 100
 
 
 @pytest.fixture
 def hot_key_join(spark, configure) -> DataFrame:
     """A lookup in a table too large to broadcast, by rows of which a third have one key."""
     configure(BROADCAST_BYTES.key, 1000)
+    configure(HOT_KEY_ROWS.key, 25_000)
     configure("spark.sql.shuffle.partitions", 400)
     table = materialize(spark.range(1000).selectExpr("id AS key", "2 * id AS twice"))
     rows = spark.range(0, 600_000, 1, 32).withColumn("key", F.expr("if(id % 3 = 0, 7, id % 1000)"))
@@ -62,7 +75,18 @@ def test_a_large_lookup_table_is_not_broadcast_and_hot_keys_are_salted(hot_key_j
     configure("spark.sql.adaptive.enabled", False)
     per_task = values(hot_key_join.where("twice = 2 * key").groupBy(F.spark_partition_id()).count(), "count")
     assert sum(per_task) == 600_000 and max(per_task) < 60_000
-    assert "Broadcast" not in plan_of(hot_key_join)
+    assert plan_of(hot_key_join).count("SortMergeJoin") == 1
+
+
+def test_only_the_hot_keys_of_a_large_lookup_table_are_copied(hot_key_join, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 4)
+    execution = hot_key_join._jdf.queryExecution()
+    assert execution.toRdd().count() == 600_000
+    node = execution.executedPlan()
+    while node.nodeName() != "Generate":
+        node = node.children().last()
+    assert 1000 < node.metrics().apply("numOutputRows").value() < 1020
 
 
 def test_hot_keys_are_split_further_even_if_the_next_step_groups_by_them(hot_key_join, configure):
