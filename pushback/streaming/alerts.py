@@ -2,13 +2,14 @@
 
 At the end of every step, each airport is assessed on the flights reported during the lookback. A flight counts
 once, with its winning message of that time. Under the model, delays are independent draws with known
-probabilities, which gives the expected number of delayed flights and its standard deviation.
+probabilities, which bounds the chance of so many delays by luck, however few the flights.
 """
 
 import logging
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,12 +19,16 @@ from pushback.model.log_odds import DelayModel
 from pushback.model.store import load_fixed_model
 from pushback.operators.cleaning import label_delayed
 from pushback.operators.feed import PRECEDENCE
+from pushback.operators.grouping import sum_by
 from pushback.sources.lake import Dataset, Lake
-from pushback.streaming.arrivals import Arrivals, sized_state
+from pushback.sources.table_set import TableSet
+from pushback.streaming.arrivals import Arrivals
 
 logger = logging.getLogger(__name__)
 
-ALERTS = Dataset("live", "airport_alerts", "parquet")
+ALERTS = Dataset("live", "airport_alerts")
+
+_REPORTS, _FINAL, _OPEN = "recent_reports", "final", "open"
 
 
 @dataclass(frozen=True)
@@ -32,10 +37,9 @@ class AlertRule:
 
     step_minutes: how often airports are assessed.
     lookback_steps: for how many steps a report counts.
-    wait_minutes: how long an assessment waits for messages that are delivered out of order.
+    wait_minutes: how long an assessment can still be changed by messages that are delivered out of order.
     report_age_minutes: a message received longer than this after the flight left is history and doesn't count.
-    least_delayed: fewer delayed flights than this never raise an alert.
-    least_deviations: how many standard deviations the delayed flights must be above expectation.
+    false_alarm_rate: where delays follow the model, an assessment is an alert with at most this probability.
     time_zone: the zone of the timetable's dates and clock times.
     """
 
@@ -43,8 +47,7 @@ class AlertRule:
     lookback_steps: int = 3
     wait_minutes: int = 15
     report_age_minutes: int = 12 * 60
-    least_delayed: int = 2
-    least_deviations: float = 2.5
+    false_alarm_rate: float = 0.005
     time_zone: str = "UTC"
 
 
@@ -52,7 +55,7 @@ DEFAULT_RULE = AlertRule()
 
 
 def _reports(messages: DataFrame, model: DelayModel, rule: AlertRule) -> DataFrame:
-    """Each message as a `report`. One that says nothing about a recent departure has no airport."""
+    """Each message as a `report` for the next `step`. One that tells of no recent departure has no airport."""
     is_live = F.expr("withdrawn IS NOT TRUE") & (F.abs(report_age(rule.time_zone)) <= rule.report_age_minutes)
     report = F.struct(
         *PRECEDENCE,
@@ -60,71 +63,101 @@ def _reports(messages: DataFrame, model: DelayModel, rule: AlertRule) -> DataFra
         "is_delayed",
         model.probability().alias("chance"),
     )
+    step = F.expr(f"floor(unix_seconds(received_at) / {60 * rule.step_minutes}) + 1")
     scored = model.score(add_features(label_delayed(messages)))
-    return scored.select("flight_id", "received_at", report.alias("report"))
-
+    return scored.select("flight_id", step.alias("step"), "received_at", report.alias("report"))
 
-def airport_alerts(messages: DataFrame, model: DelayModel, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
-    """One row per airport and step at which its alert is 'raised', 'ongoing' or 'cleared'.
 
-    Works on a stream or on a table. A window spans one step more than the lookback, so it holds the evidence
-    of both this assessment and the one before, and a change is seen without further state. An alert holds for
-    one step unless the next row renews it.
-    """
-    step = f"INTERVAL {rule.step_minutes} MINUTES"
-    window = F.window(
-        "received_at", f"{rule.step_minutes * (rule.lookback_steps + 1)} minutes", f"{rule.step_minutes} minutes"
-    )
-    winners = (
-        _reports(messages, model, rule)
-        .withWatermark("received_at", f"{rule.wait_minutes} minutes")
-        .withColumn("window", window)
-        .groupBy("window", "flight_id")
-        .agg(
-            F.expr(f"max(if(received_at >= window.start + {step}, report, NULL)) AS latest"),
-            F.expr(f"max(if(received_at < window.end - {step}, report, NULL)) AS previous"),
-        )
-        .selectExpr("window", "stack(2, true, latest, false, previous) AS (is_latest, report)")
-        .select("window", "is_latest", "report.*")
-        .where("origin IS NOT NULL")
-    )
+def _best_per_step(reports: DataFrame) -> DataFrame:
+    return reports.groupBy("flight_id", "step").agg(*(F.max(name).alias(name) for name in ("received_at", "report")))
 
-    def deviations(counts: str) -> str:
-        excess = f"sum(if({counts}, is_delayed - chance, 0))"
-        return f"try_divide({excess}, sqrt(sum(if({counts}, chance * (1 - chance), 0))))"
 
-    def on_alert(counts: str) -> str:
-        enough = f"sum(if({counts}, is_delayed, 0)) >= {rule.least_delayed}"
-        return f"({enough} AND {deviations(counts)} >= {rule.least_deviations}) IS TRUE"
+def _assessments(reports: DataFrame, rule: AlertRule) -> DataFrame:
+    """Per airport and step, the flights that count and a bound on the chance of that many delays (Hoeffding, 1963).
 
+    A report counts until it ages or a higher one has come, so one that comes after a higher one never does. The step
+    after its last is assessed too, which is where an alert may clear.
+    """
+    highest_first = Window.partitionBy("flight_id").orderBy(F.desc("report"), "step")
+    higher = highest_first.rowsBetween(Window.unboundedPreceding, -1)
+    spans = reports.withColumn("until", F.least(F.col("step") + rule.lookback_steps, F.min("step").over(higher)))
+    steps = spans.where("until > step AND report.origin IS NOT NULL").selectExpr(
+        "report.*", "until", "explode(sequence(step, until)) AS step"
+    )
+    measures = {"flights": "1", "delayed_flights": "is_delayed", "expected_delays": "chance"}
+    counting = {name: f"if(step < until, {value}, 0)" for name, value in measures.items()}
+    totals = sum_by(steps, ["origin", "step"], counting)
+    on_time = "(flights - delayed_flights)"
+    log_bound = f"""delayed_flights * ln(expected_delays / delayed_flights)
+                    + if({on_time} > 0, {on_time} * ln((flights - expected_delays) / {on_time}), 0)"""
+    return totals.selectExpr("*", f"if(delayed_flights > expected_delays, coalesce(exp({log_bound}), 0), 1) AS p_value")
+
+
+def _alerts(reports: DataFrame, rule: AlertRule) -> DataFrame:
+    is_on_alert = F.col("p_value") <= rule.false_alarm_rate
+    was_on_alert = F.lag(is_on_alert, default=False).over(Window.partitionBy("origin").orderBy("step"))
     return (
-        winners.groupBy("window", "origin")
-        .agg(
-            F.expr("count_if(is_latest) AS flights"),
-            F.expr("sum(if(is_latest, is_delayed, 0)) AS delayed_flights"),
-            F.expr("sum(if(is_latest, chance, 0)) AS expected_delays"),
-            F.expr(f"{deviations('is_latest')} AS deviations"),
-            F.expr(f"{on_alert('is_latest')} AS is_on_alert"),
-            F.expr(f"{on_alert('NOT is_latest')} AS was_on_alert"),
-        )
+        _assessments(reports, rule)
+        .withColumns({"is_on_alert": is_on_alert, "was_on_alert": was_on_alert})
         .where("is_on_alert OR was_on_alert")
         .selectExpr(
             "origin",
-            "window.end AS assessed_at",
+            f"timestamp_seconds(step * {60 * rule.step_minutes}) AS assessed_at",
             "CASE WHEN NOT is_on_alert THEN 'cleared' WHEN was_on_alert THEN 'ongoing' ELSE 'raised' END AS status",
             "flights",
             "delayed_flights",
             "expected_delays",
-            "deviations",
+            "p_value",
         )
     )
 
 
+def airport_alerts(messages: DataFrame, model: DelayModel, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+    """For a table of messages, one row per airport and step at which its alert is 'raised', 'ongoing' or 'cleared'."""
+    return _alerts(_best_per_step(_reports(messages, model, rule)), rule)
+
+
+def _assess_batch(tables: TableSet, reports: DataFrame, rule: AlertRule) -> None:
+    """Assess anew all steps that are not final, and make final those whose waiting time the newest message has ended."""
+    step_seconds = 60 * rule.step_minutes
+    final_until = tables.facts.get("final_until", -math.inf)
+    if _REPORTS in tables:
+        # Two live reports of one departure can be twice the report age apart, and the earlier may outrank the later.
+        memory = 60 * 2 * rule.report_age_minutes + step_seconds * rule.lookback_steps
+        is_recent = F.unix_seconds("received_at") >= final_until - memory
+        reports = reports.unionByName(tables.read(_REPORTS).where(is_recent))
+    recent = tables.write(_REPORTS, _best_per_step(reports))
+    assessed_at = F.unix_seconds("assessed_at")
+    alerts = tables.write(_OPEN, _alerts(recent, rule).where(assessed_at > final_until))
+
+    newest = recent.agg(F.unix_seconds(F.max("received_at"))).first()[0]
+    if newest is not None and (due := (newest - 60 * rule.wait_minutes) // step_seconds * step_seconds) > final_until:
+        tables.append(_FINAL, alerts.where(assessed_at <= due))
+        tables.facts["final_until"] = due
+    tables.commit()
+
+
 def start_alerts(lake: Lake, arrivals: Arrivals, rule: AlertRule = DEFAULT_RULE) -> list[StreamingQuery]:
-    """Append the alerts of the status feed as their waiting time ends. State covers one lookback only."""
+    """Assess the airports after every batch of the status feed; see `read_alerts`. Only recent reports are kept."""
     model = load_fixed_model(lake)
     if model.calibration is None:
         logger.warning("The saved model is not calibrated, so its expectations will be overconfident")
-    alerts = airport_alerts(arrivals.read(lake.spark, "flight_feed"), model, rule)
-    with sized_state(lake.spark):
-        return [arrivals.append_to(lake, ALERTS, alerts)]
+
+    def save(messages: DataFrame) -> None:
+        _assess_batch(lake.table_set(ALERTS), _reports(messages, model, rule), rule)
+
+    return [arrivals.for_each_batch(lake, ALERTS, arrivals.read(lake.spark, "flight_feed"), save)]
+
+
+def read_alerts(lake: Lake) -> DataFrame:
+    """The rows of `airport_alerts` so far, and whether each `is_final`.
+
+    The others say what holds unless further messages change it. So an alert shows as soon as its evidence has
+    arrived, and clears on time even if the feed falls silent.
+    """
+    tables = lake.table_set(ALERTS)
+    is_open = F.unix_seconds("assessed_at") > tables.facts.get("final_until", -math.inf)
+    alerts = tables.read(_OPEN).where(is_open)
+    if _FINAL in tables:
+        alerts = tables.read(_FINAL).unionByName(alerts)
+    return alerts.withColumn("is_final", ~is_open)

@@ -1,7 +1,6 @@
-import math
 import random
 from dataclasses import replace
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from itertools import count, product
 
 import pytest
@@ -11,11 +10,13 @@ from pushback.model.features import add_features
 from pushback.model.log_odds import Calibration, fit
 from pushback.model.store import save_model
 from pushback.operators.cleaning import clean
-from pushback.settings import STATE_PARTITIONS
-from pushback.streaming.alerts import ALERTS, airport_alerts, start_alerts
+from pushback.streaming.alerts import DEFAULT_RULE, AlertRule, airport_alerts, read_alerts, start_alerts
 from pushback.streaming.arrivals import Arrivals, wait_for
 from tests.rows import corrected, deliver, flights, messages, values
 
+# Two delayed flights out of two have a chance of 0.011 at AAA, which is an alert by this rule.
+RULE = AlertRule(false_alarm_rate=0.02)
+
 _message_ids = count(1)
 
 
@@ -42,7 +43,7 @@ def timeline(alerts):
 def test_an_alert_is_raised_at_the_next_step_and_cleared_when_its_evidence_has_aged(spark, model):
     surprising = [report(1, 9), report(2, 9)]
     expected_anyway = [report(flight_id, 9, origin="SLOW") for flight_id in (3, 4, 5)]
-    assert timeline(airport_alerts(messages(spark, *surprising, *expected_anyway), model)) == [
+    assert timeline(airport_alerts(messages(spark, *surprising, *expected_anyway), model, RULE)) == [
         (10, "AAA", "raised", 2),
         (11, "AAA", "ongoing", 2),
         (12, "AAA", "ongoing", 2),
@@ -53,13 +54,13 @@ def test_an_alert_is_raised_at_the_next_step_and_cleared_when_its_evidence_has_a
 @pytest.mark.parametrize("change", [{"dep_delay": 0}, {"withdrawn": True, "origin": None}, {"origin": "BBB"}])
 def test_a_correction_clears_an_alert(spark, model, change):
     feed = messages(spark, report(1, 9), report(2, 9), report(2, 10, revision=2, **change))
-    assert timeline(airport_alerts(feed, model)) == [(10, "AAA", "raised", 2), (11, "AAA", "cleared", 1)]
+    assert timeline(airport_alerts(feed, model, RULE)) == [(10, "AAA", "raised", 2), (11, "AAA", "cleared", 1)]
 
 
 def test_repeats_and_reports_about_the_past_raise_nothing(spark, model):
     one_flight = [report(1, 9)] * 3 + [report(1, 10, revision=2)]
     history = [report(flight_id, 9, fl_date=date(2024, 1, 1)) for flight_id in (2, 3, 4)]
-    assert airport_alerts(messages(spark, *one_flight, *history), model).isEmpty()
+    assert airport_alerts(messages(spark, *one_flight, *history), model, RULE).isEmpty()
 
 
 def test_a_busy_feed_gives_the_alerts_of_an_hour_by_hour_loop(spark, model):
@@ -78,10 +79,12 @@ def test_a_busy_feed_gives_the_alerts_of_an_hour_by_hour_loop(spark, model):
     chances = {"AAA": 10.5 / 101, "SLOW": 90.5 / 101, "NEW": 0.5}
     expected, on_alert = [], set()
     for hour, (origin, chance) in product(range(24), chances.items()):
-        records = corrected([], [message for message in feed if hour - 3 <= message["received_at"].hour < hour])
+        winners = corrected([], [message for message in feed if message["received_at"].hour < hour])
+        records = [row for row in winners if row["received_at"].hour >= hour - 3]
         delays = [row["dep_delay"] > 15 for row in records if row["origin"] == origin and row["dep_delay"] is not None]
-        excess, spread = sum(delays) - chance * len(delays), math.sqrt(chance * (1 - chance) * len(delays))
-        if sum(delays) >= 2 and excess >= 2.5 * spread:
+        late, on_time, share = sum(delays), len(delays) - sum(delays), sum(delays) / max(len(delays), 1)
+        under_model, at_best = (rate**late * (1 - rate) ** on_time for rate in (chance, share))
+        if share > chance and under_model <= RULE.false_alarm_rate * at_best:
             expected.append((hour, origin, "ongoing" if origin in on_alert else "raised", sum(delays)))
             on_alert.add(origin)
         elif origin in on_alert:
@@ -89,20 +92,49 @@ def test_a_busy_feed_gives_the_alerts_of_an_hour_by_hour_loop(spark, model):
             on_alert.remove(origin)
 
     assert {status for _, _, status, _ in expected} == {"raised", "ongoing", "cleared"}
-    assert timeline(airport_alerts(messages(spark, *feed, *feed[:30]), model)) == sorted(expected)
+    assert timeline(airport_alerts(messages(spark, *feed, *feed[:30]), model, RULE)) == sorted(expected)
+
+
+def test_delays_drawn_from_the_model_stay_under_the_false_alarm_rate(spark, model):
+    draw, feed, days = random.Random(3), [], 3000
+    for day in (date(2020, 1, 1) + timedelta(number) for number in range(days)):
+        timing = {"fl_date": day, "received_at": datetime(day.year, day.month, day.day, 9, 30, tzinfo=timezone.utc)}
+        for _ in range(draw.randint(2, 6)):
+            feed.append(report(len(feed), 9, dep_delay=25 * (draw.random() < 10.5 / 101), **timing))
+    raised = airport_alerts(messages(spark, *feed), model).where("status = 'raised'")
+    assert raised.count() <= DEFAULT_RULE.false_alarm_rate * days
 
 
-def test_the_stream_waits_for_stragglers_only_so_long(spark, lake, model, tmp_path, configure):
-    configure(STATE_PARTITIONS.key, 2)
+@pytest.fixture
+def alerts_after(spark, lake, model, tmp_path):
+    """Deliver messages, let the stream catch up, and return its alerts."""
     save_model(lake, model)
 
-    def alerts_after(*reports):
+    def run(*reports):
         deliver(messages(spark, *reports), tmp_path / "arrivals")
-        wait_for(start_alerts(lake, Arrivals(str(tmp_path / "arrivals"))))
-        return timeline(lake.read(ALERTS))
+        wait_for(start_alerts(lake, Arrivals(str(tmp_path / "arrivals")), RULE))
+        return read_alerts(lake)
+
+    return run
+
+
+def test_a_burst_followed_by_silence_is_reported_at_once_and_cleared_in_time(alerts_after):
+    alerts = timeline(alerts_after(*(report(flight_id, 9) for flight_id in range(50))))
+    assert (alerts[0], alerts[-1]) == ((10, "AAA", "raised", 50), (13, "AAA", "cleared", 0))
+
+
+def test_a_stale_revision_raises_nothing_hours_later(alerts_after):
+    on_time = [report(flight_id, 9, revision=2, dep_delay=0) for flight_id in (1, 2)]
+    alerts_after(*on_time, report(3, 14, origin="SLOW"))
+    assert alerts_after(*(report(flight_id, 14, crs_dep_time=900) for flight_id in (1, 2))).isEmpty()
+
 
-    assert alerts_after(report(1, 9)) == []
-    assert alerts_after(report(2, 9), report(3, 10, origin="SLOW")) == [(10, "AAA", "raised", 2)]
+def test_the_stream_waits_for_stragglers_only_so_long(alerts_after):
+    assert timeline(alerts_after(report(1, 9))) == []
+    straggler = [report(2, 9), report(3, 10, origin="SLOW")]
+    assert timeline(alerts_after(*straggler).where("is_final")) == [(10, "AAA", "raised", 2)]
     far_too_late = [report(4, 2), report(5, 2)]
-    statuses = [(hour, status) for hour, _, status, _ in alerts_after(*far_too_late, report(6, 20, origin="SLOW"))]
+    alerts = alerts_after(*far_too_late, *straggler, report(6, 20, origin="SLOW"))
+    statuses = [(hour, status) for hour, _, status, _ in timeline(alerts)]
     assert statuses == [(10, "raised"), (11, "ongoing"), (12, "ongoing"), (13, "cleared")]
+    assert all(values(alerts, "is_final"))
