@@ -57,7 +57,7 @@ def _database(args: Namespace) -> Database:
 
 def _clean(lake: Lake, args: Namespace):
     """Turn raw CSV files into the clean layer and the four delay reports."""
-    clean_and_report.run(lake, args.raw)
+    clean_and_report.run(lake, args.raw, args.infer_types)
     return clean_and_report.read_overview(lake)
 
 
@@ -87,7 +87,7 @@ def _catalog(lake: Lake, args: Namespace):
 
 def _refresh(lake: Lake, args: Namespace):
     """Run clean, monthly, model and publish in order, skipping what is up to date."""
-    return refresh.run(lake, args.raw, _database(args))
+    return refresh.run(lake, args.raw, _database(args), args.infer_types)
 
 
 def _score(lake: Lake, args: Namespace):
@@ -109,7 +109,7 @@ def _ingest(lake: Lake, args: Namespace):
 
 def _backfill(lake: Lake, args: Namespace):
     """Append the CSV exports that are not in the archive yet."""
-    archive.backfill(lake, read_lines(lake.spark, args.exports))
+    archive.backfill_folder(lake, args.exports)
     return archive.read_archive(lake, archive.LEDGER)
 
 
@@ -149,6 +149,7 @@ _ARGUMENTS = {
     "load": {"help": "status messages in Parquet"},
     "stream": {"choices": STREAMS},
     "arrivals": {"help": "the folder in which files arrive"},
+    "--infer-types": {"action": "store_true", "help": "scan the raw files once more to type their extra columns"},
     "--property": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a JDBC property"},
     "--location": {"help": "where to store the tables, instead of the catalog's warehouse"},
     "--sketch-quantiles": {"action": "store_true", "help": "take approximate candidate thresholds"},
@@ -161,12 +162,12 @@ _ARGUMENTS = {
 }
 
 _LAKE_COMMANDS = {
-    "clean": (_clean, ["raw"]),
+    "clean": (_clean, ["raw", "--infer-types"]),
     "monthly": (_monthly, []),
     "model": (_model, ["--sketch-quantiles", "--calibrate"]),
     "publish": (_publish, ["url", "--property"]),
     "catalog": (_catalog, ["database", "--location"]),
-    "refresh": (_refresh, ["raw", "url", "--property"]),
+    "refresh": (_refresh, ["raw", "url", "--property", "--infer-types"]),
     "score": (_score, ["timetable"]),
     "challenge": (_challenge, []),
     "ingest": (_ingest, ["exports"]),

@@ -6,10 +6,13 @@ The jobs take the files as lines; `sources.csv_files.read_lines` reads a folder
 from pyspark.sql import DataFrame
 
 from pushback.operators.cleaning import clean
-from pushback.operators.csv_lines import CsvLines
+from pushback.operators.csv_lines import CsvLines, flights_of, rejected_of
 from pushback.operators.grouping import sum_by
 from pushback.operators.lookup import not_matching
+from pushback.sources.csv_files import list_files, read_lines
 from pushback.sources.lake import Dataset, Lake
+from pushback.sources.scratch import materialized
+from pushback.sources.table_set import TableSet
 
 TYPED_FLIGHTS = Dataset("raw", "flights_typed")
 QUARANTINE = Dataset("raw", "quarantine")
@@ -17,6 +20,7 @@ ARCHIVE = Dataset("clean", "flights_archive")
 
 # The tables of the archive.
 FLIGHTS, REJECTED_LINES, LEDGER = "flights", "quarantine", "ledger"
+_SEEN_FILES = "seen_files"
 
 
 def quarantine(lake: Lake, lines: DataFrame) -> None:
@@ -26,8 +30,8 @@ def quarantine(lake: Lake, lines: DataFrame) -> None:
 
 def ingest(lake: Lake, lines: DataFrame) -> None:
     """Replace the typed flights, with each file's extra columns, and the quarantine table."""
-    parsed = CsvLines.split(lines)
-    lake.write_all({TYPED_FLIGHTS: parsed.flights(), QUARANTINE: parsed.rejected()})
+    with materialized(CsvLines.split(lines).outcomes()) as outcomes:
+        lake.write_all({TYPED_FLIGHTS: flights_of(outcomes), QUARANTINE: rejected_of(outcomes)})
 
 
 def _ledger_entries(lines: DataFrame, rejected: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -46,6 +50,17 @@ def _ledger_entries(lines: DataFrame, rejected: DataFrame, loaded: DataFrame) ->
     )
 
 
+def _append_new_files(tables: TableSet, lines: DataFrame) -> None:
+    if LEDGER in tables:
+        lines = not_matching(lines, tables.read(LEDGER).select("file_id"))
+        if lines.isEmpty():
+            return
+    with materialized(CsvLines.split(lines).outcomes()) as outcomes:
+        loaded = tables.append(FLIGHTS, clean(flights_of(outcomes)))
+        rejected = tables.append(REJECTED_LINES, rejected_of(outcomes))
+    tables.append(LEDGER, _ledger_entries(lines, rejected, loaded))
+
+
 def backfill(lake: Lake, lines: DataFrame) -> None:
     """Append a delivery of whole files to the archive, skipping the files that its ledger already lists.
 
@@ -53,17 +68,22 @@ def backfill(lake: Lake, lines: DataFrame) -> None:
     the ledger entries, so a stopped load leaves nothing behind and can be offered again.
     """
     tables = lake.table_set(ARCHIVE)
-    if LEDGER in tables:
-        lines = not_matching(lines, tables.read(LEDGER).select("file_id"))
-        if lines.isEmpty():
-            return
-    parsed = CsvLines.split(lines)
-    loaded = tables.append(FLIGHTS, clean(parsed.flights()))
-    rejected = tables.append(REJECTED_LINES, parsed.rejected())
-    tables.append(LEDGER, _ledger_entries(lines, rejected, loaded))
+    _append_new_files(tables, lines)
     tables.commit()
 
 
+def backfill_folder(lake: Lake, folder: str) -> None:
+    """`backfill` for the files under a folder. Those seen before at the same place, size and time are not opened."""
+    tables = lake.table_set(ARCHIVE)
+    unseen = list_files(lake.spark, folder)
+    if _SEEN_FILES in tables:
+        unseen = not_matching(unseen, tables.read(_SEEN_FILES))
+    if paths := [row.path for row in unseen.collect()]:
+        _append_new_files(tables, read_lines(lake.spark, folder, only=paths))
+        tables.append(_SEEN_FILES, unseen.select("stamp"))
+        tables.commit()
+
+
 def read_archive(lake: Lake, table: str) -> DataFrame:
     """The archive's `FLIGHTS`, `REJECTED_LINES` or `LEDGER`."""
     return lake.table_set(ARCHIVE).read(table)

@@ -20,7 +20,6 @@ from pushback.functions.csv_text import (
     without_byte_order_mark,
 )
 from pushback.operators.lookup import lookup
-from pushback.parallel import spread_if_small
 from pushback.schema import FLIGHT_COLUMNS
 from pushback.sources.scratch import materialize
 
@@ -53,6 +52,16 @@ def _usable_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def flights_of(outcomes: DataFrame) -> DataFrame:
+    """The typed flight columns of every record, and its other columns as names and values in `extras`."""
+    return outcomes.where("reason IS NULL").drop("file_name", "reason", "line")
+
+
+def rejected_of(outcomes: DataFrame) -> DataFrame:
+    """The lines that can't be read as a record, with the `reason`. A mistyped value is no reason."""
+    return outcomes.where("reason IS NOT NULL").select("file_id", "line_no", "file_name", "reason", "line")
+
+
 @dataclass(frozen=True)
 class CsvLines:
     """Data lines matched with their file's header. Each is either a record or rejected."""
@@ -64,26 +73,30 @@ class CsvLines:
     def split(cls, lines: DataFrame) -> "CsvLines":
         """Read and store the files' headers, and check every other line against its own."""
         headers = materialize(_usable_headers(lines))
-        data_lines = spread_if_small(lines.where("line_no != 1"), "file_id", "line_no")
-        data_lines = _with_field_count(lookup(data_lines, headers, ["file_id"]), "line")
+        data_lines = _with_field_count(lookup(lines.where("line_no != 1"), headers, ["file_id"]), "line")
         return cls(headers, data_lines.withColumn("reason", F.expr(_REASON)))
 
     def _records(self) -> DataFrame:
         return self.data_lines.where("reason IS NULL").withColumn("fields", split_record("line", F.size("names")))
 
-    def rejected(self) -> DataFrame:
-        """The lines that can't be read as a record, with the `reason`. A mistyped value is no reason."""
-        return self.data_lines.where("reason IS NOT NULL").select("file_id", "line_no", "file_name", "reason", "line")
-
-    def flights(self) -> DataFrame:
-        """The typed flight columns of every record, and its other columns as names and values in `extras`."""
+    def outcomes(self) -> DataFrame:
+        """Every data line with the columns of both `flights_of` and `rejected_of`. Store it to check lines once."""
+        is_record = F.isnull("reason")
+        split = self.data_lines.withColumn("fields", F.when(is_record, split_record("line", F.size("names"))))
         typed = [
             typed_value(f"get(fields, positions[{index}])", kind).alias(name)
             for index, (name, kind) in enumerate(FLIGHT_COLUMNS.items())
         ]
         extra = "named_struct('name', names[at], 'value', if(fields[at] = '', NULL, fields[at]))"
         extras = F.expr(f"transform(extra_positions, at -> {extra}) AS extras")
-        return self._records().select("file_id", "line_no", *typed, extras)
+        rejected_line = F.when(~is_record, F.col("line")).alias("line")
+        return split.select("file_id", "line_no", *typed, extras, "file_name", "reason", rejected_line)
+
+    def rejected(self) -> DataFrame:
+        return rejected_of(self.data_lines)
+
+    def flights(self) -> DataFrame:
+        return flights_of(self.outcomes())
 
     def column_types(self) -> DataFrame:
         """Per file and column, the number of `filled` values and the narrowest type that fits them all."""

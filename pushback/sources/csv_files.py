@@ -1,10 +1,16 @@
 """Raw flight files in CSV."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from pushback.errors import MissingColumnsError
+from pushback.functions import quoted
+from pushback.operators.lookup import lookup
 from pushback.schema import FLIGHT_COLUMNS
+from pushback.sources import files
 from pushback.sources.scratch import materialize
 
 # RFC 4180 with a header. Spark's defaults would treat backslashes as escapes and trim codes when writing.
@@ -15,77 +21,123 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Holds the whole line where it has more or fewer fields than the header, and is null otherwise.
+DAMAGED_LINE = "_damaged_line"
+
 _KNOWN_TYPES = {"flight_id": "bigint", **FLIGHT_COLUMNS}
 
 
-def _typed_by_name(header_name: str) -> Column:
-    text = "`" + header_name.replace("`", "``") + "`"
-    name = header_name.lower()
-    if name not in _KNOWN_TYPES:
-        return F.expr(text)
-    number = f"try_cast({text} AS DOUBLE)"
+def require_columns(present: Iterable[str], needed: Iterable[str], path: str) -> None:
+    folded = {name.lower() for name in present}
+    if missing := [name for name in needed if name not in folded]:
+        raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    return spark.read.options(**CSV_OPTIONS).csv(path, recursiveFileLookup=True).columns
+
+
+def read_text(reader: DataFrameReader | DataStreamReader, path: str, header: Sequence[str]) -> DataFrame:
+    """All fields of the CSV files under `path` as text, and `DAMAGED_LINE`. A file with another header fails."""
+    schema = ", ".join(f"{quoted(name)} string" for name in [*header, DAMAGED_LINE])
+    # Spark counts a line's fields only if it splits off all of them.
+    checks = {"columnPruning": False, "enforceSchema": False, "columnNameOfCorruptRecord": DAMAGED_LINE}
+    text = reader.schema(schema).options(**CSV_OPTIONS, **checks, recursiveFileLookup=True).csv(path)
+    # It also refuses to read that column alone, as a count would. Appending nothing from another one prevents that.
+    nothing = F.expr(f"left(coalesce({quoted(header[0])}, ''), 0)")
+    return text.withColumn(DAMAGED_LINE, F.concat(DAMAGED_LINE, nothing))
+
+
+def _typed(header_name: str, kind: str) -> Column:
+    number = f"try_cast({quoted(header_name)} AS DOUBLE)"
     casts = {
         "double": f"if(abs({number}) < double('Infinity'), {number}, NULL)",
         "int": f"try_cast({number} AS INT)",
     }
-    kind = _KNOWN_TYPES[name]
-    return F.expr(f"{casts.get(kind, f'try_cast({text} AS {kind})')} AS {name}")
+    return F.expr(casts.get(kind, f"try_cast({quoted(header_name)} AS {kind})"))
+
+
+def typed_by_name(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give the columns in `types`, in any case and order, that name and type. A value that doesn't fit gets null."""
+    declared = {name.lower(): name for name in types}
+
+    def column(own_name: str) -> Column:
+        name = declared.get(own_name.lower())
+        return _typed(own_name, types[name]).alias(name) if name else F.col(quoted(own_name))
+
+    return rows.select(*map(column, rows.columns))
+
+
+def intact(text: DataFrame) -> DataFrame:
+    """The lines of `read_text` that have the right number of fields."""
+    return text.where(F.isnull(DAMAGED_LINE)).drop(DAMAGED_LINE)
+
+
+def read_raw_text(spark: SparkSession, path: str) -> DataFrame:
+    """`read_text` for raw flight files, which share one header with all the flight columns."""
+    header = read_header(spark, path)
+    require_columns(header, FLIGHT_COLUMNS, path)
+    return read_text(spark.read, path, header)
+
+
+def raw_types(spark: SparkSession, path: str, infer_extra_types: bool) -> dict[str, str]:
+    """The types of the flight columns and `flight_id`, and if wanted, at the cost of a scan, those of the others."""
+    if not infer_extra_types:
+        return dict(_KNOWN_TYPES)
+    inferred = spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True, recursiveFileLookup=True)
+    return _KNOWN_TYPES | {name: kind for name, kind in inferred.dtypes if name.lower() not in _KNOWN_TYPES}
 
 
 def read_raw_flights(spark: SparkSession, path: str, infer_extra_types: bool = False) -> DataFrame:
     """Read all CSV files under `path`, which share one header, typing the flight columns and `flight_id` by name.
 
-    Known columns match in any case and order, and get lower-case names. A value that isn't of its column's
-    type becomes null. Other columns pass through as text, unless `infer_extra_types` spends a second scan
-    on them. A file with another header fails the read; such a mix is for `jobs.archive`.
+    Other columns pass through as text, unless their types are inferred. Lines with the wrong number of fields are
+    left out; `jobs.clean_and_report` sets them aside. A mix of headers is for `jobs.archive`.
     """
+    return typed_by_name(intact(read_raw_text(spark, path)), raw_types(spark, path, infer_extra_types))
 
-    def read(infer_types: bool) -> DataFrame:
-        reader = spark.read.options(**CSV_OPTIONS)
-        return reader.csv(path, enforceSchema=False, inferSchema=infer_types, recursiveFileLookup=True)
-
-    text = read(infer_types=False)
-    present = {name.lower() for name in text.columns}
-    missing = [name for name in FLIGHT_COLUMNS if name not in present]
-    if missing:
-        raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
 
-    columns = {name: _typed_by_name(name) for name in text.columns}
-    if infer_extra_types:
-        for name, kind in read(infer_types=True).dtypes:
-            if name.lower() not in _KNOWN_TYPES:
-                columns[name] = columns[name].try_cast(kind).alias(name)
-    return text.select(*columns.values())
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` of every file under `path`, and a `stamp` that changes if it is rewritten. No content is read."""
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return listing.selectExpr("path", "xxhash64(path, length, modificationTime) AS stamp")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every text line under `path` as `file_id`, `line_no` (from 1), `file_name` and `line`.
+def read_lines(spark: SparkSession, root: str, only: Sequence[str] | None = None) -> DataFrame:
+    """Every text line under `root`, or `only` in some of its files, as `file_id`, `line_no`, `file_name` and `line`.
 
     A large file is read by many tasks. Each numbers its own lines, and the line counts of the splits before
-    it are added afterwards. `file_id` is a hash of the file's location.
+    it are added afterwards. `file_name` is relative to `root`, and `file_id` is a hash of that name and all lines:
+    the same wherever the file is offered from, and different for another file of the same name.
     """
-    split = ["file_name", "split_start"]
+    split = ["location", "split_start"]
+    paths = [root] if only is None else list(map(files.without_wildcards, only))
     lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS file_name",
+        spark.read.text(paths, recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS location",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS serial",
             "value AS line",
         )
     )
-    so_far = Window.partitionBy("file_name").orderBy("split_start")
+    so_far = Window.partitionBy("location").orderBy("split_start")
     shifts = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .select(*split, (F.sum("lines").over(so_far) - F.col("last_serial")).alias("shift"))
     )
-    return lines.join(materialize(shifts), split).selectExpr(
-        "xxhash64(file_name) AS file_id", "serial + shift AS line_no", "file_name", "line"
+    numbered = lookup(lines, materialize(shifts), split).selectExpr("location", "serial + shift AS line_no", "line")
+    down_to_root = rf"^[^/]*(//[^/]*)?/([^/]+/){{0,{files.depth(spark, root)}}}"
+    identities = (
+        numbered.groupBy("location")
+        .agg(F.expr("bit_xor(xxhash64(line_no, line)) AS content"))
+        .withColumn("file_name", F.regexp_replace("location", down_to_root, ""))
+        .selectExpr("location", "xxhash64(file_name, content) AS file_id", "file_name")
     )
+    return lookup(numbered, materialize(identities), ["location"]).select("file_id", "line_no", "file_name", "line")
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A value that changes when a file under `path` is added, removed or rewritten. No content is read."""
-    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    count, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    count, digest = list_files(spark, path).selectExpr("count(*)", "bit_xor(stamp)").first()
     return f"{count}:{digest}"

@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
 import json
+import re
 from typing import Any
 from uuid import uuid4
 
@@ -17,6 +18,17 @@ def join(root: str, *names: str) -> str:
     return "/".join([root.rstrip("/"), *names])
 
 
+def without_wildcards(path: str) -> str:
+    """The pattern that matches just this path, for readers that expand wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the absolute form of a path."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).depth()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _locate(spark, path)
     return file_system.exists(hadoop_path)
