@@ -136,7 +136,7 @@ def _update_model(lake: Lake, args: Namespace):
 
 def _stream(lake: Lake, args: Namespace):
     """Run a streaming job over a folder of arriving files."""
-    arrivals = Arrivals(args.arrivals, args.files_per_batch, args.poll_interval, args.arrivals_format)
+    arrivals = Arrivals(args.arrivals, args.files_per_batch, args.poll_interval, args.arrivals_format, args.schema)
     wait_for(STREAMS[args.stream](lake, arrivals))
 
 
@@ -157,6 +157,7 @@ _ARGUMENTS = {
     "--start": {"action": "store_true", "help": "begin anew from the clean layer first"},
     "--promote": {"action": "store_true", "help": "afterwards replace the clean layer with the result"},
     "--arrivals-format": {"choices": _FORMATS, "default": "parquet", "help": "of the arriving files"},
+    "--schema": {"help": "the columns of the arriving files, such as 'FL_DATE date, GATE string'"},
     "--files-per-batch": {"type": int, "help": "the most files that one batch takes"},
     "--poll-interval": {"help": "keep running and look for files this often, such as '1 minute'"},
 }
@@ -175,7 +176,7 @@ _LAKE_COMMANDS = {
     "merge": (_merge, ["load", "--start", "--promote"]),
     "update-routes": (_update_routes, ["load", "--start"]),
     "update-model": (_update_model, ["load"]),
-    "stream": (_stream, ["stream", "arrivals", "--arrivals-format", "--files-per-batch", "--poll-interval"]),
+    "stream": (_stream, ["stream", "arrivals", "--arrivals-format", "--schema", "--files-per-batch", "--poll-interval"]),
 }
 
 

@@ -5,16 +5,19 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import RLock
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
-from pushback.schema import TABLES, ddl
+from pushback.schema import FLIGHT_COLUMNS, TABLES, ddl
 from pushback.settings import STATE_PARTITIONS
-from pushback.sources.csv_files import CSV_OPTIONS
+from pushback.sources.csv_files import DAMAGED_LINE, intact, read_header, read_text, require_columns, typed_by_name
 from pushback.sources.lake import Dataset, Lake
 
 # By default Spark ignores a file that is a week older than the newest one, and a moved file keeps its age.
-_NEVER_TOO_OLD = "36500d"
+NEVER_TOO_OLD = "36500d"
 _FAILURE_CHECK_SECONDS = 5
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # A cluster that is still starting reports fewer cores than it will have.
@@ -29,21 +32,44 @@ class Arrivals:
 
     With a `poll_interval` such as "1 minute" a job runs until it is stopped. Without, it handles what has
     arrived and ends, which suits a schedule.
+
+    `schema` declares the files' columns, such as "FL_DATE date, GATE string", for CSV in the header's order. Without
+    it, the files that are there at the start tell the columns, and if there are none, the input table does.
     """
 
     folder: str
     files_per_batch: int | None = None
     poll_interval: str | None = None
     file_format: str = "parquet"
+    schema: str | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The files as a stream with the declared schema of an input table. A CSV header must match it."""
-        reader = spark.readStream.schema(ddl(TABLES[table])).option("maxFileAge", _NEVER_TOO_OLD)
+        """The files as a stream with all their columns. Those of the input table get its names and types.
+
+        A CSV file with another header fails the stream. Lines with the wrong number of fields are left out, and
+        counted in the query's progress as the metric `csv.damaged_lines`.
+        """
+        layout = StructType.fromDDL(self.schema) if self.schema else self._layout_found(spark, table)
+        require_columns(layout.names, FLIGHT_COLUMNS if table == "flights" else TABLES[table], self.folder)
+        reader = spark.readStream.option("maxFileAge", NEVER_TOO_OLD)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        if self.file_format == "csv":
-            reader = reader.options(**CSV_OPTIONS, enforceSchema=False)
-        return reader.load(self.folder, self.file_format, recursiveFileLookup=True)
+        if self.file_format != "csv":
+            rows = reader.load(self.folder, self.file_format, layout, recursiveFileLookup=True)
+            return typed_by_name(rows, TABLES[table])
+        text = read_text(reader, self.folder, layout.names).observe("csv", F.count(DAMAGED_LINE).alias("damaged_lines"))
+        declared = {field.name: field.dataType.simpleString() for field in layout}
+        return typed_by_name(intact(text), declared | TABLES[table])
+
+    def _layout_found(self, spark: SparkSession, table: str) -> StructType:
+        try:
+            if self.file_format == "csv":
+                return StructType([StructField(name, StringType()) for name in read_header(spark, self.folder)])
+            return spark.read.load(self.folder, self.file_format, recursiveFileLookup=True, mergeSchema=True).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return StructType.fromDDL(ddl(TABLES[table]))
 
     def append_to(self, lake: Lake, output: Dataset, stream: DataFrame, *folders: str) -> StreamingQuery:
         """Add the stream's rows to a dataset exactly once, in a folder per value of the `folders` columns."""

@@ -17,7 +17,7 @@ from pushback.operators.ordering import placed_top
 from pushback.operators.reports import BY_ROUTE, MONTHLY_SUMMARY, TOP_COUNT
 from pushback.sources.lake import Dataset, Lake
 from pushback.sources.scratch import materialized
-from pushback.streaming.arrivals import Arrivals, sized_state
+from pushback.streaming.arrivals import NEVER_TOO_OLD, Arrivals, sized_state
 
 MONTH_FOLDERS = Dataset("live", "flights_by_month", "parquet")
 SUMMARY = Dataset("live", "monthly_summary", stays_readable=True)
@@ -34,21 +34,27 @@ def start_month_folders(lake: Lake, arrivals: Arrivals) -> list[StreamingQuery]:
     return [arrivals.append_to(lake, MONTH_FOLDERS, with_month(_clean_flights(lake, arrivals)), "month")]
 
 
-def start_monthly_summary(lake: Lake, arrivals: Arrivals) -> list[StreamingQuery]:
-    """Replace the saved summary of each month's delays after every batch."""
-
+def _start_summary_of_folders(lake: Lake, arrivals: Arrivals) -> StreamingQuery:
     def save(totals: DataFrame) -> None:
         lake.write(SUMMARY, MONTHLY_SUMMARY.from_totals(totals))
 
-    totals = MONTHLY_SUMMARY.totals(with_month(_clean_flights(lake, arrivals)))
+    reader = lake.spark.readStream.schema("dep_delay double, arr_delay double, month int")
+    totals = MONTHLY_SUMMARY.totals(reader.option("maxFileAge", NEVER_TOO_OLD).parquet(lake.path(MONTH_FOLDERS)))
     # Each task passes on at most twelve sums, so one partition of state is plenty.
     with sized_state(lake.spark, partitions=1):
-        return [arrivals.for_each_batch(lake, SUMMARY, totals, save, mode="complete")]
+        return arrivals.for_each_batch(lake, SUMMARY, totals, save, mode="complete")
 
 
 def start_monthly_job(lake: Lake, arrivals: Arrivals) -> list[StreamingQuery]:
-    """The monthly job as a stream: both the month folders and their summary."""
-    return start_month_folders(lake, arrivals) + start_monthly_summary(lake, arrivals)
+    """The monthly job as a stream: the month folders, and a summary that is replaced after every batch.
+
+    The summary follows two columns of what the folders have committed. So arriving files are parsed once, and it never
+    counts a flight that its folder lacks. A job that ends by itself therefore fills the folders first.
+    """
+    folders = start_month_folders(lake, arrivals)
+    if not arrivals.poll_interval:
+        wait_for(folders)
+    return [*folders, _start_summary_of_folders(lake, arrivals)]
 
 
 def start_top_routes(lake: Lake, arrivals: Arrivals) -> list[StreamingQuery]:

@@ -26,6 +26,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder that holds sf0.001")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

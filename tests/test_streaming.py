@@ -2,20 +2,24 @@
 
 import os
 from collections import defaultdict
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pushback.jobs import monthly_extract
 from pushback.model.features import add_features
 from pushback.model.log_odds import fit
 from pushback.model.metrics import confusion_matrix
 from pushback.model.store import load_model, save_model
 from pushback.operators import reports
 from pushback.operators.cleaning import clean, with_month
+from pushback.schema import FLIGHT_COLUMNS, ddl
 from pushback.settings import MAX_ROWS_PER_PART, STATE_PARTITIONS
-from pushback.sources.lake import Lake
+from pushback.sources.csv_files import CSV_OPTIONS, read_raw_flights
+from pushback.sources.lake import CLEAN_FLIGHTS, Lake
 from pushback.streaming import departure_board, feed, timetable
 from pushback.streaming import flights as flight_streams
 from pushback.streaming.arrivals import Arrivals, wait_for
@@ -75,6 +79,42 @@ def test_monthly_folders_and_summary(spark, lake, run_with_crash):
     assert_same_rows(lake.read(flight_streams.SUMMARY), reports.MONTHLY_SUMMARY.compute(expected))
 
 
+@pytest.mark.parametrize("layer, file_format", [("raw", "csv"), ("clean", "csv"), ("clean", "parquet")])
+def test_the_monthly_stream_reads_the_batch_jobs_files_once_and_whole(spark, lake, tmp_path, layer, file_format):
+    lake, raw = replace(lake, detail_format=file_format), str(tmp_path / "raw")
+    exported = flights(spark, *FLIGHTS).selectExpr("'B, 7' AS `Gate.No`", *(name.upper() for name in FLIGHT_COLUMNS))
+    exported.coalesce(2).write.options(**CSV_OPTIONS).csv(raw)
+    lake.write(CLEAN_FLIGHTS, clean(read_raw_flights(spark, raw)))
+    folder = raw if layer == "raw" else lake.path(CLEAN_FLIGHTS)
+
+    queries = flight_streams.start_monthly_job(lake, Arrivals(folder, file_format=file_format))
+    wait_for(queries)
+
+    assert_same_rows(lake.read(flight_streams.SUMMARY), monthly_extract.run(lake))
+    assert_same_rows(lake.read(flight_streams.MONTH_FOLDERS), lake.read(monthly_extract.MONTH_FOLDERS))
+    assert [folder in query.lastProgress.sources[0].description for query in queries] == [True, False]
+
+
+def test_a_running_stream_takes_declared_columns_and_leaves_out_damaged_lines(spark, lake, tmp_path):
+    folder, columns = tmp_path / "arrivals", {"SEATS": "int", **FLIGHT_COLUMNS}
+    folder.mkdir()
+    assert Arrivals(str(folder), file_format="csv").read(spark, "flights").dtypes == flights(spark).dtypes
+    arrivals = Arrivals(str(folder), poll_interval="0.2 seconds", file_format="csv", schema=ddl(columns))
+    queries = flight_streams.start_monthly_job(lake, arrivals)
+    try:
+        # The cut-off line is made up for the test.
+        lines = [",".join(columns), "180,2024-03-01,A1,AAA,BBB,900,20,5,300,,,,,", "180,2024-03-01,A1,AAA,BBB,900,2,5"]
+        (tmp_path / "new.csv").write_text("\n".join(lines))
+        os.link(tmp_path / "new.csv", folder / "new.csv")
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert values(lake.read(flight_streams.MONTH_FOLDERS), "SEATS", "month") == [(180, 3)]
+    assert values(lake.read(flight_streams.SUMMARY)) == [(3, 20.0, 5.0, 1)]
+
+
 def test_state_is_sized_apart_from_the_sessions_shuffles(spark, lake, run_on, configure):
     configure("spark.sql.shuffle.partitions", 5000)
     run_on(flight_streams.start_top_routes, "flights", [{}])
@@ -83,10 +123,10 @@ def test_state_is_sized_apart_from_the_sessions_shuffles(spark, lake, run_on, co
 
 
 def test_a_file_counts_however_old_it_is_when_it_arrives(spark, lake, run_on, tmp_path):
-    run_on(flight_streams.start_monthly_summary, "flights", [{}])
+    run_on(flight_streams.start_monthly_job, "flights", [{}])
     deliver(flights(spark, {}), tmp_path / "arrivals" / "restored")
     os.utime(tmp_path / "arrivals" / "restored" / "delivery-0.parquet", (1e9, 1e9))
-    run_on(flight_streams.start_monthly_summary, "flights", [{}])
+    run_on(flight_streams.start_monthly_job, "flights", [{}])
     assert values(lake.read(flight_streams.SUMMARY), "total_flights") == [3]
 
 
