@@ -68,7 +68,7 @@ def _monthly(lake: Lake, args: Namespace):
 
 def _model(lake: Lake, args: Namespace):
     """Train, tune, evaluate and save the delay model and the risk profiles."""
-    delay_model.run(lake, args.sketch_quantiles, args.calibrate)
+    delay_model.run(lake, not args.exact_quantiles, args.calibrate)
     return lake.read(delay_model.TEST_METRICS)
 
 
@@ -152,7 +152,7 @@ _ARGUMENTS = {
     "--infer-types": {"action": "store_true", "help": "scan the raw files once more to type their extra columns"},
     "--property": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a JDBC property"},
     "--location": {"help": "where to store the tables, instead of the catalog's warehouse"},
-    "--sketch-quantiles": {"action": "store_true", "help": "take approximate candidate thresholds"},
+    "--exact-quantiles": {"action": "store_true", "help": "sort the scores for thresholds that every run repeats"},
     "--calibrate": {"action": "store_true", "help": "also fit probabilities, which the alerts need"},
     "--start": {"action": "store_true", "help": "begin anew from the clean layer first"},
     "--promote": {"action": "store_true", "help": "afterwards replace the clean layer with the result"},
@@ -165,7 +165,7 @@ _ARGUMENTS = {
 _LAKE_COMMANDS = {
     "clean": (_clean, ["raw", "--infer-types"]),
     "monthly": (_monthly, []),
-    "model": (_model, ["--sketch-quantiles", "--calibrate"]),
+    "model": (_model, ["--exact-quantiles", "--calibrate"]),
     "publish": (_publish, ["url", "--property"]),
     "catalog": (_catalog, ["database", "--location"]),
     "refresh": (_refresh, ["raw", "url", "--property", "--infer-types"]),
@@ -176,7 +176,10 @@ _LAKE_COMMANDS = {
     "merge": (_merge, ["load", "--start", "--promote"]),
     "update-routes": (_update_routes, ["load", "--start"]),
     "update-model": (_update_model, ["load"]),
-    "stream": (_stream, ["stream", "arrivals", "--arrivals-format", "--schema", "--files-per-batch", "--poll-interval"]),
+    "stream": (
+        _stream,
+        ["stream", "arrivals", "--arrivals-format", "--schema", "--files-per-batch", "--poll-interval"],
+    ),
 }
 
 

@@ -10,7 +10,6 @@ from pushback.operators.grouping import sum_by
 from pushback.operators.lookup import lookup
 from pushback.operators.splits import SPLITS, keyed_split
 from pushback.schema import CAUSE_COLUMNS, FLIGHT_COLUMNS, REQUIRED_COLUMNS
-from pushback.sources.scratch import materialize
 
 # These columns identify a flight in the real world, whatever id its reports were given.
 NATURAL_KEY = ("fl_date", "airline_code", "fl_number", "origin")

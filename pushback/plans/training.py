@@ -120,15 +120,16 @@ SELECT flight_id, fl_date, airline_code, origin, dest, dep_delay, delay_cause, s
 FROM predictions WHERE is_delayed = 1 AND predicted_delay = 0"""
 
 
-def delay_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_model_job(spark: SparkSession, data_dir: str, sketch_quantiles: bool = True) -> DataFrame:
     """Save the clean layer, run the model job on it, and return the saved test predictions."""
     lake = Lake.scratch(spark)
     lake.write(CLEAN_FLIGHTS, read_clean(spark, data_dir))
-    delay_model.run(lake)
+    delay_model.run(lake, sketch_quantiles)
     return lake.read(delay_model.PREDICTIONS)
 
 
-DELAY_MODEL_JOB_SQL = f"""
+# The result without the sketch, whose threshold SQL can't state.
+PREDICTIONS_AT_EXACT_THRESHOLD = f"""
 WITH {sql.TUNED}
 SELECT flight_id, airline_code, origin, dest, fl_month, dep_hour, distance, score, is_delayed, predicted_delay
 FROM predictions"""

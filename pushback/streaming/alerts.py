@@ -118,7 +118,7 @@ def airport_alerts(messages: DataFrame, model: DelayModel, rule: AlertRule = DEF
 
 
 def _assess_batch(tables: TableSet, reports: DataFrame, rule: AlertRule) -> None:
-    """Assess anew all steps that are not final, and make final those whose waiting time the newest message has ended."""
+    """Assess all open steps anew, and make final those whose waiting time the newest message has ended."""
     step_seconds = 60 * rule.step_minutes
     final_until = tables.facts.get("final_until", -math.inf)
     if _REPORTS in tables:
