@@ -17,7 +17,7 @@ from pushback.operators.ordering import placed_top
 from pushback.operators.reports import BY_ROUTE, MONTHLY_SUMMARY, TOP_COUNT
 from pushback.sources.lake import Dataset, Lake
 from pushback.sources.scratch import materialized
-from pushback.streaming.arrivals import NEVER_TOO_OLD, Arrivals, sized_state
+from pushback.streaming.arrivals import NEVER_TOO_OLD, Arrivals, sized_state, wait_for
 
 MONTH_FOLDERS = Dataset("live", "flights_by_month", "parquet")
 SUMMARY = Dataset("live", "monthly_summary", stays_readable=True)

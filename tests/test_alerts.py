@@ -71,7 +71,7 @@ def test_a_busy_feed_gives_the_alerts_of_an_hour_by_hour_loop(spark, model):
             draw.randrange(18),
             revision=draw.randint(1, 3),
             origin=draw.choice(["AAA", "AAA", "SLOW", "NEW", None]),
-            dep_delay=draw.choice([0, 0, 15, 25, None]),
+            dep_delay=draw.choice([0, 0, 15, 25, 25, None]),
             withdrawn=draw.random() < 0.1,
         )
         for _ in range(400)
