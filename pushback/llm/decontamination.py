@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pushback.llm.arrays import owners_of, ranges, window_hashes
 from pushback.llm.batches import add_columns, string_array, utf8_bytes
+from pushback.llm.packing import packed, unpacked
 from pushback.llm.text_keys import attach_by_text, text_key
 from pushback.llm.words import ALPHANUMERIC, Words
 from pushback.settings import BROADCAST_BYTES
@@ -169,5 +170,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = DEFAULT_WINDOW_WORDS) -> DataFrame:
     """The documents in which `find_contamination` hits no word, with their own columns only."""
-    packed = docs.select("text", F.struct("*").alias("row"))
-    return find_contamination(packed, benchmark, window_words).where("n_hit = 0").select("row.*")
+    return unpacked(find_contamination(packed(docs), benchmark, window_words).where("n_hit = 0"))
+
+
+def cut_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = DEFAULT_WINDOW_WORDS) -> DataFrame:
+    """All documents with their own columns only, and the spans that `find_contamination` hits cut from `text`."""
+    return unpacked(find_contamination(packed(docs), benchmark, window_words), text=F.col("kept_text"))

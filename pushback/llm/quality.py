@@ -19,6 +19,7 @@ from pushback.llm.batches import add_columns, list_array, matrix_rows, utf8_byte
 from pushback.llm.label_model import LabelModel
 from pushback.llm.labellers import LABELLERS, Labeller, cast_votes, echo_share, repeated_trigram_share
 from pushback.llm.learning import Adam, minibatches, sigmoid
+from pushback.llm.packing import packed, unpacked
 from pushback.llm.words import NON_SPACE, Words
 from pushback.sources.scratch import materialized
 
@@ -152,5 +153,4 @@ class QualityModel:
 
 def drop_low_quality(docs: DataFrame, model: QualityModel | None = None, threshold: float = 0.5) -> DataFrame:
     """The documents that the model keeps, with their own columns only. The model defaults to one fitted on `docs`."""
-    packed = docs.select("text", F.struct("*").alias("row"))
-    return (model or QualityModel.fit(docs)).score(packed, threshold).where("kept").select("row.*")
+    return unpacked((model or QualityModel.fit(docs)).score(packed(docs), threshold).where("kept"))

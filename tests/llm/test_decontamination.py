@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from pushback.llm import decontamination
-from pushback.llm.decontamination import NgramIndex, drop_contaminated, find_contamination
+from pushback.llm.decontamination import NgramIndex, cut_contamination, drop_contaminated, find_contamination
 from pushback.llm.words import ALPHANUMERIC, Words
 from pushback.settings import BROADCAST_BYTES
 from pushback.sources.tables import literal_table
@@ -33,6 +33,7 @@ def test_spans_are_cut_out_and_documents_dropped(spark):
     assert found[0] == (16, 13, [(1, 12), (13, 15)], ["10", "9"], "Start: . Middle  (end)")
     assert found[1:] == [(count, 0, [], [], text) for count, text in zip([9, 3, 3, 0], texts[1:])]
     assert by_id(drop_contaminated(docs, items), "text") == [(text,) for text in texts[1:]]
+    assert by_id(cut_contamination(docs, items), "text") == [row[-1:] for row in found]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [2**20, 20_000])
