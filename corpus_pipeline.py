@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pushback.llm.decontamination import drop_contaminated
 from pushback.llm.line_dedup import drop_common_lines
 from pushback.llm.near_dedup import drop_near_duplicates
+from pushback.llm.packing import packed, unpacked
 from pushback.llm.quality import drop_low_quality
 from pushback.llm.queries import read_corpus_table
 from pushback.llm.sentence_pieces import round_trip
@@ -28,11 +29,10 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     `n_chars` is counted anew where the text changed. Texts that were null or blank before pass unchanged.
     """
-    cut = drop_common_lines(docs.select("text", F.struct("*").alias("row")), min_docs=10)
+    cut = drop_common_lines(packed(docs), min_docs=10)
     is_unchanged = F.col("n_dropped") == 0
     n_chars = F.when(is_unchanged, F.col("row.n_chars")).otherwise(F.length("kept_text"))
-    row = F.col("row").withField("text", F.col("kept_text")).withField("n_chars", n_chars)
-    return cut.where(is_unchanged | F.col("kept_text").rlike(r"\S")).select(row.alias("row")).select("row.*")
+    return unpacked(cut.where(is_unchanged | F.col("kept_text").rlike(r"\S")), text=F.col("kept_text"), n_chars=n_chars)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
