@@ -19,7 +19,7 @@ from pushback.sources import files
 from pushback.sources.scratch import new_folder
 
 # A slice holds about this much text, or one text that is longer. Each row counts for some bytes besides its text.
-_SLICE_BYTES = 2 * 1024 * 1024
+_SLICE_BYTES = 1024 * 1024
 _ROW_BYTES = 256
 
 _supplied_contexts = WeakSet()
@@ -73,6 +73,9 @@ def add_columns(rows: DataFrame, inputs: Sequence[str], added: str, compute: Cal
                 results = compute(*(part.column(place) for place in read))
                 arrays = [pa.array(values, kind) for values, kind in zip(results, added_types, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(place) for place in kept] + arrays, schema.names)
+            # Workers outlive their tasks, and the allocators would otherwise keep the most that any task has needed.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
     names = [rows.columns[place] for place in kept] + added_schema.names
     return numbered.mapInArrow(extend, schema).toDF(*names)

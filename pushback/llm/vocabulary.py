@@ -15,8 +15,8 @@ import sentencepiece
 from pushback.llm.arrays import offsets_of
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# How many merged segments a Python worker remembers, at about 150 bytes each.
-_REMEMBERED_SEGMENTS = 690_000
+# How many merged segments a Python worker remembers, at about 200 bytes each.
+_REMEMBERED_SEGMENTS = 340_000
 
 
 class TokenizerMismatchError(RuntimeError):
@@ -72,14 +72,15 @@ class Segments:
 
 
 class SegmentMemo(dict):
-    """The results of `compute` by segment. It forgets them all when it is full; frequent ones return at once."""
+    """The results of `compute` by segment. When full it forgets the newer half: frequent segments come early."""
 
     def __init__(self, compute: Callable[[str], object]):
         self._compute = compute
 
     def __missing__(self, segment: bytes):
         if len(self) >= _REMEMBERED_SEGMENTS:
-            self.clear()
+            for _ in range(_REMEMBERED_SEGMENTS // 2):
+                self.popitem()
         result = self[segment] = self._compute(segment.decode("utf-32-le"))
         return result
 

@@ -3,6 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pushback.llm import vocabulary
 from pushback.llm.sentence_pieces import PieceCodec, decode, encode, round_trip
 from pushback.llm.token_counts import TokenCounter, count_tokens
 from pushback.llm.vocabulary import TokenizerMismatchError, merge_symbols, read_model
@@ -61,6 +62,13 @@ def test_malformed_bytes_are_encoded_as_by_the_library(library, codec):
     assert codec.encode([text]).to_pylist() == [library.encode(text)]
 
 
+def test_a_full_memo_stays_bounded_and_changes_no_result(library, monkeypatch):
+    monkeypatch.setattr(vocabulary, "_REMEMBERED_SEGMENTS", 10)
+    memo = vocabulary.SegmentMemo(int)
+    assert [memo[str(number).encode("utf-32-le")] for number in range(100)] == list(range(100)) and len(memo) <= 10
+    assert PieceCodec(read_model()).encode([prose(500, 1).encode()]).to_pylist() == [library.encode(prose(500, 1))]
+
+
 def test_a_difference_from_the_library_is_an_error(codec):
     with pytest.raises(TokenizerMismatchError):
         codec.vocabulary.audit([b"some text"], 1, lambda row, ids: ids == [0])
