@@ -10,16 +10,17 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pushback.operators.grouping import sum_by
 from pushback.operators.lookup import lookup, matching, not_matching, unused_name
 from pushback.sources.scratch import materialize, workspace
 
 DEFAULT_SHARD_BYTES = 64 * 1024 * 1024
 
 _ADDRESS_BITS = 62
-# A directory page looks at this many further bits. The most is also the bound on the rows of a window.
+# A directory page looks at this many further bits.
 _FEWEST_PAGE_BITS, _MOST_PAGE_BITS = 10, 20
 
 
@@ -40,15 +41,15 @@ def _prefix(address: str, depth: int) -> Column:
 
 
 def _split(loads: DataFrame, depth: int, bits: int, max_bytes: int) -> DataFrame:
-    """For each slot, the widest of the buckets up to `bits` above it that needs no split; null if all do."""
-    slots = loads.groupBy(_prefix("address", depth).alias("slot")).agg(
-        F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("n_addresses")
-    )
-    buckets = slots.selectExpr("*", f"explode(transform(sequence(0, {bits}), up -> shiftright(slot, up))) AS bucket")
-    bucket = Window.partitionBy("bucket")
-    is_final = (F.sum("n_bytes").over(bucket) <= max_bytes) | (F.sum("n_addresses").over(bucket) == 1)
-    final = buckets.withColumn("shard_id", F.when(is_final, F.col("bucket")))
-    return final.groupBy("slot", "n_bytes").agg(F.min("shard_id").alias("shard_id"))
+    """A stored table: for each slot, the widest bucket up to `bits` above it that needs no split; null if all do."""
+    with workspace() as store:
+        by_slot = loads.groupBy(_prefix("address", depth).alias("slot"))
+        slots = store(by_slot.agg(F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("n_addresses")))
+        above = slots.selectExpr("*", f"explode(transform(sequence(0, {bits}), up -> shiftright(slot, up))) AS bucket")
+        buckets = sum_by(above, ["bucket"], ["n_bytes", "n_addresses"])
+        final = buckets.where(f"n_bytes <= {max_bytes} OR n_addresses = 1").selectExpr("bucket", "bucket AS shard_id")
+        placed = lookup(above, store(final), ["bucket"])
+        return materialize(placed.groupBy("slot", "n_bytes").agg(F.min("shard_id").alias("shard_id")))
 
 
 def _directory(loads: DataFrame, max_bytes: int) -> list[_Page]:
@@ -59,7 +60,7 @@ def _directory(loads: DataFrame, max_bytes: int) -> list[_Page]:
         likely_enough = math.ceil(math.log2(largest / max_bytes + 1)) + 1
         bits = min(max(likely_enough, _FEWEST_PAGE_BITS), _MOST_PAGE_BITS, _ADDRESS_BITS - depth)
         depth += bits
-        slots = materialize(_split(loads, depth, bits, max_bytes))
+        slots = _split(loads, depth, bits, max_bytes)
         pages.append(_Page(depth, slots.select("slot", "shard_id")))
         oversized = slots.where("shard_id IS NULL")
         largest = oversized.agg(F.max("n_bytes")).first()[0]
