@@ -19,6 +19,8 @@ from pushback.llm.vantage_tree import Search, VantageTree
 DEFAULT_RELAXATION = 2.0
 
 _QUERIES_AT_ONCE = 2048
+# Beyond this many pairs of a shard and a block, a task takes several of them, one after the other.
+_MAX_TASKS = 100_000
 _FOUND_SCHEMA = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -83,10 +85,8 @@ def nearest_neighbours(
         "*", f"pmod(hash(vec_id), {n_blocks}) AS block", f"explode(sequence(0, {n_shards - 1})) AS shard"
     )
     # A fixed number of tasks, because adaptive execution would pack these small but costly groups into a few.
-    shards, blocks = (
-        side.withColumn("task", F.col("shard") * n_blocks + F.col("block")).repartition(n_shards * n_blocks, "task")
-        for side in (shards, blocks)
-    )
+    task, n_tasks = F.col("shard") * n_blocks + F.col("block"), min(n_shards * n_blocks, _MAX_TASKS)
+    shards, blocks = (side.withColumn("task", task).repartitionById(n_tasks, "task") for side in (shards, blocks))
     found = shards.groupBy("task").cogroup(blocks.groupBy("task")).applyInArrow(
         lambda shard, block: _search_shard(shard, block, k, relaxation), "query_id long, vec_id long, score double"
     )
