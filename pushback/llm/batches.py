@@ -21,11 +21,20 @@ from pushback.sources.scratch import new_folder
 # A slice holds about this much text, or one text that is longer. Each row counts for some bytes besides its text.
 _SLICE_BYTES = 1024 * 1024
 _ROW_BYTES = 256
+# Each task holds several batches outside the JVM's heap, so Spark's default of 64 MB is a lot for whole documents.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * _SLICE_BYTES
 
 _supplied_contexts = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the Python workers, and keep their Arrow batches small unless the session has chosen."""
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable by the executors' Python workers, once per application."""
     package = Path(pushback.__file__).parent
     if spark.sparkContext in _supplied_contexts or not package.is_dir():
@@ -57,7 +66,7 @@ def add_columns(rows: DataFrame, inputs: Sequence[str], added: str, compute: Cal
     `compute` gets one Arrow array per input column and returns one sequence per added column. It is called on
     slices of rows, which are cut by the size of the first input.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     added_schema = StructType.fromDDL(added)
     added_types = to_arrow_schema(added_schema).types
     folded = [name.lower() for name in rows.columns]

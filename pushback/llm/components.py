@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pushback.llm.batches import ship_library
+from pushback.llm.batches import prepare_workers
 from pushback.operators.lookup import lookup
 from pushback.sources.scratch import Store, materialize, workspace
 
@@ -41,7 +41,7 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000, stor
     links that remain between those roots are a smaller graph of the same kind. If node numbers are unrelated to the
     graph's shape, it shrinks by a steady factor each time (Łącki, Mirrokni and Włodarczyk, arXiv:1807.10727).
     """
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     n_tasks = max(math.ceil(links.count() / links_per_task), 1)
     shares = links.withColumn("share", F.pmod(F.xxhash64("node", "other"), n_tasks)).groupBy("share")
     grouped = shares.applyInArrow(_local_components, "node long, component long")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pushback.llm.arrays import ranges
-from pushback.llm.batches import ship_library
+from pushback.llm.batches import prepare_workers
 from pushback.llm.vantage_tree import Search, VantageTree
 
 DEFAULT_RELAXATION = 2.0
@@ -76,7 +76,7 @@ def nearest_neighbours(
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and relaxation must be at least 1")
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     n_shards, n_blocks = (max(math.ceil(side.count() / task_rows), 1) for side in (vectors, queries))
     shards = _usable(vectors).groupBy("vec_id", "embedding").count().selectExpr(
         "*", f"pmod(hash(vec_id, embedding), {n_shards}) AS shard", f"explode(sequence(0, {n_blocks - 1})) AS block"
