@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pushback.model.effects import adjusted_delays
 from pushback.model.features import add_features
 from pushback.model.seasons import cluster_routes
-from pushback.operators import breakdowns, chains, trends
+from pushback.operators import breakdowns, chains, connections, trends
 from pushback.plans import shared_sql as sql
 from pushback.plans.inputs import read_clean
 from pushback.sources.tables import read_table
@@ -168,3 +168,28 @@ def adjusted_delay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_season_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six groups of routes with a similar delay risk through the year, for seasonal planning."""
     return cluster_routes(read_clean(spark, data_dir))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a change of planes fails, per airport, airline and scheduled layover: how long a layover is safe."""
+    return connections.connection_outcomes(read_table(spark, data_dir, "flights"))
+
+
+MISSED_CONNECTIONS_SQL = f"""
+WITH legs AS (
+    SELECT DISTINCT *, epoch({sql.SCHEDULED_AT}) / 60 AS minute FROM flights
+    WHERE {sql.HAS_SCHEDULE} AND airline_code IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL),
+arrivals AS (
+    SELECT *, floor((minute + crs_elapsed_time) / 180) + unnest([0, 1]) AS period FROM legs WHERE crs_elapsed_time > 0),
+changes AS (
+    SELECT a.dest AS airport, a.airline_code, d.minute - a.minute - a.crs_elapsed_time AS layover,
+           CASE WHEN a.cancelled OR d.cancelled OR a.diverted THEN 'broken'
+                WHEN a.arr_delay IS NULL OR d.dep_delay IS NULL THEN 'unmeasured'
+                WHEN layover + d.dep_delay - a.arr_delay < 30 THEN 'missed' ELSE 'made' END AS outcome
+    FROM arrivals a JOIN legs d
+      ON d.airline_code = a.airline_code AND d.origin = a.dest AND floor(d.minute / 180) = a.period
+    WHERE d.dest != a.origin AND layover BETWEEN 30 AND 179)
+SELECT airport, airline_code, (floor(layover / 30) * 30)::INT AS layover_from, count(*) AS connections,
+       count(*) FILTER (outcome = 'broken') AS broken, count(*) FILTER (outcome = 'unmeasured') AS unmeasured,
+       count(*) FILTER (outcome = 'missed') AS missed, count(*) FILTER (outcome = 'made') AS made
+FROM changes GROUP BY 1, 2, 3"""

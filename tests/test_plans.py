@@ -34,14 +34,17 @@ def awkward_dir(spark, tmp_path_factory) -> str:
         *({"airline_code": code, "origin": code, "dest": code, "dep_delay": 5000} for code in codes),
         *({"fl_date": day} for day in (date(1582, 10, 10), date(1969, 12, 31), date(9999, 12, 30))),
         *({"crs_dep_time": time} for time in (-(2**31), -100, 2**31 - 1)),
+        {"origin": "CCC", "dest": "AAA", "crs_dep_time": 700, "crs_elapsed_time": 60, "arr_delay": 45},
+        {"origin": "AAA", "dest": "DDD", "crs_dep_time": 900},
     ]
     history = random_flights(1500) + [{"flight_id": -number, **row} for number, row in enumerate(extremes)]
     export = ['fl_date,"ORIGIN",dep_delay', '2021-02-30,"A,""B""", 7 ', "", 'a,"b', "2021-01-01,NA,NaN", "1,2"]
+    wide = ["airline_code,origin,dest,dep_delay,arr_delay,Gate,,GATE,Seats", "NA,A,B,1,2, 7,,y,1.0", "NA,A,B,1,2,z,,,1"]
     tables = {
         "flights": flights(spark, *history, *[history[7]] * 500),
         "flight_feed": messages(spark, *random_messages(400, flight_ids=range(1400, 1600))),
         "planned_flights": table(spark, "planned_flights", [*random_flights(200, seed=9), *extremes, {"dest": "NEW"}]),
-        "flight_csv_lines": csv_lines(spark, {1: export, 2: export[:1], 3: export[2:]}),
+        "flight_csv_lines": csv_lines(spark, {1: export, 2: export[:1], 3: export[2:], 4: wide}),
         "airports": table(spark, "airports", [{"airport_code": "AAA", "region_name": "Bay"}, {"airport_code": "BBB"}]),
         "airlines": table(spark, "airlines", [{"airline_name": "First, Ltd."}, {"airline_code": "NA"}]),
     }
