@@ -58,6 +58,11 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def ascii_upper(text: ColumnOrName) -> Column:
+    """Upper case for a to z only."""
+    return F.translate(text, ascii_lowercase, ascii_uppercase)
+
+
 def typed_value(field: str, kind: str) -> Column:
     """The SQL expression `field` as a value of type `kind`; null if it is empty or not written as one.
 

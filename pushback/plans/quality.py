@@ -1,10 +1,13 @@
-"""Audits of the raw flights and of the status feed."""
+"""Audits of the raw flights and of the status feed, and the repair of what they find."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pushback.jobs import repair
 from pushback.operators import feed, quality
 from pushback.plans import shared_sql as sql
 from pushback.schema import FLIGHT_COLUMNS
+from pushback.sources import files
+from pushback.sources.lake import Lake
 from pushback.sources.tables import read_table
 
 
@@ -114,3 +117,39 @@ WITH first_reports AS (
     WHERE withdrawn IS NOT TRUE AND dep_delay IS NOT NULL AND {sql.HAS_SCHEDULE}
     QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY received_at, message_id) = 1)
 SELECT airline_code, count(*) AS total_flights, {sql.percentiles("minutes")} FROM first_reports GROUP BY 1"""
+
+
+def flight_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One saved record per flight, with misspelt codes, impossible times and missing distances mended."""
+    code_lists = (read_table(spark, data_dir, name) for name in ("airlines", "airports"))
+    repaired = repair.run(Lake.scratch(spark), files.join(data_dir, "flights.parquet"), *code_lists)
+    schedule = ("fl_date", "airline_code", "fl_number", "origin", "dest", "crs_dep_time")
+    return repaired.select("flight_id", *schedule, "dep_delay", "arr_delay", "distance", "repaired", "source_rows")
+
+
+def _respelt(column: str, listed: str) -> str:
+    tidied = sql.ascii_upper(f"trim({column}, ' ')")
+    return f"if({column} NOT IN (SELECT {listed}) AND {tidied} IN (SELECT {listed}), {tidied}, {column}) AS {column}"
+
+
+FLIGHT_REPAIR_JOB_SQL = f"""
+WITH mended AS (
+    SELECT * REPLACE ({_respelt("airline_code", "airline_code FROM airlines")},
+                      {_respelt("origin", "airport_code FROM airports")},
+                      {_respelt("dest", "airport_code FROM airports")},
+                      if(crs_dep_time BETWEEN 0 AND 2400 AND crs_dep_time % 100 < 60, crs_dep_time, NULL)
+                          AS crs_dep_time),
+           (f.airline_code, f.origin, f.dest, f.crs_dep_time, f.distance) AS reported
+    FROM (SELECT *, count(*) AS copies FROM flights GROUP BY ALL) f),
+remaining AS (
+    SELECT *, (sum(copies) OVER flight)::BIGINT AS source_rows FROM mended
+    WINDOW flight AS (PARTITION BY fl_date, airline_code, fl_number, origin,
+                                   if(fl_date || airline_code || fl_number || origin IS NULL, flight_id, NULL))
+    QUALIFY flight_id = max(flight_id) OVER flight),
+usual AS (
+    SELECT origin, dest, distance AS miles FROM remaining WHERE distance > 0 GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY origin, dest ORDER BY count(*) DESC, distance) = 1)
+SELECT flight_id, fl_date, airline_code, fl_number, origin, dest, crs_dep_time, dep_delay, arr_delay, distance,
+       (airline_code, origin, dest, crs_dep_time, distance) IS DISTINCT FROM reported AS repaired, source_rows
+FROM (SELECT * REPLACE (if(distance > 0, distance, miles) AS distance)
+      FROM remaining LEFT JOIN usual USING (origin, dest))"""

@@ -1,5 +1,7 @@
 """Pieces of DuckDB SQL that the queries' SQL definitions have in common."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pushback.model.features import FEATURES
 from pushback.schema import FLIGHT_COLUMNS
 
@@ -22,6 +24,14 @@ def two_decimals(value: str) -> str:
     return f"round(({value})::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE"
 
 
+def ascii_lower(text: str) -> str:
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def ascii_upper(text: str) -> str:
+    return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     return f"coalesce(({numerator}) / nullif({denominator}, 0), 0)"
 
