@@ -4,9 +4,10 @@ The input has a row per text line: `file_id`, `line_no`, `file_name` and `line`.
 the lines, so a huge file is spread over as many tasks as it takes to read it.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pushback.functions import computed_once
@@ -20,8 +21,8 @@ from pushback.functions.csv_text import (
     without_byte_order_mark,
 )
 from pushback.operators.lookup import lookup
-from pushback.schema import FLIGHT_COLUMNS
-from pushback.sources.scratch import materialize
+from pushback.schema import FLIGHT_COLUMNS, LABEL_COLUMNS
+from pushback.sources.scratch import Store, materialize
 
 # Why a line is not a record; the first reason that applies is given.
 _REASON = """
@@ -34,6 +35,15 @@ _REASON = """
     END
 """
 
+# Two forms of a record's other columns: a list of all of them, and a map by lower-case name. The map has only the first
+# of repeated names, and neither nameless columns nor those that cleaning adds anew.
+_VALUE = "if(fields[at] = '', NULL, fields[at])"
+EXTRAS_AS_WRITTEN = f"transform(extra_positions, at -> named_struct('name', names[at], 'value', {_VALUE}))"
+EXTRAS_BY_NAME = f"map_from_arrays(extra_names, transform(named_positions, at -> {_VALUE}))"
+
+# How Spark writes very large and very small doubles.
+_EXPONENT_FORM = r"\A-?[0-9]\.[0-9]++E-?[0-9]++\z"
+
 
 def _with_field_count(lines: DataFrame, column: str) -> DataFrame:
     return lines.withColumn("outline", computed_once(outline(column))).withColumn("field_count", field_count("outline"))
@@ -42,16 +52,39 @@ def _with_field_count(lines: DataFrame, column: str) -> DataFrame:
 def _usable_headers(lines: DataFrame) -> DataFrame:
     """Per file, its `header` line, the column `names`, and where the flight columns (or -1) and the others are."""
     positions = ", ".join(f"int(array_position(lower_names, {name!r})) - 1" for name in FLIGHT_COLUMNS)
+    reserved = ("", *FLIGHT_COLUMNS, *LABEL_COLUMNS)
+    is_named = f"lower_names[at] NOT IN {reserved} AND array_position(lower_names, lower_names[at]) = at + 1"
+    is_labelled = " AND ".join(f"array_contains(lower_names, {name!r})" for name in LABEL_COLUMNS)
     return (
         _with_field_count(lines.where("line_no = 1").withColumn("text", without_byte_order_mark("line")), "text")
         .where("text != '' AND field_count IS NOT NULL")
         .withColumn("names", split_record("text", "field_count"))
         .withColumn("lower_names", F.transform("names", ascii_lower))
-        .selectExpr("file_id", "line AS header", "names", f"array({positions}) AS positions")
+        .selectExpr("file_id", "line AS header", "names", "lower_names", f"array({positions}) AS positions")
         .withColumn("extra_positions", F.expr("array_except(sequence(0, size(names) - 1), positions)"))
+        .withColumn("named_positions", F.expr(f"filter(extra_positions, at -> {is_named})"))
+        .withColumn("extra_names", F.expr("transform(named_positions, at -> lower_names[at])"))
+        .withColumn("is_labelled", F.expr(is_labelled))
+        .drop("lower_names")
     )
 
 
+def raw_or_saved_value(field: str, kind: str) -> Column:
+    """Like `typed_value`, but a clean layer's file, known by its label columns, may have numbers with an exponent."""
+    if kind != "double":
+        return typed_value(field, kind)
+    saved = f"if(is_labelled AND {field} RLIKE r'{_EXPONENT_FORM}', try_cast({field} AS double), NULL)"
+    return F.coalesce(typed_value(field, kind), F.expr(saved))
+
+
+def narrowest_types(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group that has any, the number of `filled` texts in `value`, and the `inferred_type` that fits them all."""
+    fitting = (F.count(typed_value("value", kind)).alias(f"{kind}_values") for kind in VALUE_FORMATS)
+    narrowest = " ".join(f"WHEN {kind}_values THEN {kind!r}" for kind in VALUE_FORMATS)
+    counts = cells.where("value != ''").groupBy(*by).agg(F.count("*").alias("filled"), *fitting)
+    return counts.selectExpr(*by, "filled", f"CASE filled {narrowest} ELSE 'string' END AS inferred_type")
+
+
 def flights_of(outcomes: DataFrame) -> DataFrame:
     """The typed flight columns of every record, and its other columns as names and values in `extras`."""
     return outcomes.where("reason IS NULL").drop("file_name", "reason", "line")
@@ -70,27 +103,26 @@ class CsvLines:
     data_lines: DataFrame
 
     @classmethod
-    def split(cls, lines: DataFrame) -> "CsvLines":
+    def split(cls, lines: DataFrame, store: Store = materialize) -> "CsvLines":
         """Read and store the files' headers, and check every other line against its own."""
-        headers = materialize(_usable_headers(lines))
+        headers = store(_usable_headers(lines))
         data_lines = _with_field_count(lookup(lines.where("line_no != 1"), headers, ["file_id"]), "line")
         return cls(headers, data_lines.withColumn("reason", F.expr(_REASON)))
 
     def _records(self) -> DataFrame:
         return self.data_lines.where("reason IS NULL").withColumn("fields", split_record("line", F.size("names")))
 
-    def outcomes(self) -> DataFrame:
+    def outcomes(self, extras: str = EXTRAS_AS_WRITTEN, read: Callable[[str, str], Column] = typed_value) -> DataFrame:
         """Every data line with the columns of both `flights_of` and `rejected_of`. Store it to check lines once."""
         is_record = F.isnull("reason")
         split = self.data_lines.withColumn("fields", F.when(is_record, split_record("line", F.size("names"))))
         typed = [
-            typed_value(f"get(fields, positions[{index}])", kind).alias(name)
+            read(f"get(fields, positions[{index}])", kind).alias(name)
             for index, (name, kind) in enumerate(FLIGHT_COLUMNS.items())
         ]
-        extra = "named_struct('name', names[at], 'value', if(fields[at] = '', NULL, fields[at]))"
-        extras = F.expr(f"transform(extra_positions, at -> {extra}) AS extras")
+        others = F.when(is_record, F.expr(extras)).alias("extras")
         rejected_line = F.when(~is_record, F.col("line")).alias("line")
-        return split.select("file_id", "line_no", *typed, extras, "file_name", "reason", rejected_line)
+        return split.select("file_id", "line_no", *typed, others, "file_name", "reason", rejected_line)
 
     def rejected(self) -> DataFrame:
         return rejected_of(self.data_lines)
@@ -100,23 +132,15 @@ class CsvLines:
 
     def column_types(self) -> DataFrame:
         """Per file and column, the number of `filled` values and the narrowest type that fits them all."""
-        fitting = (F.count(typed_value("value", kind)).alias(f"{kind}_values") for kind in VALUE_FORMATS)
-        counts = (
-            self._records()
-            .selectExpr("file_id", "posexplode(fields) AS (position, value)")
-            .where("value != ''")
-            .groupBy("file_id", "position")
-            .agg(F.count("*").alias("filled"), *fitting)
-        )
-        narrowest = " ".join(f"WHEN {kind}_values THEN {kind!r}" for kind in VALUE_FORMATS)
+        cells = self._records().selectExpr("file_id", "posexplode(fields) AS (position, value)")
         return (
             self.headers.selectExpr("file_id", "posexplode(names) AS (position, column_name)")
-            .join(counts, ["file_id", "position"], "left")
+            .join(narrowest_types(cells, ["file_id", "position"]), ["file_id", "position"], "left")
             .selectExpr(
                 "file_id",
                 "position + 1 AS column_no",
                 "column_name",
                 "coalesce(filled, 0) AS filled",
-                f"CASE filled {narrowest} ELSE 'string' END AS inferred_type",
+                "coalesce(inferred_type, 'string') AS inferred_type",
             )
         )

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pushback.jobs import archive
+from pushback.jobs import archive, typed_exports
 from pushback.operators.csv_lines import CsvLines
-from pushback.schema import FLIGHT_COLUMNS
+from pushback.plans import shared_sql as sql
+from pushback.schema import FLIGHT_COLUMNS, LABEL_COLUMNS
 from pushback.sources.lake import Lake
 from pushback.sources.tables import read_table
 
@@ -19,6 +20,9 @@ _TYPED_COLUMNS = ", ".join(
     for column, kind in FLIGHT_COLUMNS.items()
 )
 
+# The header's `names` as they are matched across files.
+LOWER_NAMES = f"[{sql.ascii_lower('name')} FOR name IN names]"
+
 # Common table expressions: the usable `headers`, the `checked` data lines and the `typed` records.
 PARSED_LINES = rf"""
 split_lines AS (
@@ -77,3 +81,33 @@ SELECT file_id, file_columns.column_no, column_name, count(cell) AS filled,
             WHEN count({_VALUE_AS["double"].format("cell")}) THEN 'double'
             WHEN count({_VALUE_AS["date"].format("cell")}) THEN 'date' ELSE 'string' END AS inferred_type
 FROM file_columns LEFT JOIN cells USING (file_id, column_no) GROUP BY 1, 2, 3"""
+
+
+def typed_export_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save one clean layer from all exports, and describe its extra columns with the types that they were given."""
+    lake = Lake.scratch(spark)
+    typed_exports.save_layer(lake, read_table(spark, data_dir, "flight_csv_lines"))
+    return typed_exports.describe(lake)
+
+
+TYPED_EXPORT_LAYER_JOB_SQL = f"""
+WITH {PARSED_LINES}, layer AS ({sql.cleaned("typed")}),
+extra_columns AS (
+    SELECT file_id, column_name, min(column_no) AS column_no
+    FROM (SELECT file_id, generate_subscripts(names, 1) AS column_no, unnest({LOWER_NAMES}) AS column_name FROM headers)
+    WHERE column_name NOT IN {("", *FLIGHT_COLUMNS, *LABEL_COLUMNS)} GROUP BY 1, 2),
+cells AS (
+    SELECT file_id, line_no, column_name, nullif(fields[column_no], '') AS cell,
+           {_VALUE_AS["double"].format("cell")} AS number
+    FROM extra_columns LEFT JOIN (FROM checked WHERE reason IS NULL) USING (file_id)),
+types AS (
+    SELECT column_name,
+           CASE count(cell) WHEN 0 THEN 'string' WHEN count({_VALUE_AS["int"].format("cell")}) THEN 'int'
+                WHEN count(number) THEN 'double'
+                WHEN count({_VALUE_AS["date"].format("cell")}) THEN 'date' ELSE 'string' END AS stored_type
+    FROM cells GROUP BY 1)
+SELECT column_name, stored_type, (SELECT count(*) FROM layer) AS row_count, count(cell) AS filled,
+       CASE stored_type WHEN 'string' THEN count(DISTINCT cell) WHEN 'date' THEN count(DISTINCT trim(cell))
+            ELSE count(DISTINCT number) END AS distinct_count,
+       if(stored_type IN ('int', 'double'), sum(number), NULL) AS total
+FROM types LEFT JOIN (FROM cells SEMI JOIN layer USING (file_id, line_no)) USING (column_name) GROUP BY 1, 2"""

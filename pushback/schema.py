@@ -15,6 +15,9 @@ NO_CAUSE = "No Delay"
 # A flight that lacks any of these is incomplete and stays out of the clean layer.
 REQUIRED_COLUMNS = ("dep_delay", "arr_delay", "origin", "dest", "airline_code")
 
+# What cleaning adds to a flight.
+LABEL_COLUMNS = ("is_delayed", "delay_cause")
+
 ROUTE = ("origin", "dest")
 
 FLIGHT_COLUMNS = {

@@ -11,7 +11,7 @@ from pushback.functions import quoted
 from pushback.operators.lookup import lookup
 from pushback.schema import FLIGHT_COLUMNS
 from pushback.sources import files
-from pushback.sources.scratch import materialize
+from pushback.sources.scratch import Store, materialize
 
 # RFC 4180 with a header. Spark's defaults would treat backslashes as escapes and trim codes when writing.
 CSV_OPTIONS = {
@@ -103,38 +103,41 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return listing.selectExpr("path", "xxhash64(path, length, modificationTime) AS stamp")
 
 
-def read_lines(spark: SparkSession, root: str, only: Sequence[str] | None = None) -> DataFrame:
-    """Every text line under `root`, or `only` in some of its files, as `file_id`, `line_no`, `file_name` and `line`.
+def locate_lines(text: DataFrame) -> DataFrame:
+    """The lines of a text source, which may be a stream, with the file and the split that each is read from."""
+    return text.selectExpr("_metadata.file_path AS location", "_metadata.file_block_start AS split_start", "value")
+
+
+def number_lines(located: DataFrame, root: str, store: Store = materialize) -> DataFrame:
+    """The rows of `locate_lines`, still in the order they were read, as `file_id`, `line_no`, `file_name` and `line`.
 
     A large file is read by many tasks. Each numbers its own lines, and the line counts of the splits before
     it are added afterwards. `file_name` is relative to `root`, and `file_id` is a hash of that name and all lines:
     the same wherever the file is offered from, and different for another file of the same name.
     """
     split = ["location", "split_start"]
-    paths = [root] if only is None else list(map(files.without_wildcards, only))
-    lines = materialize(
-        spark.read.text(paths, recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS location",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS serial",
-            "value AS line",
-        )
-    )
+    lines = store(located.selectExpr(*split, "monotonically_increasing_id() AS serial", "value AS line"))
     so_far = Window.partitionBy("location").orderBy("split_start")
     shifts = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .select(*split, (F.sum("lines").over(so_far) - F.col("last_serial")).alias("shift"))
     )
-    numbered = lookup(lines, materialize(shifts), split).selectExpr("location", "serial + shift AS line_no", "line")
-    down_to_root = rf"^[^/]*(//[^/]*)?/([^/]+/){{0,{files.depth(spark, root)}}}"
+    numbered = lookup(lines, store(shifts), split).selectExpr("location", "serial + shift AS line_no", "line")
+    down_to_root = rf"^[^/]*(//[^/]*)?/([^/]+/){{0,{files.depth(located.sparkSession, root)}}}"
     identities = (
         numbered.groupBy("location")
         .agg(F.expr("bit_xor(xxhash64(line_no, line)) AS content"))
         .withColumn("file_name", F.regexp_replace("location", down_to_root, ""))
         .selectExpr("location", "xxhash64(file_name, content) AS file_id", "file_name")
     )
-    return lookup(numbered, materialize(identities), ["location"]).select("file_id", "line_no", "file_name", "line")
+    return lookup(numbered, store(identities), ["location"]).select("file_id", "line_no", "file_name", "line")
+
+
+def read_lines(spark: SparkSession, root: str, only: Sequence[str] | None = None) -> DataFrame:
+    """`number_lines` for every text line under `root`, or `only` in some of its files."""
+    paths = [root] if only is None else list(map(files.without_wildcards, only))
+    return number_lines(locate_lines(spark.read.text(paths, recursiveFileLookup=True)), root)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -8,12 +8,20 @@ from threading import RLock
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pushback.schema import FLIGHT_COLUMNS, TABLES, ddl
 from pushback.settings import STATE_PARTITIONS
-from pushback.sources.csv_files import DAMAGED_LINE, intact, read_header, read_text, require_columns, typed_by_name
+from pushback.sources.csv_files import (
+    DAMAGED_LINE,
+    intact,
+    locate_lines,
+    read_header,
+    read_text,
+    require_columns,
+    typed_by_name,
+)
 from pushback.sources.lake import Dataset, Lake
 
 # By default Spark ignores a file that is a week older than the newest one, and a moved file keeps its age.
@@ -51,9 +59,7 @@ class Arrivals:
         """
         layout = StructType.fromDDL(self.schema) if self.schema else self._layout_found(spark, table)
         require_columns(layout.names, FLIGHT_COLUMNS if table == "flights" else TABLES[table], self.folder)
-        reader = spark.readStream.option("maxFileAge", NEVER_TOO_OLD)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = self._reader(spark)
         if self.file_format != "csv":
             rows = reader.load(self.folder, self.file_format, layout, recursiveFileLookup=True)
             return typed_by_name(rows, TABLES[table])
@@ -61,6 +67,14 @@ class Arrivals:
         declared = {field.name: field.dataType.simpleString() for field in layout}
         return typed_by_name(intact(text), declared | TABLES[table])
 
+    def read_lines(self, spark: SparkSession) -> DataFrame:
+        """The files as a stream of text lines, whatever their headers. A batch holds whole files."""
+        return locate_lines(self._reader(spark).text(self.folder, recursiveFileLookup=True))
+
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        reader = spark.readStream.option("maxFileAge", NEVER_TOO_OLD)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
+
     def _layout_found(self, spark: SparkSession, table: str) -> StructType:
         try:
             if self.file_format == "csv":
@@ -85,6 +99,12 @@ class Arrivals:
         writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, batch_id: save(batch))
         return self._start(lake, output, writer)
 
+    def for_each_numbered_batch(
+        self, lake: Lake, output: Dataset, stream: DataFrame, save: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Like `for_each_batch`, but `save` also gets the batch's number, by which it can tell one that comes again."""
+        return self._start(lake, output, stream.writeStream.foreachBatch(save))
+
     def _start(self, lake: Lake, output: Dataset, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
         checkpoint = lake.path(Dataset("checkpoints", output.name))
