@@ -1,6 +1,6 @@
 """The status feed: messages that report, correct or withdraw a flight, in any order and possibly twice."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,12 +15,12 @@ PRECEDENCE = ("revision", "message_id")
 _SECONDS_PER_DAY = 24 * 60 * 60
 
 
-def winning_messages(messages: DataFrame) -> DataFrame:
-    """The one message per flight that supersedes all others.
+def winning_messages(messages: DataFrame, by: Sequence[str] = ("flight_id",)) -> DataFrame:
+    """The one message per flight, or per other group, that supersedes all others.
 
     Spark keeps only each task's own winners before the shuffle, so a flight with very many messages is harmless.
     """
-    newest_first = Window.partitionBy("flight_id").orderBy(*map(F.desc, PRECEDENCE))
+    newest_first = Window.partitionBy(*by).orderBy(*map(F.desc, PRECEDENCE))
     return messages.withColumn("standing", F.row_number().over(newest_first)).where("standing = 1").drop("standing")
 
 

@@ -13,6 +13,7 @@ from pushback.schema import TABLES
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:
+        connection.sql("SET TimeZone = 'UTC'")
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
