@@ -4,21 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pushback.incremental import clean_layer, route_report, weights
 from pushback.incremental.history import History
+from pushback.jobs import record_history, retrain
 from pushback.model.log_odds import fit
 from pushback.model.store import load_model, save_model
+from pushback.model.training import fit_and_tune
 from pushback.operators.feed import loads_of_whole_days
+from pushback.parallel import map_together
 from pushback.plans import shared_sql as sql
-from pushback.plans.inputs import read_clean, read_train
+from pushback.plans.inputs import read_clean, read_examples, read_train
 from pushback.schema import FLIGHT_COLUMNS
 from pushback.sources.lake import Lake
 from pushback.sources.tables import read_table
 
 
+def _save_corrected_layer(lake: Lake, data_dir: str) -> None:
+    clean_layer.start(lake, read_clean(lake.spark, data_dir))
+    clean_layer.apply(lake, read_table(lake.spark, data_dir, "flight_feed"))
+
+
+def _save_tuned_model(lake: Lake, data_dir: str) -> None:
+    save_model(lake, fit_and_tune(read_examples(lake.spark, data_dir)))
+
+
 def merge_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the clean layer, merge new, corrected and withdrawn flights into it, and read it back."""
     lake = Lake.scratch(spark)
-    clean_layer.start(lake, read_clean(spark, data_dir))
-    clean_layer.apply(lake, read_table(spark, data_dir, "flight_feed"))
+    _save_corrected_layer(lake, data_dir)
     return clean_layer.read(lake).select("flight_id", *FLIGHT_COLUMNS, "is_delayed", "delay_cause", "revision")
 
 
@@ -49,3 +60,53 @@ def incremental_weight_update(spark: SparkSession, data_dir: str) -> DataFrame:
 INCREMENTAL_WEIGHT_UPDATE_SQL = f"""
 WITH {sql.MERGED}, train AS (FROM ({sql.with_split("merged")}) WHERE split = 'train')
 {sql.fitted("train")}"""
+
+
+def flight_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved version of each flight's record, with the period in which it was in force."""
+    flights, messages = (read_table(spark, data_dir, name) for name in ("flights", "flight_feed"))
+    version = ("flight_id", "version", "message_id", "revision", "valid_from", "valid_to", "withdrawn")
+    versions = record_history.run(Lake.scratch(spark), flights, messages)
+    return versions.select(*version, "fl_date", "airline_code", "origin", "dest", "dep_delay", "arr_delay")
+
+
+FLIGHT_RECORD_HISTORY_SQL = """
+WITH in_force AS (
+    SELECT DISTINCT * FROM flight_feed m
+    WHERE NOT EXISTS (FROM flight_feed rival WHERE rival.flight_id = m.flight_id AND rival.received_at <= m.received_at
+                      AND (rival.revision, rival.message_id) > (m.revision, m.message_id))
+    UNION ALL BY NAME SELECT DISTINCT * FROM flights)
+SELECT flight_id, (row_number() OVER in_time)::INT AS version, message_id, revision, received_at AS valid_from,
+       lead(received_at) OVER in_time AS valid_to, withdrawn IS TRUE AS withdrawn,
+       fl_date, airline_code, origin, dest, dep_delay, arr_delay
+FROM in_force WINDOW in_time AS (PARTITION BY flight_id ORDER BY received_at NULLS FIRST)"""
+
+
+def model_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try the history's model and a refit on corrected flights on the newest month, and put the better in service."""
+    lake = Lake.scratch(spark)
+    map_together(spark, lambda save: save(lake, data_dir), [_save_tuned_model, _save_corrected_layer])
+    return retrain.run(lake, read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "planned_flights"))
+
+
+def _trial_of(model: str, source: str) -> str:
+    return f"""
+    WITH flights AS (SELECT flight_id, {sql.FLIGHT_COLUMN_LIST} FROM {source}), {sql.TUNED}, {sql.PLANNED}
+    SELECT '{model}' AS model, (SELECT train_rows FROM prior) AS train_rows, (SELECT threshold FROM best) AS cut,
+           {sql.CONFUSION}, (SELECT count(*) FROM planned, best WHERE score > threshold) AS warnings
+    FROM ({sql.scored("trial")}), best"""
+
+
+MODEL_PROMOTION_JOB_SQL = f"""
+WITH history AS MATERIALIZED (FROM flights),
+corrected AS MATERIALIZED (WITH {sql.MERGED} FROM merged),
+trial AS MATERIALIZED (
+    FROM ({sql.with_features("corrected")}) ANTI JOIN history USING (flight_id)
+    QUALIFY fl_date >= date_trunc('month', max(fl_date) OVER ())),
+others AS MATERIALIZED (FROM corrected ANTI JOIN trial USING (flight_id)),
+trials AS (({_trial_of("current", "history")}) UNION ALL ({_trial_of("refit", "others")}))
+SELECT model, train_rows, cut AS threshold, tp, fp, fn, tn,
+       ({sql.ratio("tp", "tp + fn")} + {sql.ratio("tn", "tn + fp")}) * 50 AS balanced_accuracy,
+       row_number() OVER (ORDER BY tp * (tn + fp) + tn * (tp + fn) DESC, model) = 1 AS is_live,
+       if(is_live, warnings, NULL) AS planned_delays
+FROM trials"""
