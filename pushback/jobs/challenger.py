@@ -18,12 +18,16 @@ _SAVED_COLUMNS = ("flight_id", "is_delayed", "probability", "log_odds", "score")
 
 
 def run(lake: Lake, clean_flights: DataFrame) -> DataFrame:
-    """Save both models' test predictions and their quality side by side, and return the predictions."""
+    """Save both models' test predictions and their quality side by side, and return the predictions.
+
+    Every row gets a prediction, but the comparison counts copies of a flight once, so that one record can't decide it.
+    """
     examples = make_examples(clean_flights)
     predicted = StackedClassifier.fit(examples).predict(in_split(examples, TEST))
     lake.write(CHALLENGER_PREDICTIONS, predicted.select([name for name in _SAVED_COLUMNS if name in predicted.columns]))
     predictions = lake.read(CHALLENGER_PREDICTIONS)
-    lake.write(MODEL_COMPARISON, compare_classifiers(predictions))
+    compared = predictions.dropDuplicates(["flight_id"]) if "flight_id" in predictions.columns else predictions
+    lake.write(MODEL_COMPARISON, compare_classifiers(compared))
     for quality in lake.read(MODEL_COMPARISON).collect():
         logger.info("Test: %s", quality.asDict())
     return predictions
