@@ -18,15 +18,19 @@ from pushback.jobs import (
     delay_model,
     monthly_extract,
     publish,
+    record_history,
     refresh,
+    repair,
+    retrain,
     score_timetable,
+    typed_exports,
 )
 from pushback.sources.catalog import CatalogDatabase
 from pushback.sources.csv_files import read_lines
 from pushback.sources.database import Database
 from pushback.sources.lake import CLEAN_FLIGHTS, Lake
 from pushback.sources.tables import read_as
-from pushback.streaming import alerts, departure_board, feed, flights, timetable
+from pushback.streaming import alerts, departure_board, exports, feed, flights, timetable
 from pushback.streaming.arrivals import Arrivals, wait_for
 
 # Read from the environment, so that it shows in no process list or shell history.
@@ -34,6 +38,7 @@ PASSWORD_VARIABLE = "PUSHBACK_DB_PASSWORD"
 
 STREAMS = {
     "monthly": flights.start_monthly_job,
+    "mixed-csv": exports.start_mixed_csv,
     "top-routes": flights.start_top_routes,
     "weights": flights.start_weight_refresh,
     "departure-board": departure_board.start_board,
@@ -113,6 +118,30 @@ def _backfill(lake: Lake, args: Namespace):
     return archive.read_archive(lake, archive.LEDGER)
 
 
+def _type_exports(lake: Lake, args: Namespace):
+    """Build one clean layer from CSV exports whose headers differ, with a type for every extra column."""
+    typed_exports.run(lake, args.exports)
+    return typed_exports.describe(lake)
+
+
+def _repair(lake: Lake, args: Namespace):
+    """Mend codes, times and distances, and save one record per flight."""
+    airlines, airports = read_as(lake.spark, args.airlines, "airlines"), read_as(lake.spark, args.airports, "airports")
+    return repair.run(lake, args.flights, airlines, airports).groupBy("repaired").count()
+
+
+def _history(lake: Lake, args: Namespace):
+    """Save every version of every flight's record, with the time it was in force."""
+    messages = read_as(lake.spark, args.feed, "flight_feed")
+    record_history.run(lake, read_as(lake.spark, args.flights, "flights"), messages)
+
+
+def _retrain(lake: Lake, args: Namespace):
+    """Refit on the corrected layer, keep the better model in service, and predict a timetable with it."""
+    planned = read_as(lake.spark, args.timetable, "planned_flights")
+    return retrain.run(lake, read_as(lake.spark, args.flights, "flights"), planned)
+
+
 def _merge(lake: Lake, args: Namespace):
     """Merge a load of the status feed into the corrected layer."""
     if args.start:
@@ -147,6 +176,10 @@ _ARGUMENTS = {
     "timetable": {"help": "planned flights in Parquet"},
     "exports": {"help": "a folder of CSV files"},
     "load": {"help": "status messages in Parquet"},
+    "feed": {"help": "all status messages so far in Parquet"},
+    "flights": {"help": "the raw flights in Parquet"},
+    "airlines": {"help": "the list of airlines in Parquet"},
+    "airports": {"help": "the list of airports in Parquet"},
     "stream": {"choices": STREAMS},
     "arrivals": {"help": "the folder in which files arrive"},
     "--infer-types": {"action": "store_true", "help": "scan the raw files once more to type their extra columns"},
@@ -173,6 +206,10 @@ _LAKE_COMMANDS = {
     "challenge": (_challenge, []),
     "ingest": (_ingest, ["exports"]),
     "backfill": (_backfill, ["exports"]),
+    "type-exports": (_type_exports, ["exports"]),
+    "repair": (_repair, ["flights", "airlines", "airports"]),
+    "history": (_history, ["flights", "feed"]),
+    "retrain": (_retrain, ["flights", "timetable"]),
     "merge": (_merge, ["load", "--start", "--promote"]),
     "update-routes": (_update_routes, ["load", "--start"]),
     "update-model": (_update_model, ["load"]),

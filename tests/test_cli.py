@@ -4,7 +4,7 @@ import pytest
 
 from pushback.cli import main
 from pushback.incremental.route_report import ROUTE_REPORT
-from pushback.jobs import archive
+from pushback.jobs import archive, record_history
 from pushback.operators.cleaning import clean
 from pushback.sources.csv_files import CSV_OPTIONS
 from pushback.sources.database import Database
@@ -23,6 +23,8 @@ def test_raw_files_are_cleaned_corrected_and_archived(spark, lake, tmp_path, cap
     main(["update-routes", lake.root, str(load), "--start"])
     main(["merge", lake.root, str(load), "--start", "--promote"])
     main(["backfill", lake.root, raw])
+    main(["type-exports", lake.root, raw])
+    assert "fl_number" in capsys.readouterr().out
 
     assert values(lake.read(ROUTE_REPORT)) == [("AAA", "BBB", 20.0, 2)]
     assert sorted(values(lake.read(CLEAN_FLIGHTS), "flight_id", "is_delayed")) == [(1, 0), (2, 1)]
@@ -47,6 +49,8 @@ def test_the_commands_that_build_on_the_clean_layer(spark, lake, tmp_path, capsy
         ("model", "--calibrate", "balanced_accuracy"),
         ("update-model", str(tmp_path / "load"), ""),
         ("score", str(tmp_path / "timetable"), "predicted_delay"),
+        ("merge", str(tmp_path / "load"), "--start", ""),
+        ("retrain", lake.path(CLEAN_FLIGHTS), str(tmp_path / "timetable"), "is_live"),
         ("challenge", "stacked"),
         ("publish", Database.in_memory(spark, database).url, "delay_rate"),
         ("catalog", database, "--location", str(tmp_path / "serving"), "delay_rate"),
@@ -55,6 +59,16 @@ def test_the_commands_that_build_on_the_clean_layer(spark, lake, tmp_path, capsy
         assert shown in capsys.readouterr().out
 
 
+def test_the_commands_that_read_the_raw_flights(lake, data_dir, capsys):
+    def paths(*tables: str) -> list[str]:
+        return [f"{data_dir}/{name}.parquet" for name in tables]
+
+    main(["repair", lake.root, *paths("flights", "airlines", "airports")])
+    assert "repaired" in capsys.readouterr().out
+    main(["history", lake.root, *paths("flights", "flight_feed")])
+    assert not lake.read(record_history.RECORD_HISTORY).where("version > 1").isEmpty()
+
+
 def test_a_query_is_found_by_name(spark, data_dir, tmp_path, capsys):
     main(["query", "reports.top_routes", data_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 10
