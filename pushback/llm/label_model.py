@@ -1,11 +1,14 @@
-"""Estimating how accurate labellers are from their agreement alone (Dawid and Skene, Applied Statistics 1979)."""
+"""Estimating how accurate labellers are from their agreement alone (Dawid and Skene, Applied Statistics 1979).
+
+Junk comes in kinds, and a labeller that catches one is blind to another. With a single junk class, the rarer kinds
+would pass for false alarms on clean texts. So the model has one clean class and as many kinds as the votes bear out.
+"""
 
 from dataclasses import dataclass
 
 import numpy as np
 
 from pushback.llm.labellers import CLEAN, JUNK
-from pushback.llm.learning import sigmoid
 
 # Before any votes are seen, a labeller is taken to pass nearly all clean texts and to catch half of the junk. That
 # belief weighs as much as this many votes. It keeps a corpus without junk from being split in two all the same.
@@ -15,34 +18,71 @@ _MAX_STEPS, _TOLERANCE = 500, 1e-9
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of clean texts, and how often each labeller is right when it votes on a clean and on a junk text."""
+    """Per class, the clean one first: its share of the texts, and the share of junk in each labeller's votes."""
+
+    shares: np.ndarray
+    junk_rates: np.ndarray
+
+    @property
+    def clean_share(self) -> float:
+        return self.shares[0]
 
-    clean_share: float
-    accuracy_on_clean: np.ndarray
-    accuracy_on_junk: np.ndarray
+    @property
+    def accuracy_on_clean(self) -> np.ndarray:
+        return 1 - self.junk_rates[0]
+
+    @property
+    def accuracy_on_junk(self) -> np.ndarray:
+        return np.average(self.junk_rates[1:], axis=0, weights=self.shares[1:])
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray) -> "LabelModel":
-        """Expectation-maximisation over the distinct rows of votes, each of which `counts` texts got."""
-        says_clean, says_junk = votes == CLEAN, votes == JUNK
+    def fit(cls, votes: np.ndarray, counts: np.ndarray, max_kinds: int = 4) -> "LabelModel":
+        """Expectation-maximisation over the distinct rows of votes, each of which `counts` texts got.
+
+        Each further kind starts from the texts that still count as clean in spite of junk votes, and is kept if it
+        improves the Bayesian information criterion.
+        """
+        trust = 0.5 ** (votes == JUNK).sum(axis=1)
+
+        def with_new_kind(memberships: np.ndarray) -> "LabelModel":
+            clean, kinds = memberships[:, 0], memberships[:, 1:]
+            return cls._converge(votes, counts, np.column_stack([clean * trust, kinds, clean * (1 - trust)]))
 
-        def accuracy(texts: np.ndarray, is_right: np.ndarray, believed: float) -> np.ndarray:
-            return (texts @ is_right + _BELIEF_VOTES * believed) / (texts @ (says_clean | says_junk) + _BELIEF_VOTES)
+        model = with_new_kind(np.ones((len(votes), 1)))
+        for _ in range(1, max_kinds):
+            richer = with_new_kind(model._memberships(votes))
+            if richer._evidence(votes, counts) <= model._evidence(votes, counts):
+                break
+            model = richer
+        return model
 
-        posterior = 0.5 ** says_junk.sum(axis=1)
+    @classmethod
+    def _converge(cls, votes: np.ndarray, counts: np.ndarray, memberships: np.ndarray) -> "LabelModel":
+        says_junk, has_voted = votes == JUNK, (votes == JUNK) | (votes == CLEAN)
+        believed = np.full((memberships.shape[1], 1), _BELIEVED_ON_JUNK)
+        believed[0] = 1 - _BELIEVED_ON_CLEAN
         for _ in range(_MAX_STEPS):
-            clean, junk = counts * posterior, counts * (1 - posterior)
-            on_clean = accuracy(clean, says_clean, _BELIEVED_ON_CLEAN)
-            no_worse_than_chance = np.maximum(accuracy(junk, says_junk, _BELIEVED_ON_JUNK), 1 - on_clean)
-            model = cls((clean.sum() + 1) / (counts.sum() + 2), on_clean, no_worse_than_chance)
-            previous, posterior = posterior, model.posterior(votes)
-            if np.abs(posterior - previous).max(initial=0) < _TOLERANCE:
+            texts = memberships.T * counts
+            rates = (texts @ says_junk + _BELIEF_VOTES * believed) / (texts @ has_voted + _BELIEF_VOTES)
+            no_worse_than_chance = np.maximum(rates, rates[0])
+            model = cls((texts.sum(axis=1) + 1) / (counts.sum() + len(texts)), no_worse_than_chance)
+            previous, memberships = memberships, model._memberships(votes)
+            if np.abs(memberships - previous).max(initial=0) < _TOLERANCE:
                 break
         return model
 
+    def _log_chances(self, votes: np.ndarray) -> np.ndarray:
+        of_junk_votes = (votes == JUNK) @ np.log(self.junk_rates).T
+        return np.log(self.shares) + of_junk_votes + (votes == CLEAN) @ np.log1p(-self.junk_rates).T
+
+    def _memberships(self, votes: np.ndarray) -> np.ndarray:
+        chances = self._log_chances(votes)
+        return np.exp(chances - np.logaddexp.reduce(chances, axis=1, keepdims=True))
+
+    def _evidence(self, votes: np.ndarray, counts: np.ndarray) -> float:
+        likelihood = counts @ np.logaddexp.reduce(self._log_chances(votes), axis=1)
+        return likelihood - (self.junk_rates.size + self.shares.size) * np.log1p(counts.sum()) / 2
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text with these votes is clean. An abstention says nothing."""
-        for_clean = np.log(self.accuracy_on_clean / (1 - self.accuracy_on_junk))
-        for_junk = np.log(self.accuracy_on_junk / (1 - self.accuracy_on_clean))
-        prior = np.log(self.clean_share / (1 - self.clean_share))
-        return sigmoid(prior + (votes == CLEAN) @ for_clean - (votes == JUNK) @ for_junk)
+        return self._memberships(votes)[:, 0]

@@ -28,6 +28,14 @@ def test_accuracies_are_recovered_from_votes_alone():
     assert fitted.accuracy_on_junk == pytest.approx(on_junk, abs=0.02)
 
 
+def test_a_rare_kind_of_junk_that_few_labellers_see_is_not_taken_for_false_alarms():
+    clean, false_alarm = [CLEAN] * 8, [JUNK] + [CLEAN] * 7
+    garbled, repetitive = [JUNK] * 6 + [CLEAN] * 2, [CLEAN] * 6 + [JUNK] * 2
+    votes, counts = np.array([clean, false_alarm, garbled, repetitive]), np.array([8600, 20, 1200, 180])
+    assert (LabelModel.fit(votes, counts, max_kinds=1).posterior(votes) > 0.5).tolist() == [True, True, False, True]
+    assert (LabelModel.fit(votes, counts).posterior(votes) > 0.5).tolist() == [True, True, False, False]
+
+
 def test_a_texts_votes_do_not_depend_on_its_neighbours_in_the_batch():
     texts = [text.encode() for text in ["", "a", *JUNK_TEXTS[:4], JUNK_TEXTS[3], "b b", CLEAN_TEXTS[80], ""]]
     alone = [cast_votes(Words([text], NON_SPACE), LABELLERS)[0].tolist() for text in texts]
