@@ -46,7 +46,8 @@ def split_record(line: ColumnOrName, fields: ColumnOrName) -> Column:
         return F.when(index % 2 == 0, outside).otherwise(piece)
 
     pieces = F.split(F.concat(F.lit(","), line, F.lit(",")), '"')
-    return F.slice(F.split(F.array_join(F.transform(pieces, unquoted), ""), "\n"), 2, fields)
+    around_quotes = F.slice(F.split(F.array_join(F.transform(pieces, unquoted), ""), "\n"), 2, fields)
+    return F.when(F.contains(line, F.lit('"')), around_quotes).otherwise(F.split(line, ","))
 
 
 def without_byte_order_mark(line: ColumnOrName) -> Column:
