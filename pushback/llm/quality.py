@@ -11,9 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pushback.errors import IncompleteDatasetError
 from pushback.llm.arrays import mix, owners_of, ranges
 from pushback.llm.batches import add_columns, list_array, matrix_rows, utf8_bytes
 from pushback.llm.label_model import LabelModel
@@ -21,6 +22,7 @@ from pushback.llm.labellers import LABELLERS, Labeller, cast_votes, echo_share,
 from pushback.llm.learning import Adam, minibatches, sigmoid
 from pushback.llm.packing import packed, unpacked
 from pushback.llm.words import NON_SPACE, Words
+from pushback.sources import files
 from pushback.sources.scratch import materialized
 
 _BUCKET_BITS = 16
@@ -131,6 +133,22 @@ class QualityModel:
         rows = (examples[name].combine_chunks() for name in ("buckets", "values"))
         return cls(label_model, *_fit_scorer(*rows, targets))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file, so that later deliveries can be judged by the same standard."""
+        if files.exists(spark, path):
+            raise FileExistsError(f"{path} exists already")
+        label_model = {name: values.tolist() for name, values in vars(self.label_model).items()}
+        files.write_json(spark, path, {"label_model": label_model, "weights": self.weights.tolist(), "bias": self.bias})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """A saved model. It scores exactly as it did before."""
+        saved = files.read_json(spark, path)
+        if saved is None:
+            raise IncompleteDatasetError(f"{path} is missing or was not written to the end")
+        label_model = LabelModel(**{name: np.array(values) for name, values in saved["label_model"].items()})
+        return cls(label_model, np.array(saved["weights"]), saved["bias"])
+
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
         words = Words(texts, NON_SPACE)
         logits = np.full(len(texts), self.bias)

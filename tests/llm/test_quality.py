@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from pushback.errors import IncompleteDatasetError
 from pushback.llm.label_model import LabelModel
 from pushback.llm.labellers import ABSTAIN, CLEAN, JUNK, LABELLERS, cast_votes
 from pushback.llm.quality import QualityModel, drop_low_quality
@@ -59,6 +60,18 @@ def test_the_model_does_not_depend_on_order_ids_or_partitions(spark, model):
     assert np.array_equal(QualityModel.fit(shuffled, max_training_docs=250).weights, model.weights)
 
 
+def test_a_saved_model_scores_as_before_and_is_never_overwritten(spark, model, tmp_path):
+    path, texts = str(tmp_path / "quality.json"), [text.encode() for text in CLEAN_TEXTS[::30] + JUNK_TEXTS[:4]]
+    with pytest.raises(IncompleteDatasetError):
+        QualityModel.load(spark, path)
+    model.save(spark, path)
+    loaded = QualityModel.load(spark, path)
+    assert np.array_equal(loaded.probabilities(texts), model.probabilities(texts))
+    assert np.array_equal(loaded.label_model.accuracy_on_junk, model.label_model.accuracy_on_junk)
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)
+
+
 def test_a_corpus_without_junk_is_kept_whole(spark):
     assert drop_low_quality(numbered(spark, CLEAN_TEXTS)).count() == len(CLEAN_TEXTS)
 
