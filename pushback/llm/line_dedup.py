@@ -19,6 +19,7 @@ from xxhash import xxh3_128_digest
 
 from pushback.llm.arrays import offsets_of
 from pushback.llm.batches import add_columns, string_array, utf8_bytes
+from pushback.llm.packing import packed, unpacked
 from pushback.llm.perfect_hash import PerfectHash
 from pushback.llm.text_keys import attach_by_text, text_key
 from pushback.operators.lookup import lookup, unused_name
@@ -174,3 +175,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, index: LineIndex | No
         raise ValueError("min_docs must be positive, and no less than the index's min_count")
     fits = index.size_in_bytes() <= BROADCAST_BYTES.get(docs.sparkSession)
     return _probe_in_place(docs, index, min_docs) if fits else _probe_at_shards(docs, index, min_docs)
+
+
+def cut_common_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
+    """All documents with their own columns only, and the lines that `drop_common_lines` drops cut from `text`."""
+    return unpacked(drop_common_lines(packed(docs), min_docs), text=F.col("kept_text"))
