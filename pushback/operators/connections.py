@@ -26,6 +26,12 @@ _SIGN = "if(far_end IS NULL, 1, -1)"
 _TIERS = {"connections": "true", "flown": "NOT is_broken", "measured": "NOT is_broken AND at_gate IS NOT NULL"}
 
 
+def _partitioned(rows: DataFrame, *keys: str) -> tuple[DataFrame, str]:
+    """The rows and the clause for windows over these keys. A hash of them leads, so the first key decides the sort."""
+    listed = ", ".join(keys)
+    return rows.selectExpr("*", f"hash({listed}) AS key_hash"), f"PARTITION BY key_hash, {listed}"
+
+
 def _events(flights: DataFrame, change_minutes: int) -> DataFrame:
     """Counts of arrivals and departures by the minute they are `due`, and when passengers are or must be `at_gate`."""
     legs = with_scheduled_minute(flights.where(is_complete(["airline_code", *ROUTE])))
@@ -52,16 +58,16 @@ def _scheduled_counts(events: DataFrame) -> DataFrame:
         for side, is_side in (("in", "is_arrival"), ("out", "NOT is_arrival"))
         for tier, condition in _TIERS.items()
     }
+    minutes, by_scope = _partitioned(sum_by(events, [*_SCOPE, "due"], measures), *_SCOPE)
 
     def in_band(band: int) -> str:
         frame = f"RANGE BETWEEN {band * BAND_MINUTES} FOLLOWING AND {(band + 1) * BAND_MINUTES - 1} FOLLOWING"
-        window = f"(PARTITION BY {', '.join(_SCOPE)} ORDER BY due {frame})"
+        window = f"({by_scope} ORDER BY due {frame})"
         counts = (f"{_SIGN} * in_{tier} * sum(out_{tier}) OVER {window} AS {tier}" for tier in _TIERS)
         return f"struct({band} AS band, {', '.join(counts)})"
 
     return (
-        sum_by(events, [*_SCOPE, "due"], measures)
-        .selectExpr(*_HUB, f"array({', '.join(map(in_band, BANDS))}) AS bands")
+        minutes.selectExpr(*_HUB, f"array({', '.join(map(in_band, BANDS))}) AS bands")
         .selectExpr(*_HUB, "inline(bands)")
         .where("connections != 0")
     )
@@ -73,6 +79,8 @@ def _missed_counts(events: DataFrame) -> DataFrame:
     The timetable is cut into slots as long as a band. An arrival visits each later slot in which it could miss a
     departure. There, in order of real time, running sums per scheduled minute count the departures that are gone. In
     the slot `step` after its own, those from its own `place` in the slot on are in band `step`, the others one lower.
+
+    Most flights miss nobody. A slot's first departure and last arrival rule those out first, in the same sort.
     """
     measured = events.where(_TIERS["measured"]).selectExpr("*", f"int(pmod(due, {BAND_MINUTES})) AS place")
     least_delay = measured.where("NOT is_arrival").selectExpr("min(at_gate - due)").first()[0] or 0.0
@@ -81,11 +89,19 @@ def _missed_counts(events: DataFrame) -> DataFrame:
         .selectExpr("*", f"due - place + step * {BAND_MINUTES} AS slot")
         .where(f"NOT is_arrival OR slot + {least_delay!r}D < at_gate")
     )
-    so_far = f"(PARTITION BY {', '.join(_SCOPE)}, slot ORDER BY at_gate, is_arrival DESC ROWS UNBOUNDED PRECEDING)"
+    visits, by_slot = _partitioned(visits, *_SCOPE, "slot")
+    in_real_time = f"{by_slot} ORDER BY at_gate, is_arrival DESC"
+    so_far = f"({in_real_time} ROWS UNBOUNDED PRECEDING)"
+    whole_slot = f"({in_real_time} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    involved = visits.selectExpr(
+        "*",
+        f"min(if(is_arrival, NULL, at_gate)) OVER {whole_slot} AS first_departure",
+        f"max(if(is_arrival, at_gate, NULL)) OVER {whole_slot} AS last_arrival",
+    ).where("if(is_arrival, first_departure < at_gate, at_gate < last_arrival)")
     gone = (f"sum(if(NOT is_arrival AND place < {end}, flights, 0)) OVER {so_far}" for end in range(BAND_MINUTES + 1))
     parts = f"step - 1, gone_before[place], step, gone_before[{BAND_MINUTES}] - gone_before[place]"
     return (
-        visits.selectExpr("*", f"array({', '.join(gone)}) AS gone_before")
+        involved.selectExpr("*", f"array({', '.join(gone)}) AS gone_before")
         .where("is_arrival")
         .selectExpr(*_SCOPE, "flights", f"stack(2, {parts}) AS (band, gone)")
         .where(f"gone > 0 AND band BETWEEN {BANDS[0]} AND {BANDS[-1]}")

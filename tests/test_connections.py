@@ -72,6 +72,11 @@ def test_copies_count_once_and_flights_without_a_schedule_not_at_all(spark):
     assert outcomes(spark) == []
 
 
+def test_the_two_windows_over_a_slot_share_their_shuffle_and_sort(spark):
+    plan = connection_outcomes(flights(spark, INBOUND, OUTBOUND))._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Window ["), plan.count("Sort ["), plan.count("hashpartitioning(key_hash")) == (3, 2, 2)
+
+
 def test_a_bank_of_forty_billion_connections_is_counted(spark):
     bank = flights(spark, INBOUND | {"arr_delay": 1}, OUTBOUND).selectExpr("*", "explode(sequence(1, 200000)) AS n")
     numbered = bank.withColumn("flight_id", 2 * bank.n + bank.flight_id)
