@@ -22,6 +22,8 @@ DEFAULT_SHARD_BYTES = 64 * 1024 * 1024
 _ADDRESS_BITS = 62
 # A directory page looks at this many further bits.
 _FEWEST_PAGE_BITS, _MOST_PAGE_BITS = 10, 20
+# A writing task is chosen by at most this many bits. Beyond that, it takes several neighbouring shards.
+_MOST_TASK_BITS = 17
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,7 @@ class _Page:
 
     depth: int
     slots: DataFrame
+    n_shards: int
 
 
 def _address(*values: Column | str) -> Column:
@@ -61,23 +64,16 @@ def _directory(loads: DataFrame, max_bytes: int) -> list[_Page]:
         bits = min(max(likely_enough, _FEWEST_PAGE_BITS), _MOST_PAGE_BITS, _ADDRESS_BITS - depth)
         depth += bits
         slots = _split(loads, depth, bits, max_bytes)
-        pages.append(_Page(depth, slots.select("slot", "shard_id")))
-        oversized = slots.where("shard_id IS NULL")
-        largest = oversized.agg(F.max("n_bytes")).first()[0]
+        n_shards, largest = slots.selectExpr("count(DISTINCT shard_id)", "max(nvl2(shard_id, NULL, n_bytes))").first()
+        pages.append(_Page(depth, slots.select("slot", "shard_id"), n_shards))
         if largest is not None:
-            loads = matching(loads.withColumn("slot", _prefix("address", depth)), oversized.select("slot"))
+            oversized = slots.where("shard_id IS NULL").select("slot")
+            loads = matching(loads.withColumn("slot", _prefix("address", depth)), oversized)
     return pages
 
 
-def assign_shards(
-    docs: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES, key: Sequence[str] = ("doc_id",), size: Column | None = None
-) -> DataFrame:
-    """Add `shard_id`, so that the `size` of each shard's rows sums to at most `max_bytes`.
-
-    `size` defaults to the UTF-8 bytes of the text, and null counts as 0. A row that is larger than the limit gets a
-    shard to itself. Rows with equal keys, null included, stay together if they fit one shard; otherwise they are
-    stored with a salted address each, and spread in no fixed way. Only addresses and sizes are shuffled.
-    """
+def _assign(docs: DataFrame, max_bytes: int, key: Sequence[str], size: Column | None = None) -> tuple[DataFrame, int]:
+    """The rows with their `shard_id`, and the number of shards."""
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
     size = F.coalesce(F.octet_length("text") if size is None else size, F.lit(0))
@@ -103,7 +99,27 @@ def assign_shards(
         slot = unused_name()
         rows = lookup(rows.withColumn(slot, _prefix(address, page.depth)), page.slots.toDF(slot, name), [slot])
         rows = rows.drop(slot)
-    return rows.drop("shard_id").withColumn("shard_id", F.coalesce(*found)).drop(address, *found)
+    assigned = rows.drop("shard_id").withColumn("shard_id", F.coalesce(*found)).drop(address, *found)
+    return assigned, sum(page.n_shards for page in pages)
+
+
+def assign_shards(
+    docs: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES, key: Sequence[str] = ("doc_id",), size: Column | None = None
+) -> DataFrame:
+    """Add `shard_id`, so that the `size` of each shard's rows sums to at most `max_bytes`.
+
+    `size` defaults to the UTF-8 bytes of the text, and null counts as 0. A row that is larger than the limit gets a
+    shard to itself. Rows with equal keys, null included, stay together if they fit one shard; otherwise they are
+    stored with a salted address each, and spread in no fixed way. Only addresses and sizes are shuffled.
+    """
+    return _assign(docs, max_bytes, key, size)[0]
+
+
+def _one_task_per_shard(assigned: DataFrame, n_shards: int) -> DataFrame:
+    """Deal the shards to tasks by their leading bits. Hashing their ids would pile some up and leave tasks idle."""
+    bits = min(max(n_shards - 1, 0).bit_length(), _MOST_TASK_BITS)
+    first_address = f"shiftleft(shard_id, {_ADDRESS_BITS + 1} - length(bin(shard_id)))"
+    return assigned.repartitionById(1 << bits, F.expr(f"int(shiftright({first_address}, {_ADDRESS_BITS - bits}))"))
 
 
 def write_shards(
@@ -111,10 +127,11 @@ def write_shards(
 ) -> DataFrame:
     """Write each shard of `assign_shards` as one Parquet file in `path/shard_id=N`, and return the rows as written.
 
-    The limit is on bytes of text before compression. `path` must not exist yet.
+    The limit is on bytes of text before compression. `path` must not exist yet. The number of writing tasks follows
+    the number of shards, whatever the session's shuffle setting is.
     """
-    assigned = assign_shards(docs, max_bytes, key)
-    assigned.repartition("shard_id").write.partitionBy("shard_id").parquet(path)
+    assigned, n_shards = _assign(docs, max_bytes, key)
+    _one_task_per_shard(assigned, n_shards).write.partitionBy("shard_id").parquet(path)
     return docs.sparkSession.read.schema(assigned.schema).parquet(path)
 
 

@@ -52,3 +52,15 @@ def test_each_shard_is_one_file_and_nothing_is_overwritten(spark, tmp_path):
     assert len(files) > 3 and set(files.values()) == {1}
     with pytest.raises(AnalysisException):
         write_shards(docs, str(path))
+
+
+def test_each_shard_has_a_writing_task_of_its_own_whatever_the_shuffle_setting(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", 2)
+    write_shards(numbered(spark, ["x" * 100] * 1600), str(tmp_path / "shards"), max_bytes=10_000)
+    tasks = [file.name.split("-")[1] for file in tmp_path.glob("shards/shard_id=*/*.parquet")]
+    assert 16 < len(tasks) == len(set(tasks)) < 32
+
+
+def test_an_empty_table_is_written_as_no_shards(spark, tmp_path):
+    written = write_shards(documents(spark, []), str(tmp_path / "shards"))
+    assert written.columns == ["doc_id", "text", "shard_id"] and written.collect() == []
