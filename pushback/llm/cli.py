@@ -106,7 +106,7 @@ _ARGUMENTS = {
     "--tokenizer": {"help": "a SentencePiece model file, instead of the default one in $TOKENIZER_DIR"},
     "--max-bytes": {"type": int, "default": DEFAULT_SHARD_BYTES, "help": "the most text in a shard"},
     "--k": {"type": int, "default": 20, "help": "the neighbours per query"},
-    "--relaxation": {"type": float, "default": DEFAULT_RELAXATION, "help": "1 is exact, and more is faster"},
+    "--relaxation": {"type": float, "default": DEFAULT_RELAXATION, "help": "1 is exact; more can miss most neighbours"},
 }
 
 _COMMANDS = {

@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by inner product, with a vantage-point tree per shard.
+"""Nearest neighbours by inner product, with a vantage-point tree per shard. Exact unless the caller relaxes it.
 
 The vectors are dealt into shards and the queries into blocks, both by hash and of bounded size. Every block searches
 every shard, and the shards' best are merged per query. Nothing is broadcast or collected.
@@ -16,7 +16,7 @@ from pushback.llm.arrays import ranges
 from pushback.llm.batches import prepare_workers
 from pushback.llm.vantage_tree import Search, VantageTree
 
-DEFAULT_RELAXATION = 2.0
+DEFAULT_RELAXATION = 1.0
 
 _QUERIES_AT_ONCE = 2048
 # Beyond this many pairs of a shard and a block, a task takes several of them, one after the other.
@@ -66,9 +66,10 @@ def nearest_neighbours(
     """For each query, the `k` vectors found with the largest inner product: `query_id`, `rank`, `vec_id`, `score`.
 
     Both inputs have `vec_id` and `embedding`; other columns are ignored. Scores are exact, in double precision, and
-    ties go to the smaller id. `relaxation` 1 gives the true neighbours; more prunes more, and a neighbour can then be
-    missed only if it is less than that factor nearer than the last one found. A task holds about `task_rows` vectors
-    and as many queries.
+    ties go to the smaller id. A task holds about `task_rows` vectors and as many queries.
+
+    `relaxation` 1, the default, gives the true neighbours. More prunes more, and suits only vectors of about equal
+    norm: distances are relative to a shard's longest vector, so one long vector can then cost most of the neighbours.
 
     Rows take no part if their id is null, or their vector is null, empty, zero or has a null or non-finite component.
     A query meets only vectors of its own length, and none with its own id. Every other row is a candidate, so repeated

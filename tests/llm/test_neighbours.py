@@ -1,7 +1,10 @@
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from pushback.llm.neighbours import DEFAULT_RELAXATION, nearest_neighbours, recall
+from pushback.llm.neighbours import nearest_neighbours, recall
+from pushback.llm.queries import embedding_neighbours
 from pushback.llm.vantage_tree import Search, VantageTree
 from pushback.sources.tables import literal_table
 from tests.llm.brute_force import nearest
@@ -24,7 +27,7 @@ def test_factor_one_is_exact_and_a_larger_one_trades_recall_for_work():
     np.fill_diagonal(products, -np.inf)
     expected = np.argsort(-products, axis=1)[:, :10]
     tree = VantageTree(ids, vectors, leaf_rows=32)
-    exact, usual, hasty = (Search(tree, ids[:200], vectors[:200], 10, factor) for factor in (1, DEFAULT_RELAXATION, 50))
+    exact, usual, hasty = (Search(tree, ids[:200], vectors[:200], 10, factor) for factor in (1, 2, 50))
 
     def share_found(search: Search) -> float:
         return np.mean([np.isin(wanted, found).mean() for wanted, found in zip(expected, search.ids)])
@@ -43,7 +46,22 @@ def test_shards_and_blocks_merge_to_the_plain_result_with_ties_to_the_smaller_id
     found, expected = sorted(map(tuple, exact.collect())), nearest(rows, rows[::2], 7)
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], rel=1e-12)
-    assert recall(nearest_neighbours(table, queries, k=7), exact) >= 0.9
+    assert recall(nearest_neighbours(table, queries, k=7, relaxation=2), exact) >= 0.9
+
+
+def test_uneven_lengths_and_one_very_long_vector_lose_no_neighbour(spark, tmp_path):
+    draw = np.random.default_rng(2)
+    vectors, asking = draw.normal(size=(4000, 16)) * draw.uniform(0.5, 2, (4000, 1)), np.arange(0, 4000, 20)
+    vectors[7] *= 50
+    pq.write_table(pa.table({"vec_id": range(4000), "embedding": vectors.tolist()}), tmp_path / "embeddings.parquet")
+    products = vectors[asking] @ vectors.T
+    products[np.arange(len(asking)), asking] = -np.inf
+    best = np.argsort(-products, axis=1)[:, :20]
+    expected = [(query, vec_id) for query, ids in zip(asking.tolist(), best.tolist()) for vec_id in ids]
+    found = [(row.query_id, row.vec_id) for row in sorted(embedding_neighbours(spark, str(tmp_path)).collect())]
+    share_found = len(set(found) & set(expected)) / len(expected)
+    assert share_found == 1
+    assert found == expected
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
