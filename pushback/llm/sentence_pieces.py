@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding for merge-type vocabularies.
 
 Adjacent symbols are merged from an agenda in the order of their pieces' scores. Each distinct segment of a batch,
-which is about a word, is merged once. The sentencepiece library encodes some texts of every batch again as a check.
+which is about a word, is merged once. The sentencepiece library encodes every text again as a check.
 """
 
 import re
@@ -82,12 +82,12 @@ def _codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def encode(docs: DataFrame, model_path: str | None = None, check_every: int = 100) -> DataFrame:
+def encode(docs: DataFrame, model_path: str | None = None, check_every: int = 1) -> DataFrame:
     """Add `token_ids`: the ids of the whole text, without begin or end ids.
 
     A null or empty text has none. Of pairs with equal scores the leftmost merges first, and a character outside the
     vocabulary becomes its UTF-8 bytes. One text in `check_every` of each batch is compared with the library
-    (1: all, 0: none), and a difference fails the job.
+    (1, the default: all; 0: none), and a difference fails the job.
     """
     model = read_model(model_path)
 
@@ -110,7 +110,7 @@ def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     return add_columns(rows, ["token_ids"], "decoded string", lambda ids: [_codec(model).decode(ids)])
 
 
-def round_trip(docs: DataFrame, model_path: str | None = None, check_every: int = 100) -> DataFrame:
+def round_trip(docs: DataFrame, model_path: str | None = None, check_every: int = 1) -> DataFrame:
     """`encode` followed by `decode`, in one pass. The check against the library covers both."""
     model = read_model(model_path)
 

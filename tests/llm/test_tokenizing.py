@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pushback.llm import vocabulary
+from pushback.llm import sentence_pieces, vocabulary
 from pushback.llm.sentence_pieces import PieceCodec, decode, encode, round_trip
 from pushback.llm.token_counts import TokenCounter, count_tokens
 from pushback.llm.vocabulary import TokenizerMismatchError, merge_symbols, read_model
@@ -74,6 +74,21 @@ def test_a_difference_from_the_library_is_an_error(codec):
         codec.vocabulary.audit([b"some text"], 1, lambda row, ids: ids == [0])
 
 
+@pytest.mark.parametrize("operator", [encode, round_trip])
+@pytest.mark.parametrize("row", [1, 57, 149])
+def test_a_difference_in_any_one_text_is_noticed(library, monkeypatch, operator, row):
+    faulty = PieceCodec(read_model())
+    faulty.vocabulary.ids["▁the"] += 1
+    monkeypatch.setattr(sentence_pieces, "_codec", lambda model: faulty)
+    # The work on a batch is taken out of Spark, whose workers would not see the faulty codec.
+    monkeypatch.setattr(sentence_pieces, "add_columns", lambda docs, inputs, added, compute: compute)
+    compute, texts = operator(None), ["some text"] * 150
+    compute(pa.array(texts))
+    texts[row] = "the text"
+    with pytest.raises(TokenizerMismatchError):
+        compute(pa.array(texts))
+
+
 def test_documents_make_the_round_trip_in_one_pass_or_two(spark, library):
     docs = numbered(spark, TEXTS)
     expected = [(ids, library.decode(ids)) for ids in (library.encode(text or "") for text in TEXTS)]
