@@ -1,5 +1,7 @@
 """The wording by which common licenses are recognised. Case and punctuation don't matter."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,13 @@ _COMMONS_LICENSES = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
 _COMMONS_CONDITIONS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
 
 
+def whole_texts() -> dict[str, str]:
+    """The standard texts in the folder `license_texts`, by SPDX identifier."""
+    folder = resources.files(__package__) / "license_texts"
+    names = sorted(file.name for file in folder.iterdir() if file.name.endswith(".txt"))
+    return {name.removesuffix(".txt"): (folder / name).read_text(encoding="utf-8") for name in names}
+
+
 def standard_wordings() -> list[tuple[str, str, str]]:
     """Rows of (license, template, text)."""
     rows = [(*names, text) for names, text in _PASSAGES.items()]
@@ -62,7 +71,7 @@ def standard_wordings() -> list[tuple[str, str, str]]:
         for version in ("3.0", "4.0"):
             rows.append((f"CC-{code}-{version}", "notice", f"CC {code} {version}"))
             rows.append((f"CC-{code}-{version}", "name", f"Creative Commons {spelled} {version}"))
-    return rows
+    return rows + [(name, "text", text) for name, text in whole_texts().items()]
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:

@@ -65,6 +65,7 @@ class _TemplateIndex:
         shingles = _shingles(numbered.distinct()).where("position IS NOT NULL")
         described = shingles.groupBy("number", "license", "template").agg(
             F.collect_set("shingle").alias("shingles"),
+            F.expr("sort_array(collect_list(struct(position, xxhash64(shingle) AS hash))).hash").alias("wording"),
             F.expr("greatest(int(pow(2, ceil(log2(count(*))) - 1)), 1)").alias("stride"),
         )
         described = store(described.selectExpr("*", f"(size(shingles) * {min_percent}L + 99) div 100 AS needed"))
@@ -99,6 +100,34 @@ def _windows(docs: DataFrame, index: _TemplateIndex) -> DataFrame:
     )
 
 
+def _with_passage(contained: DataFrame) -> DataFrame:
+    """Add `hashes` of the shared shingles, and the `first` and `last` shingle of the passage that matches.
+
+    Licenses share stock phrases, so the first shared shingle may belong to a neighbour. The passage starts where most
+    of the template follows: at its opening words, at that first shingle, or as late as still takes in all shared ones.
+    `misfit` orders the passages of different windows in the same way.
+    """
+
+    def covering_length(values: str) -> str:
+        return f"int(array_position({values}, element_at(array_intersect({values}, hashes), -1)))"
+
+    steps = {
+        "seen": "transform(shingles, one -> xxhash64(one))",
+        "hashes": "array_intersect(wording, seen)",
+        "openings": "filter(sequence(1, size(seen)), at -> seen[at - 1] = hashes[0])",
+        "backwards": f"reverse(slice(seen, 1, {covering_length('seen')}))",
+        "latest": f"size(backwards) + 1 - {covering_length('backwards')}",
+        "starts": "concat(openings, array(int(array_position(shingles, shared[0])), latest))",
+        "fits": "transform(starts, at -> size(array_intersect(slice(seen, at, size(wording)), hashes)))",
+        "first": "element_at(starts, int(array_position(fits, array_max(fits))))",
+        "misfit": "struct(-array_max(fits) AS size, NOT array_contains(openings, first) AS starts_midway)",
+        "last": f"first - 1 + {covering_length('slice(seen, first, size(seen))')}",
+    }
+    for name, expression in steps.items():
+        contained = contained.withColumn(name, F.expr(expression))
+    return contained
+
+
 def _verified(contents: DataFrame, index: _TemplateIndex) -> DataFrame:
     """For each content, the retrieved templates that it really contains, with its first and last shingle of each."""
     collisions = lookup(_with_buckets(contents, "content", index.bands), index.buckets, ["bucket"], "inner")
@@ -110,10 +139,13 @@ def _verified(contents: DataFrame, index: _TemplateIndex) -> DataFrame:
         "template",
         (F.size("shared") / F.size("wanted")).alias("containment"),
         F.size("shared").alias("n_shared"),
-        F.array_position("shingles", F.element_at("shared", 1)).cast("int").alias("first"),
-        F.array_position("shingles", F.element_at("shared", -1)).cast("int").alias("last"),
+        "first",
+        "last",
+        "misfit",
+        "hashes",
+        "wording",
     )
-    return contained.groupBy("content").agg(F.collect_list(match).alias("matches"))
+    return _with_passage(contained).groupBy("content").agg(F.collect_list(match).alias("matches"))
 
 
 def _best_per_template(matches: DataFrame) -> DataFrame:
@@ -122,13 +154,22 @@ def _best_per_template(matches: DataFrame) -> DataFrame:
         "start_word": F.element_at("positions", F.col("first")).cast("long"),
         "end_word": F.element_at("positions", F.col("last")).cast("long") + SHINGLE_WORDS,
     })
-    match = F.struct("license", "template", "containment", "n_shared", "start_word", "end_word")
-    order = F.struct(-F.col("containment"), "start_word", "end_word", "n_shared")
+    match = F.struct("license", "template", "containment", "n_shared", "start_word", "end_word", "hashes", "wording")
+    order = F.struct(-F.col("containment"), "misfit", "start_word", "end_word", "n_shared")
     best = located.groupBy("doc_id", "license", "template").agg(F.min_by(match, order).alias("match"))
     per_doc = best.groupBy("doc_id").agg(F.collect_list("match").alias("rivals"))
-    beaten = """exists(rivals, rival -> rival.start_word < end_word AND start_word < rival.end_word
-                       AND (rival.containment, rival.n_shared) > (containment, n_shared))"""
-    return per_doc.selectExpr("*", "inline(rivals)").withColumn("is_best", ~F.expr(beaten)).drop("rivals")
+    overlap = "rival.start_word < one.end_word AND one.start_word < rival.end_word"
+    passage = "slice(rival.wording, greatest(at + 1 - one.n_shared, 1), 3 * one.n_shared)"
+    quoted = f"""exists(transform(rival.wording, (hash, at) -> if(hash = one.hashes[0], at, -1)),
+                        at -> at >= 0 AND size(array_except(one.hashes, {passage})) = 0)"""
+    explained = f"""exists(rivals, rival -> {overlap} AND rival.license != one.license
+                           AND rival.n_shared > one.n_shared AND {quoted})"""
+    beaten = f"""exists(contenders, rival -> {overlap}
+                        AND (rival.containment, rival.n_shared) > (one.containment, one.n_shared))"""
+    judged = per_doc.withColumn("contenders", F.expr(f"filter(rivals, one -> {explained} IS NOT TRUE)"))
+    is_best = f"array_contains(contenders, one) AND NOT {beaten}"
+    rows = judged.selectExpr("doc_id", f"inline(transform(rivals, one -> struct(one AS match, {is_best} AS is_best)))")
+    return rows.select("doc_id", "match.*", "is_best").drop("hashes", "wording")
 
 
 def scan_licenses(
@@ -139,6 +180,8 @@ def scan_licenses(
     `templates` has `license`, `template` and `text`, and defaults to the standard ones. The result has `doc_id`,
     `license`, `template`, `containment` (0 to 1), `n_shared`, `start_word`, `end_word` (from 0, exclusive) and
     `is_best`, which is false where an overlapping match is closer, as when two versions of a license differ in a digit.
+    A match is never best, and beats no other, if a larger overlapping match is of another license whose template has
+    all its shingles in one passage, as the BSD text with three clauses has those of the text with two.
 
     A qualifying passage no longer than its template is always within one window, and the number of bands is chosen so
     that it is missed with at most `miss_probability`. Of equally good places the first is given. Texts and templates

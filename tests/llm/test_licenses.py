@@ -1,7 +1,7 @@
 import random
 import re
 
-from pushback.llm.license_templates import standard_wordings
+from pushback.llm.license_templates import standard_wordings, whole_texts
 from pushback.llm.licenses import bands_needed, scan_licenses
 from pushback.sources.tables import literal_table
 from tests.llm.corpus import ODD_TEXTS, documents, invented_words, numbered, prose
@@ -27,6 +27,26 @@ def test_every_standard_wording_is_found_and_told_from_its_relatives(spark):
     assert found >= {(number, template, 1.0, number) for number, (_, template, _) in enumerate(WORDINGS)}
 
 
+def test_whole_texts_are_told_from_the_licenses_that_they_quote_resemble_or_follow(spark):
+    whole = whole_texts()
+    # The holder's name and the changes to the texts are made up for the test.
+    cases = [
+        (whole["BSD-3-Clause"], {"BSD-3-Clause"}),
+        (whole["BSD-3-Clause"].replace("the copyright holder", "Example Widgets"), {"BSD-3-Clause"}),
+        (whole["BSD-2-Clause"].replace("COPYRIGHT HOLDER", "AUTHOR"), {"BSD-2-Clause"}),
+        (whole["Apache-2.0"].split("APPENDIX")[0], {"Apache-2.0"}),
+        (whole["MPL-2.0"].replace("http:", "https:"), {"MPL-2.0"}),
+        (re.sub("(?i)GNU General", "GNU Affero General", whole["GPL-3.0"]), {"AGPL-3.0"}),
+        (whole["CC-BY-SA-4.0"].replace("ShareAlike", "NonCommercial"), {"CC-BY-NC-4.0"}),
+        (whole["MIT"] + whole["Apache-2.0"] + whole["GPL-3.0"], {"MIT", "Apache-2.0", "GPL-3.0"}),
+    ]
+    for pair in [("BSD-2-Clause", "BSD-3-Clause"), ("MIT", "Unlicense"), ("GPL-2.0", "LGPL-2.1")]:
+        cases += [(whole[first] + whole[second], set(pair)) for first, second in (pair, pair[::-1])]
+    best = scan_licenses(numbered(spark, [text for text, _ in cases])).where("is_best").collect()
+    found = [{row.license for row in best if row.doc_id == number} for number in range(len(cases))]
+    assert found == [licenses for _, licenses in cases]
+
+
 def test_altered_templates_match_exactly_if_enough_shingles_are_contained(spark):
     draw = random.Random(0)
     templates = [(f"L{size}", "text", " ".join(invented_words(size, size))) for size in (7, 12, 34, 35, 66, 200)]
