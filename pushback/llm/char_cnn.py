@@ -12,12 +12,12 @@ from typing import NamedTuple
 import numpy as np
 
 from pushback.llm.arrays import offsets_of, owners_of, ranges
-from pushback.llm.learning import Adam, minibatches, sigmoid
+from pushback.llm.learning import Adam, sigmoid
 
 _FILTERS, _WIDTH, _WINDOW = 48, 5, 48
 _PLACES = _WINDOW - _WIDTH + 1
 _WINDOWS_AT_ONCE = 512
-_STEPS, _BATCH, _RATE, _PENALTY = 600, 64, 0.02, 1e-4
+EPOCHS, _BATCH, _RATE, _PENALTY = 4, 64, 0.02, 1e-4
 
 # A symbol is padding, or an ASCII character or "other" either around the string or inside it.
 _CHARACTERS = 129
@@ -41,6 +41,9 @@ class Example(NamedTuple):
     after: str
 
 
+Labelled = Sequence[tuple[Example, bool]]
+
+
 @dataclass(frozen=True)
 class Windows:
     """Examples as rows of symbols. Example `e` has `counts[e]` rows from `first[e]` on."""
@@ -76,9 +79,16 @@ class CharacterNetwork:
     """`parameters` are the filters, their biases, and the output weights: per filter, for the length, and a bias."""
 
     def __init__(self, seed: int = 0):
-        self._random = np.random.default_rng(seed)
-        filters = self._random.normal(0, 0.1, (_WIDTH, _CHANNELS.shape[1], _FILTERS)).astype(np.float32)
-        self.parameters = [filters, np.zeros(_FILTERS), self._random.normal(0, 0.1, _FILTERS + 2)]
+        self._seed, random = seed, np.random.default_rng(seed)
+        filters = random.normal(0, 0.1, (_WIDTH, _CHANNELS.shape[1], _FILTERS)).astype(np.float32)
+        self.parameters = [filters, np.zeros(_FILTERS), random.normal(0, 0.1, _FILTERS + 2)]
+
+    def flat_parameters(self) -> np.ndarray:
+        return np.concatenate([array.ravel() for array in self.parameters])
+
+    def set_flat_parameters(self, flat: np.ndarray) -> None:
+        for array, start in zip(self.parameters, offsets_of([array.size for array in self.parameters])):
+            array.flat = flat[start : start + array.size]
 
     def _responses(self, symbols: np.ndarray) -> np.ndarray:
         """The convolution: every filter's response at every place of every window."""
@@ -88,6 +98,15 @@ class CharacterNetwork:
             responses += by_symbol[step].take(symbols[:, step : step + _PLACES], axis=0)
         return responses
 
+    def _strongest(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every filter's strongest response in every window, and its place there."""
+        peaks, places = [], []
+        for start in range(0, len(symbols), _WINDOWS_AT_ONCE):
+            responses = self._responses(symbols[start : start + _WINDOWS_AT_ONCE])
+            peaks.append(responses.max(axis=1))
+            places.append(responses.argmax(axis=1).astype(np.int8))
+        return np.concatenate(peaks), np.concatenate(places)
+
     def _hidden(self, pooled: np.ndarray, windows: Windows) -> np.ndarray:
         return np.column_stack([np.maximum(pooled + self.parameters[1], 0), windows.log_lengths, np.ones(len(pooled))])
 
@@ -100,8 +119,7 @@ class CharacterNetwork:
 
     def gradients(self, windows: Windows, labels: np.ndarray) -> list[np.ndarray]:
         """Of the mean log loss, by parameter. Each filter learns only from the place where it responded most."""
-        responses = self._responses(windows.symbols)
-        peaks = responses.max(axis=1)
+        peaks, places = self._strongest(windows.symbols)
         pooled = np.maximum.reduceat(peaks, windows.first)
         hidden = self._hidden(pooled, windows)
         errors = (sigmoid(hidden @ self.parameters[2]) - labels) / len(labels)
@@ -110,15 +128,20 @@ class CharacterNetwork:
         filters = np.arange(_FILTERS)
         is_strongest = peaks == pooled[owners_of(windows.counts)]
         window = np.maximum.reduceat(is_strongest * np.arange(len(peaks))[:, None], windows.first)
-        place = responses[window, :, filters].argmax(axis=2)
+        place = places[window, filters]
         by_symbol = np.zeros((_WIDTH, _SYMBOLS * _FILTERS), np.float32)
         for step in range(_WIDTH):
             cells = windows.symbols[window, place + step].astype(np.int64) * _FILTERS + filters
             by_symbol[step] = np.bincount(cells.ravel(), pulls.ravel(), _SYMBOLS * _FILTERS)
         return [_CHANNELS.T @ by_symbol.reshape(_WIDTH, _SYMBOLS, _FILTERS), pulls.sum(axis=0), errors @ hidden]
 
-    def train(self, windows: Windows, labels: np.ndarray) -> None:
-        optimizer = Adam(self.parameters, _RATE, _STEPS)
-        for examples in minibatches(len(labels), _BATCH, _STEPS, self._random):
+    def train_epoch(self, labelled: Labelled, epoch: int) -> None:
+        """Learn from every example once, in random order. Each of the `EPOCHS` starts at a lower rate than the last."""
+        windows = Windows.of([example for example, _ in labelled])
+        labels = np.array([label for _, label in labelled], bool)
+        order = np.random.default_rng([self._seed, epoch]).permutation(len(labels))
+        batches = [order[start : start + _BATCH] for start in range(0, len(order), _BATCH)]
+        optimizer = Adam(self.parameters, _RATE * (1 - epoch / EPOCHS), len(batches))
+        for examples in batches:
             gradients = self.gradients(windows.take(examples), labels[examples])
             optimizer.step([gradient + _PENALTY * array for gradient, array in zip(gradients, self.parameters)])

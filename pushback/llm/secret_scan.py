@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from pushback.llm.batches import add_columns, utf8_bytes
 from pushback.llm.char_cnn import CharacterNetwork, Example, Windows
+from pushback.llm.cnn_training import count_logits, train_network
 from pushback.llm.learning import sigmoid
 from pushback.llm.secret_examples import starter_findings
+from pushback.sources.scratch import workspace
 
 CONTEXT_CHARACTERS = 20
 LEARNED = "learned"
@@ -47,6 +49,7 @@ _HARMLESS = r"[\d.+/-]+|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|([a-z0-9-]+\.)
 
 _HELD_OUT_ONE_IN = 4
 _CALIBRATION_STEPS = 50
+_CALIBRATION_STEP_SHARES = (1, 1 / 2, 1 / 8, 1 / 64)
 
 
 class _Finding(NamedTuple):
@@ -100,21 +103,34 @@ def labelled_findings(docs: DataFrame) -> DataFrame:
     return add_columns(docs.select("text"), ["text"], schema, compute).select(F.inline("findings"))
 
 
-def _platt_scaling(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _platt_scaling(logits: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The slope and intercept that turn held-out logits into probabilities (Platt, 1999), by Newton's method."""
-    targets = np.where(labels, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((~labels).sum() + 2))
+    n_secrets, n_harmless = counts[labels].sum(), counts[~labels].sum()
+    targets = np.where(labels, (n_secrets + 1) / (n_secrets + 2), 1 / (n_harmless + 2))
     inputs, line = np.column_stack([logits, np.ones(len(logits))]), np.zeros(2)
+
+    def loss(line: np.ndarray) -> float:
+        return counts @ (np.logaddexp(0, inputs @ line) - targets * (inputs @ line))
+
     for _ in range(_CALIBRATION_STEPS):
         fitted = sigmoid(inputs @ line)
-        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + 1e-6 * np.eye(2)
-        line -= np.linalg.solve(curvature, inputs.T @ (fitted - targets))
+        curvature = (inputs.T * counts * fitted * (1 - fitted)) @ inputs + 1e-6 * np.eye(2)
+        step = np.linalg.solve(curvature, inputs.T @ (counts * (fitted - targets)))
+        # A full step can overshoot where one label far outnumbers the other.
+        line = min((line - share * step for share in _CALIBRATION_STEP_SHARES), key=loss)
     return line
 
 
-def recall_threshold(secret_probabilities: np.ndarray, min_recall: float) -> float:
-    """The highest threshold, up to even odds, that a new secret like these held-out ones reaches with `min_recall`."""
-    allowed_misses = math.floor((1 - min_recall) * (len(secret_probabilities) + 1) + 1e-9)
-    return float(min(np.sort(secret_probabilities)[allowed_misses - 1], 0.5)) if allowed_misses else 0.0
+def recall_threshold(secret_probabilities: np.ndarray, min_recall: float, counts: np.ndarray | int = 1) -> float:
+    """The highest threshold, up to even odds, that a new secret like these held-out ones reaches with `min_recall`.
+
+    `counts` says how many secrets each probability stands for.
+    """
+    order, counts = np.argsort(secret_probabilities), np.broadcast_to(counts, len(secret_probabilities))
+    allowed_misses = math.floor((1 - min_recall) * (counts.sum() + 1) + 1e-9)
+    if not allowed_misses:
+        return 0.0
+    return float(min(secret_probabilities[order][np.searchsorted(counts[order].cumsum(), allowed_misses)], 0.5))
 
 
 @dataclass(frozen=True)
@@ -130,34 +146,40 @@ class SecretModel:
         cls,
         findings: DataFrame | None = None,
         min_recall: float = 0.99,
-        max_findings: int = 4000,
-        max_characters: int = 1000,
+        findings_per_shard: int = 4000,
         starter_examples: int = 12_000,
     ) -> "SecretModel":
         """Train on `findings`, shaped like `labelled_findings`, together with the built-in starter examples.
 
-        Only a bounded sample is collected: the `max_findings` distinct rows with the smallest hashes among those of up
-        to `max_characters`. Rows without a value or label are ignored. A quarter of the values is held out, to
-        calibrate the network and to set the threshold.
+        Every distinct row takes part, whatever its length; only rows without a value or label are ignored. Spark trains
+        on shards of about `findings_per_shard` rows. A quarter of the values is held out, and all rows with those
+        values calibrate the network and set the threshold.
         """
         if not 0 < min_recall <= 1:
             raise ValueError("min_recall must be above 0 and at most 1")
-        labelled = starter_findings(starter_examples, CONTEXT_CHARACTERS)
-        if findings is not None:
-            rows = findings.select(*Example._fields, "is_secret").dropna(subset=["value", "is_secret"]).fillna("")
-            rows = rows.where(F.length(F.concat(*Example._fields)) <= max_characters).distinct()
-            sample = rows.orderBy(F.xxhash64(*rows.columns)).limit(max_findings).collect()
-            labelled += [(Example(*parts), is_secret) for *parts, is_secret in sample]
-        windows = Windows.of([example for example, _ in labelled])
-        labels = np.array([label for _, label in labelled], bool)
-        lots = np.array([zlib.crc32(example.value.encode()) % _HELD_OUT_ONE_IN for example, _ in labelled])
-        training, held_out = np.flatnonzero(lots != 0), np.flatnonzero(lots == 0)
-
-        network = CharacterNetwork()
-        network.train(windows.take(training), labels[training])
-        logits, labels = network.logits(windows.take(held_out)), labels[held_out]
-        calibration = _platt_scaling(logits, labels)
-        return cls(network, calibration, recall_threshold(sigmoid(np.polyval(calibration, logits[labels])), min_recall))
+        if findings_per_shard < 1:
+            raise ValueError("findings_per_shard must be at least 1")
+        starter_training, starter_held_out = [], []
+        for example, label in starter_findings(starter_examples, CONTEXT_CHARACTERS):
+            lot = zlib.crc32(example.value.encode()) % _HELD_OUT_ONE_IN
+            (starter_training if lot else starter_held_out).append((example, label))
+
+        with workspace() as store:
+            training = held_out = None
+            if findings is not None:
+                parts = (F.col(name).cast("string").alias(name) for name in Example._fields)
+                rows = findings.select(*parts, F.col("is_secret").cast("boolean").alias("label"))
+                rows = store(rows.dropna(subset=["value", "label"]).fillna("").distinct())
+                is_held_out = F.crc32(F.col("value").cast("binary")) % _HELD_OUT_ONE_IN == 0
+                training, held_out = rows.where(~is_held_out), rows.where(is_held_out)
+            network = train_network(training, starter_training, findings_per_shard)
+            tally = sorted((*key, count) for key, count in count_logits(network, held_out, starter_held_out).items())
+
+        logits, labels, counts = np.array(tally, float).reshape(-1, 3).T
+        is_secret = labels == 1
+        calibration = _platt_scaling(logits, is_secret, counts)
+        secret_probabilities = sigmoid(np.polyval(calibration, logits[is_secret]))
+        return cls(network, calibration, recall_threshold(secret_probabilities, min_recall, counts[is_secret]))
 
     def probabilities(self, examples: Sequence[Example]) -> np.ndarray:
         return sigmoid(np.polyval(self.calibration, self.network.logits(Windows.of(examples))))
