@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pushback.functions.flight import is_complete
 from pushback.operators.lookup import estimated_counts, matching, not_matching
-from pushback.operators.ordering import cut_into_ranges, one_task_per_range
+from pushback.operators.ordering import cut_into_ranges, one_task_per_range, tasks_for
 from pushback.sources.scratch import materialize
 
 _AIRCRAFT_DAY = ["tail_num", "fl_date"]
@@ -63,9 +63,9 @@ def _join_runs(runs: DataFrame, group: Sequence[str], keep_ends: bool = False) -
     )
 
 
-def _join_runs_of_crowded_days(runs: DataFrame) -> DataFrame:
+def _join_runs_of_crowded_days(runs: DataFrame, ranges: int) -> DataFrame:
     """Join runs within ranges of each day, then join the at most two runs per range that touch its ends."""
-    ranged = one_task_per_range(cut_into_ranges(runs, [*_AIRCRAFT_DAY, *_ORDER]))
+    ranged = one_task_per_range(cut_into_ranges(runs, [*_AIRCRAFT_DAY, *_ORDER], ranges), ranges)
     pieces = materialize(_join_runs(ranged, [*_AIRCRAFT_DAY, "range_no"], keep_ends=True))
     # Only a range's first run can still continue another.
     open_pieces = pieces.where("at_end").withColumn("waits_at", F.expr("if(run_no = 1, waits_at, NULL)"))
@@ -77,16 +77,23 @@ def knock_on_chains(flights: DataFrame, crowded_rows: int = 50_000) -> DataFrame
 
     A flight continues the aircraft's previous flight of the day if it blames a late aircraft and that flight
     arrived late at its origin. One shuffle by aircraft and day serves both to drop copies and to order the flights.
+    Its number of tasks follows the number of flights, so a task's memory doesn't grow with the table.
     A placeholder tail number can put any number of flights into one aircraft's day; days with more than about
     `crowded_rows` rows are spread over many tasks instead, with the same result.
     """
     single = _single_flight_runs(flights.where(is_complete([*_AIRCRAFT_DAY, "crs_dep_time"])))
-    day_sizes = estimated_counts(single, _AIRCRAFT_DAY, crowded_rows, "flights")
-    crowded_days = materialize(day_sizes.where(f"flights > {crowded_rows}").drop("flights"))
-
-    runs = _join_runs(not_matching(single, crowded_days).repartition(*_AIRCRAFT_DAY).distinct(), _AIRCRAFT_DAY)
-    if not crowded_days.isEmpty():
-        runs = runs.unionByName(_join_runs_of_crowded_days(matching(single, crowded_days).distinct()))
+    day_sizes = materialize(estimated_counts(single, _AIRCRAFT_DAY, crowded_rows, "flights"))
+    is_crowded = F.col("flights") > crowded_rows
+    crowded_days = day_sizes.where(is_crowded).drop("flights")
+    totals = (F.zeroifnull(F.sum(F.when(kind, F.col("flights")))) for kind in (~is_crowded, is_crowded))
+    n_ordinary, n_crowded = day_sizes.agg(*totals).first()
+
+    spark = flights.sparkSession
+    ordinary = not_matching(single, crowded_days).repartition(tasks_for(spark, n_ordinary), *_AIRCRAFT_DAY)
+    runs = _join_runs(ordinary.distinct(), _AIRCRAFT_DAY)
+    if n_crowded:
+        crowded = matching(single, crowded_days).distinct()
+        runs = runs.unionByName(_join_runs_of_crowded_days(crowded, tasks_for(spark, n_crowded)))
     return runs.where("later_flights > 0").selectExpr(
         "flight_id AS root_flight_id", "airline_code", "delay_cause AS root_cause", "later_flights", "knock_on_minutes"
     )

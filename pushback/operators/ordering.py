@@ -1,13 +1,15 @@
 """Work that depends on row order, arranged so that no task has to sort a whole table or group."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pushback.functions import ColumnOrName
 from pushback.operators.grouping import sum_by
 from pushback.operators.lookup import lookup
+from pushback.settings import ROWS_PER_TASK
 from pushback.sources.scratch import materialize
 
 
@@ -21,17 +23,26 @@ def placed_top(rows: DataFrame, order: Sequence[ColumnOrName], count: int) -> Da
     return top(rows, order, count).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
-def cut_into_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add `range_no`, which cuts the given order into consecutive ranges of similar size.
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """Enough tasks to sort so many rows in a fixed amount of memory each, and at least one per core.
+
+    Adaptive execution sizes tasks by compressed bytes, which are a small part of what their rows take in a sort.
+    """
+    return max(math.ceil(rows / ROWS_PER_TASK.get(spark)), spark.sparkContext.defaultParallelism)
+
+
+def cut_into_ranges(rows: DataFrame, order: Sequence[ColumnOrName], ranges: int | None = None) -> DataFrame:
+    """Add `range_no`, which cuts the given order into consecutive ranges of similar size: `ranges` of them, if given.
 
     The result is stored, because another evaluation could choose other boundaries.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
+    return materialize(ranged.withColumn("range_no", F.spark_partition_id()))
 
 
-def one_task_per_range(ranged: DataFrame) -> DataFrame:
+def one_task_per_range(ranged: DataFrame, ranges: int | None = None) -> DataFrame:
     """Partition a result of `cut_into_ranges` for a window over its ranges. Hashing would pile some of them up."""
-    ranges = int(ranged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges or int(ranged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return ranged.repartitionById(ranges, "range_no")
 
 

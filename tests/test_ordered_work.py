@@ -5,11 +5,13 @@ from datetime import date, timedelta
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from pushback.operators import trends
 from pushback.operators.chains import knock_on_chains
 from pushback.operators.cleaning import clean
 from pushback.operators.ordering import running_totals
+from pushback.settings import ROWS_PER_TASK
 from pushback.sources.tables import literal_table
 from tests.rows import flights, values
 
@@ -108,3 +110,16 @@ def test_chains_are_the_same_whether_or_not_a_day_is_spread_over_tasks(spark, cr
 
     found = values(chains, "root_flight_id", "later_flights", "knock_on_minutes")
     assert sorted(found) == chains_by_loop(mixed + unbroken)
+
+
+@pytest.mark.parametrize("aircraft", [1000, 4000])
+def test_more_aircraft_make_more_tasks_and_not_larger_ones(spark, configure, aircraft):
+    configure(ROWS_PER_TASK.key, 200)
+    link = {"origin": "A", "dest": "A", "arr_delay": 9, "delay_due_late_aircraft": 2}
+    fleet = flights(spark, link, link).selectExpr("*", f"explode(sequence(1, {aircraft})) AS n")
+    fleet = fleet.withColumns({"flight_id": 2 * fleet.n + fleet.flight_id, "tail_num": fleet.n.cast("string")})
+
+    chains = knock_on_chains(clean(fleet), crowded_rows=50)
+
+    per_task = values(chains.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == aircraft and max(per_task) < 150
