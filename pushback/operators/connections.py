@@ -1,15 +1,20 @@
 """How often a change of planes works out, counted without forming the pairs of flights.
 
-A hub's pairs grow with the square of its traffic. Here each flight is one arrival and one departure instead, equal
-ones are counted together, and running sums of departures tell each arrival how many it connects to. Flying straight
-back is no connection, so everything is counted once for all flights and once per `far_end`, and the latter subtracted.
+A hub's pairs grow with the square of its traffic. Here each flight is one arrival and one departure instead, and
+running sums of departures tell each arrival how many it connects to. Flying straight back is no connection, so
+everything is counted once for all flights and once per `far_end`, and the latter subtracted.
+
+Arrivals and departures are shuffled once, by hub and period. All further copies of them are made within the tasks.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pushback.functions.flight import is_complete
+from pushback.functions.flight import MINUTES_PER_DAY, is_complete
 from pushback.operators.cleaning import with_scheduled_minute
 from pushback.operators.grouping import sum_by
+from pushback.operators.lookup import estimated_counts, matching, not_matching
+from pushback.operators.ordering import tasks_for
 from pushback.schema import ROUTE
 from pushback.sources.scratch import materialize
 
@@ -20,7 +25,9 @@ BANDS = range(1, 6)
 CHANGE_MINUTES = 30
 
 _HUB = ("airport", "airline_code")
-_SCOPE = (*_HUB, "far_end")
+# A period is named by its first minute. A connection is counted in the period of its departure.
+_PERIOD = (*_HUB, "period")
+_SCOPE = ("key_hash", *_PERIOD, "period_minutes", "far_end")
 _SIGN = "if(far_end IS NULL, 1, -1)"
 # A connection is in one of these ever smaller sets if both its flights meet the condition.
 _TIERS = {"connections": "true", "flown": "NOT is_broken", "measured": "NOT is_broken AND at_gate IS NOT NULL"}
@@ -29,26 +36,61 @@ _TIERS = {"connections": "true", "flown": "NOT is_broken", "measured": "NOT is_b
 def _partitioned(rows: DataFrame, *keys: str) -> tuple[DataFrame, str]:
     """The rows and the clause for windows over these keys. A hash of them leads, so the first key decides the sort."""
     listed = ", ".join(keys)
-    return rows.selectExpr("*", f"hash({listed}) AS key_hash"), f"PARTITION BY key_hash, {listed}"
+    return rows.selectExpr("*", f"hash({listed}) AS sort_hash"), f"PARTITION BY sort_hash, {listed}"
 
 
-def _events(flights: DataFrame, change_minutes: int) -> DataFrame:
-    """Counts of arrivals and departures by the minute they are `due`, and when passengers are or must be `at_gate`."""
+def _legs(flights: DataFrame) -> DataFrame:
+    """The flights that take part, with their scheduled `minute`."""
     legs = with_scheduled_minute(flights.where(is_complete(["airline_code", *ROUTE])))
     outcome = ("crs_elapsed_time", "dep_delay", "arr_delay", "cancelled", "diverted")
+    return legs.select("flight_id", "airline_code", *ROUTE, "minute", *outcome)
+
+
+def _in_periods(events: DataFrame, minutes: int) -> DataFrame:
+    """Each departure in its `period` of so many minutes, and each arrival in every period in which it can connect."""
+
+    def period_after(layover: int) -> str:
+        moment = f"due + if(is_arrival, {layover}, 0)"
+        return f"{moment} - pmod({moment}, {minutes})"
+
+    first, last = period_after(BANDS.start * BAND_MINUTES), period_after(BANDS.stop * BAND_MINUTES - 1)
+    periods = F.expr(f"explode(sequence({first}, {last}, {minutes}))")
+    return events.withColumn("period", periods).withColumn("period_minutes", F.lit(minutes))
+
+
+def _daily_events(legs: DataFrame, change_minutes: int) -> DataFrame:
+    """Arrivals and departures by day, with the minute they are `due` and when passengers are or must be `at_gate`."""
     arrival = f"""
         true, dest, origin, if(crs_elapsed_time > 0, minute + ceil(crs_elapsed_time), NULL),
         cancelled IS TRUE OR diverted IS TRUE, minute + crs_elapsed_time + arr_delay + {change_minutes}"""
     departure = "false, origin, dest, minute, cancelled IS TRUE, minute + dep_delay"
     sides = f"stack(2, {arrival}, {departure}) AS (is_arrival, airport, other_airport, due, is_broken, at_gate)"
-    events = (
-        legs.select("flight_id", "airline_code", *ROUTE, "minute", *outcome)
-        .distinct()
-        .selectExpr("airline_code", sides)
-        .where("due IS NOT NULL")
-        .selectExpr("*", "explode(array(NULL, other_airport)) AS far_end")
-    )
-    return sum_by(events, [*_SCOPE, "is_arrival", "due", "is_broken", "at_gate"], {"flights": "1"})
+    events = legs.selectExpr("airline_code", sides, "1L AS flights").where("due IS NOT NULL")
+    return _in_periods(events, MINUTES_PER_DAY)
+
+
+def _in_slots(daily_events: DataFrame) -> DataFrame:
+    """Count equal events together, and cut their days into periods as long as a band."""
+    counted = sum_by(daily_events, daily_events.drop("flights").columns, ["flights"])
+    slots = _in_periods(counted.withColumnRenamed("period", "day"), BAND_MINUTES)
+    return slots.where(f"period - day BETWEEN 0 AND {MINUTES_PER_DAY - 1}").drop("day")
+
+
+def _dealt_events(legs: DataFrame, n_legs: int, change_minutes: int, crowded_rows: int) -> DataFrame:
+    """The events of the distinct legs with each period in one task, once without and once with their `far_end`."""
+    spark = legs.sparkSession
+    day_sizes = estimated_counts(_daily_events(legs, change_minutes), _PERIOD, crowded_rows, "events")
+    crowded_days = materialize(day_sizes.where(f"events > {crowded_rows}").drop("events"))
+    if crowded_days.isEmpty():
+        events = _daily_events(legs.repartition(tasks_for(spark, n_legs), "flight_id").distinct(), change_minutes)
+    else:
+        # Copies of one flight may be what crowds a day, so each task drops its own before they meet.
+        daily = _daily_events(legs.distinct(), change_minutes)
+        events = not_matching(daily, crowded_days).unionByName(_in_slots(matching(daily, crowded_days)))
+    # A leg makes two events, and each is counted in two scopes.
+    tasks = tasks_for(spark, 4 * n_legs)
+    dealt = events.withColumn("key_hash", F.hash(*_PERIOD)).repartition(tasks, "key_hash")
+    return dealt.selectExpr("*", "explode(array(NULL, other_airport)) AS far_end")
 
 
 def _scheduled_counts(events: DataFrame) -> DataFrame:
@@ -73,8 +115,8 @@ def _scheduled_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def _missed_counts(events: DataFrame) -> DataFrame:
-    """Signed numbers of `missed` connections per `band`.
+def _missed_counts(events: DataFrame, least_delay: float) -> DataFrame:
+    """Signed numbers of `missed` connections per `band`, where no departure's delay is below `least_delay`.
 
     The timetable is cut into slots as long as a band. An arrival visits each later slot in which it could miss a
     departure. There, in order of real time, running sums per scheduled minute count the departures that are gone. In
@@ -82,12 +124,12 @@ def _missed_counts(events: DataFrame) -> DataFrame:
 
     Most flights miss nobody. A slot's first departure and last arrival rule those out first, in the same sort.
     """
-    measured = events.where(_TIERS["measured"]).selectExpr("*", f"int(pmod(due, {BAND_MINUTES})) AS place")
-    least_delay = measured.where("NOT is_arrival").selectExpr("min(at_gate - due)").first()[0] or 0.0
+    steps = f"if({_TIERS['measured']}, if(is_arrival, sequence({BANDS.start}, {BANDS.stop}), array(0)), NULL)"
+    can_miss = f"slot >= period AND slot < period + period_minutes AND slot + double('{least_delay!r}') < at_gate"
     visits = (
-        measured.selectExpr("*", f"explode(if(is_arrival, sequence({BANDS.start}, {BANDS.stop}), array(0))) AS step")
+        events.selectExpr("*", f"int(pmod(due, {BAND_MINUTES})) AS place", f"explode({steps}) AS step")
         .selectExpr("*", f"due - place + step * {BAND_MINUTES} AS slot")
-        .where(f"NOT is_arrival OR slot + {least_delay!r}D < at_gate")
+        .where(f"NOT is_arrival OR {can_miss}")
     )
     visits, by_slot = _partitioned(visits, *_SCOPE, "slot")
     in_real_time = f"{by_slot} ORDER BY at_gate, is_arrival DESC"
@@ -109,15 +151,21 @@ def _missed_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def connection_outcomes(flights: DataFrame, change_minutes: int = CHANGE_MINUTES) -> DataFrame:
+def connection_outcomes(
+    flights: DataFrame, change_minutes: int = CHANGE_MINUTES, crowded_rows: int = 50_000
+) -> DataFrame:
     """Per airport, airline and band of scheduled layover, the number of `connections` and what became of them.
 
     A connection is `broken` if a flight was cancelled or the first diverted, else `unmeasured` if a delay is unknown,
     else `missed` if less than `change_minutes` really remained, else `made`. Copies of a flight count once. Flights
     without an airline, airports or a real scheduled time take no part, and those without a duration only as the second.
+    A hub's day with more than about `crowded_rows` arrivals and departures is spread over tasks, with the same result.
     """
-    events = materialize(_events(flights, change_minutes))
-    counts = _scheduled_counts(events).unionByName(_missed_counts(events), allowMissingColumns=True).fillna(0)
+    legs = _legs(flights)
+    n_legs, least_delay = legs.selectExpr("count(*)", "coalesce(double(min(dep_delay)), 0)").first()
+    events = _dealt_events(legs, n_legs, change_minutes, crowded_rows)
+    missed = _missed_counts(events, least_delay)
+    counts = _scheduled_counts(events).unionByName(missed, allowMissingColumns=True).fillna(0)
     totals = sum_by(counts, [*_HUB, "band"], [*_TIERS, "missed"])
     return totals.where("connections > 0").selectExpr(
         *_HUB,

@@ -1,8 +1,11 @@
 import random
+import re
 from collections import Counter
 from datetime import date
 from itertools import product
 
+import pytest
+
 from pushback.operators.connections import connection_outcomes
 from tests.rows import flights, values
 
@@ -81,3 +84,36 @@ def test_a_bank_of_forty_billion_connections_is_counted(spark):
     bank = flights(spark, INBOUND | {"arr_delay": 1}, OUTBOUND).selectExpr("*", "explode(sequence(1, 200000)) AS n")
     numbered = bank.withColumn("flight_id", 2 * bank.n + bank.flight_id)
     assert values(connection_outcomes(numbered), "connections", "missed") == [(200_000**2, 200_000**2)]
+
+
+def test_events_are_shuffled_once_and_before_they_are_copied_per_scope_and_slot(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    plan = connection_outcomes(flights(spark, INBOUND, OUTBOUND))._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"- Exchange hashpartitioning\((\w+)", plan) == ["airport", "key_hash", "flight_id"]
+    (shuffled,) = re.findall(r"ReusedExchange \[(.*?)\]", plan)
+    assert "far_end" not in shuffled and "slot" not in shuffled
+
+
+@pytest.mark.parametrize("crowded_rows", [0, 50, 10_000])
+def test_counts_are_the_same_whichever_days_are_spread_over_tasks(spark, crowded_rows):
+    draw = random.Random(5)
+    hours = [(1, 22), (1, 23), *[(2, 0), (2, 1), (2, 21), (2, 23)] * 5, (3, 0), (3, 1)]
+    rows = [
+        {
+            "flight_id": flight_id,
+            "fl_date": date(2024, 3, day),
+            "airline_code": "A1",
+            "origin": draw.choice(["HUB", "HUB", "HUB", "AAA", "BBB"]),
+            "dest": draw.choice(["HUB", "HUB", "HUB", "AAA", "BBB"]),
+            "crs_dep_time": hour * 100 + draw.randrange(60),
+            "crs_elapsed_time": draw.randint(1, 70),
+            "dep_delay": draw.choice([None, *range(-40, 90, 7)]),
+            "arr_delay": draw.choice([None, 3000, *range(-20, 200, 9)]),
+            "cancelled": draw.random() < 0.1,
+            "diverted": draw.random() < 0.1,
+        }
+        for flight_id, (day, hour) in enumerate(draw.choices(hours, k=400))
+    ]
+    rows += [row | {"flight_id": 1000 + row["flight_id"]} for row in rows[:40]]
+    found = connection_outcomes(flights(spark, *rows, *rows[:20]), crowded_rows=crowded_rows)
+    assert sorted(values(found)) == pair_by_pair(rows)
