@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from pushback.operators.feed import winning_messages
@@ -12,7 +12,7 @@ from pushback.plans import network, quality, reports, timetable, training
 from pushback.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from pushback.sources.scratch import materialize
 from pushback.sources.tables import read_table
-from tests.rows import values
+from tests.rows import flights, messages, random_flights, random_messages, values
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -95,3 +95,30 @@ def test_hot_keys_are_split_further_even_if_the_next_step_groups_by_them(hot_key
     grouped = hot_key_join.groupBy("key", "twice").max("id")
     assert [row.twice == 2 * row.key for row in grouped.collect()] == [True] * 1000
     assert "SortMergeJoin(skew=true)" in plan_of(grouped)
+
+
+def assert_months_are_written_unsorted(spark, tmp_path, monkeypatch, query, writes: int) -> None:
+    flights(spark, *random_flights(100)).write.parquet(str(tmp_path / "flights.parquet"))
+    messages(spark, *random_messages(50, range(100))).write.parquet(str(tmp_path / "flight_feed.parquet"))
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    only_planned = spark._jvm.org.apache.spark.sql.execution.CommandExecutionMode.SKIP()
+    noted, save = [], DataFrameWriter.save
+
+    def noting_save(writer: DataFrameWriter, path: str, **options) -> None:
+        save(writer, path, **options)
+        if path.endswith("curated/streaming"):
+            command = writer._jwrite.saveCommand(spark._jvm.scala.Option.apply(path))
+            plan = spark._jsparkSession.sessionState().executePlan(command, only_planned).executedPlan()
+            noted.append((plan.toString(), int(spark.conf.get(open_files))))
+
+    monkeypatch.setattr(DataFrameWriter, "save", noting_save)
+    query(spark, str(tmp_path))
+    assert len(noted) == writes
+    for plan, most_open_files in noted:
+        assert "WriteFiles" in plan and not re.search(r"Sort \[month|partitioning\(month", plan)
+        assert most_open_files > 12
+    assert spark.conf.get(open_files, None) is None
+
+
+def test_a_reload_sorts_neither_run_by_month(spark, tmp_path, monkeypatch):
+    assert_months_are_written_unsorted(spark, tmp_path, monkeypatch, reports.month_folder_reload, writes=2)
