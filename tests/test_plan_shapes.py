@@ -122,3 +122,7 @@ def assert_months_are_written_unsorted(spark, tmp_path, monkeypatch, query, writ
 
 def test_a_reload_sorts_neither_run_by_month(spark, tmp_path, monkeypatch):
     assert_months_are_written_unsorted(spark, tmp_path, monkeypatch, reports.month_folder_reload, writes=2)
+
+
+def test_a_slice_is_stored_without_sorting_by_month(spark, tmp_path, monkeypatch):
+    assert_months_are_written_unsorted(spark, tmp_path, monkeypatch, reports.month_slice, writes=1)
