@@ -126,3 +126,7 @@ def test_a_reload_sorts_neither_run_by_month(spark, tmp_path, monkeypatch):
 
 def test_a_slice_is_stored_without_sorting_by_month(spark, tmp_path, monkeypatch):
     assert_months_are_written_unsorted(spark, tmp_path, monkeypatch, reports.month_slice, writes=1)
+
+
+def test_the_monthly_job_does_not_sort_the_clean_layer_by_month(spark, tmp_path, monkeypatch):
+    assert_months_are_written_unsorted(spark, tmp_path, monkeypatch, reports.monthly_extract_job, writes=1)
