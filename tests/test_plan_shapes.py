@@ -130,3 +130,16 @@ def test_a_slice_is_stored_without_sorting_by_month(spark, tmp_path, monkeypatch
 
 def test_the_monthly_job_does_not_sort_the_clean_layer_by_month(spark, tmp_path, monkeypatch):
     assert_months_are_written_unsorted(spark, tmp_path, monkeypatch, reports.monthly_extract_job, writes=1)
+
+
+@pytest.mark.parametrize("own_limit", ["0", "4", "40"])
+def test_a_slice_is_stored_unsorted_under_any_limit_on_open_files(spark, tmp_path, monkeypatch, configure, own_limit):
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def slice_under_own_limit(spark, folder: str) -> None:
+        configure(open_files, own_limit)
+        reports.month_slice(spark, folder)
+        assert spark.conf.get(open_files, None) == own_limit
+        spark.conf.unset(open_files)
+
+    assert_months_are_written_unsorted(spark, tmp_path, monkeypatch, slice_under_own_limit, writes=1)
