@@ -1,6 +1,8 @@
 """Properties of the physical plans that the library relies on at scale."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -143,3 +145,27 @@ def test_a_slice_is_stored_unsorted_under_any_limit_on_open_files(spark, tmp_pat
         spark.conf.unset(open_files)
 
     assert_months_are_written_unsorted(spark, tmp_path, monkeypatch, slice_under_own_limit, writes=1)
+
+
+def test_the_monthly_job_stays_unsorted_when_an_overlapping_one_ends_first(spark, tmp_path, monkeypatch):
+    first_writes, second_writes, first_ended = Event(), Event(), Event()
+
+    def overlapping_jobs(spark, folder: str) -> None:
+        save = DataFrameWriter.save
+
+        def save_in_turn(writer: DataFrameWriter, path: str, **options) -> None:
+            if path.endswith("curated/streaming"):
+                own, awaited = (second_writes, first_ended) if first_writes.is_set() else (first_writes, second_writes)
+                own.set()
+                assert awaited.wait(300)
+            save(writer, path, **options)
+
+        monkeypatch.setattr(DataFrameWriter, "save", save_in_turn)
+        with ThreadPoolExecutor() as pool:
+            first = pool.submit(reports.monthly_extract_job, spark, folder)
+            first.add_done_callback(lambda _: first_ended.set())
+            assert first_writes.wait(300)
+            second = reports.monthly_extract_job(spark, folder)
+        assert sorted(second.collect()) == sorted(first.result().collect())
+
+    assert_months_are_written_unsorted(spark, tmp_path, monkeypatch, overlapping_jobs, writes=2)
